@@ -244,9 +244,9 @@ def bootstrap_span_scores(spark: SparkSession, points: DataFrame, spans: list[fl
     j < n; drawn points are fitted with their multiplicities and the points never
     drawn are scored. Returns span, rmse, r2, mae (means over replicates).
     """
-    by_x = Window.orderBy(x)
+    # The weekly series is bounded by the time span, so one ordered window is small.
     indexed = points.select(F.col(x).alias("x"), F.col(y).alias("y")).withColumn(
-        "_idx", F.row_number().over(by_x) - 1)
+        "_idx", F.row_number().over(Window.orderBy("x")) - 1)
     n = indexed.count()
     draws = (spark.range(reps * n)
              .select((F.col("id") / F.lit(n)).cast("bigint").alias("rep"),
