@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import clamp, popularity_rate, utc_year, week_of
 from marquee.operators.biases import item_effects, mean_rating, user_effects
-from marquee.operators.joins import attach
+from marquee.operators.joins import attach, materialize
 from marquee.operators.smooth import line_fit, loess
 
 
@@ -139,7 +139,7 @@ def fit(train: DataFrame, items_catalog: DataFrame, lam: float, span: float) ->
     items = item_effects(train, mu, lam)
     users = user_effects(train, items, mu, lam)
     max_year = train.agg(F.max(utc_year("ts")).alias("y")).first()["y"]
-    weekly = weekly_residual(train, items, users, mu)
+    weekly = materialize(weekly_residual(train, items, users, mu))
     model = RatingModel(mu=mu, lam=lam, span=span, max_year=max_year, items=items, users=users,
                         weekly=weekly, release_years=items_catalog.select("item_id", "release_year"))
     _, model.intercept, model.slope = popularity_line(popularity_points(train, model))

@@ -33,9 +33,6 @@ def _fit_fixed(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA,
     train = split.where(F.col("split") == "train").drop("split")
     holdout = split.where(F.col("split") == "holdout").drop("split")
     model = M.fit(train, parsed_items(spark, data_dir), lam, span)
-    model.items = model.items.checkpoint()
-    model.users = model.users.checkpoint()
-    model.weekly = model.weekly.checkpoint()
     return train, holdout, model
 
 

@@ -277,9 +277,9 @@ def profile_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # ---- approximate profiles (bounded memory per group) --------------------------
 
-# Relative standard deviation of the distinct-count sketches; estimates land well
-# within 2% of the exact count.
-DISTINCT_RSD = 0.005
+# Size (log2 of buckets) of the HLL distinct-count sketches: relative standard
+# error about 1.04 / 2**(16/2) = 0.4%, so estimates land well within 2%.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile sketches: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -288,16 +288,21 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users, items and user-item pairs among rated rows."""
     rows = read_rated(spark, data_dir)
     return rows.agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("n_users"),
-        F.approx_count_distinct("item_id", DISTINCT_RSD).cast("bigint").alias("n_items"),
-        F.approx_count_distinct(F.struct("user_id", "item_id"), DISTINCT_RSD).cast("bigint").alias("n_pairs"))
+        distinct_estimate(F.col("user_id")).alias("n_users"),
+        distinct_estimate(F.col("item_id")).alias("n_items"),
+        distinct_estimate(F.xxhash64("user_id", "item_id")).alias("n_pairs"))
+
+
+def distinct_estimate(col):
+    """Estimated distinct count of a long or string column (mergeable HLL sketch)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, DISTINCT_LG_K)).cast("bigint")
 
 
 def approx_weekly_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: exact row count and estimated distinct raters."""
     return (read_rated(spark, data_dir).groupBy(week_of("ts").alias("week"))
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("users")))
+                 distinct_estimate(F.col("user_id")).alias("users")))
 
 
 def approx_item_median(spark: SparkSession, data_dir: str) -> DataFrame:
