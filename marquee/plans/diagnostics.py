@@ -12,7 +12,8 @@ from marquee.functions.columns import utc_year
 from marquee.operators.biases import item_effects, mean_rating, user_effects
 from marquee.operators.joins import materialize
 from marquee.operators.recommend import top_unseen
-from marquee.plans.common import DEFAULT_LAMBDA, parsed_items, train_rows
+from marquee.plans import modeling as modeling_sql
+from marquee.plans.common import DEFAULT_LAMBDA, TITLE_YEAR_CTE, parsed_items, train_rows
 from marquee.plans.modeling import _fit_fixed
 
 
@@ -174,3 +175,33 @@ def top_n_unseen(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA
     items = item_effects(train, mu, lam)
     users = user_effects(train, items, mu, lam)
     return top_unseen(train, items, users, mu, top_n)
+
+
+# ---- reference SQL of the breakdowns -------------------------------------------
+
+_RESIDUAL_CTES = modeling_sql.MODEL_CTES.replace("{title_year}", TITLE_YEAR_CTE.strip()) + """,
+res AS (SELECT s.item_id, s.user_id, i.title, i.genres, i.release_year, s.ts, s.week, s.popularity_rate,
+               s.prediction - s.rating AS diff FROM scored s LEFT JOIN items i USING (item_id))"""
+
+RESIDUALS_SQL = f"WITH {_RESIDUAL_CTES} SELECT * FROM res"
+RESIDUAL_BY_YEAR_SQL = f"""WITH {_RESIDUAL_CTES}
+SELECT release_year, count(*) AS n, avg(diff) AS diff FROM res WHERE diff IS NOT NULL GROUP BY release_year"""
+RESIDUAL_BY_GENRE_SQL = f"""WITH {_RESIDUAL_CTES},
+g AS (SELECT genres, count(*) AS n, avg(diff) AS diff FROM res WHERE diff IS NOT NULL GROUP BY genres)
+SELECT genres, n, diff, row_number() OVER (ORDER BY diff DESC, genres NULLS LAST) AS rank FROM g"""
+RESIDUAL_RARE_GENRES_SQL = f"""WITH {_RESIDUAL_CTES},
+g AS (SELECT genres, count(*) AS n, avg(diff) AS diff FROM res WHERE diff IS NOT NULL GROUP BY genres HAVING count(*) <= 100)
+SELECT genres, n, diff, row_number() OVER (ORDER BY diff DESC, genres NULLS LAST) AS rank FROM g"""
+RESIDUAL_BY_POPULARITY_SQL = f"""WITH {_RESIDUAL_CTES},
+g AS (SELECT popularity_rate, count(*) AS n, avg(diff) AS diff FROM res WHERE diff IS NOT NULL GROUP BY popularity_rate),
+l AS (SELECT CASE WHEN var_pop(popularity_rate) > 0 THEN avg(diff) - covar_pop(popularity_rate, diff)
+                  / var_pop(popularity_rate) * avg(popularity_rate) END AS intercept,
+             CASE WHEN var_pop(popularity_rate) > 0 THEN covar_pop(popularity_rate, diff) / var_pop(popularity_rate) END AS slope
+      FROM g WHERE popularity_rate IS NOT NULL)
+SELECT g.*, l.intercept, l.slope FROM g, l"""
+RESIDUAL_BY_WEEK_SQL = f"""WITH {_RESIDUAL_CTES},
+g AS (SELECT week, count(*) AS n, avg(diff) AS diff FROM res WHERE diff IS NOT NULL GROUP BY week),
+gp AS (SELECT CAST(week AS DOUBLE) AS x, diff AS y FROM g),
+gt AS (SELECT CAST(week AS DOUBLE) AS x0 FROM g),
+{modeling_sql._loess_at_sql("gp", "gt", 0.2, "trend_fit")}
+SELECT g.week, g.n, g.diff, t.fitted AS trend FROM g LEFT JOIN trend_fit t ON t.x0 = g.week"""

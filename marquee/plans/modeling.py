@@ -16,6 +16,7 @@ from marquee.plans.common import (
     BIASES_CTES,
     DEFAULT_LAMBDA,
     DEFAULT_SPAN,
+    TITLE_YEAR_CTE,
     WARM_SPLIT_CTES,
     holdout_rows,
     parsed_items,
@@ -249,3 +250,84 @@ def rmse_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_rows(spark, data_dir)
+
+
+# ---- reference SQL of the full model -------------------------------------------
+
+def _loess_at_sql(points: str, targets: str, span: float, name: str) -> str:
+    """CTEs ending in `{name}(x0, fitted)`: LOESS of `{points}(x, y)` at `{targets}(x0)`."""
+    return f"""{name}_q AS (SELECT greatest(1, CAST(floor({span} * count(*)) AS BIGINT)) AS q FROM {points}),
+{name}_pairs AS (SELECT t.x0, p.x, p.y, abs(p.x - t.x0) AS d FROM {targets} t, {points} p),
+{name}_h AS (SELECT x0, max(d) AS h FROM (
+    SELECT x0, d, row_number() OVER (PARTITION BY x0 ORDER BY d) AS rn FROM {name}_pairs)
+  WHERE rn <= (SELECT q FROM {name}_q) GROUP BY x0),
+{name}_s AS (
+  SELECT p.x0, any_value(h.h) AS h,
+         sum(CASE WHEN abs((p.x - p.x0) / h.h) < 1 THEN power(1 - power(abs((p.x - p.x0) / h.h), 3), 3) ELSE 0 END) AS s0,
+         sum(CASE WHEN abs((p.x - p.x0) / h.h) < 1 THEN power(1 - power(abs((p.x - p.x0) / h.h), 3), 3) ELSE 0 END * (p.x - p.x0) / h.h) AS s1,
+         sum(CASE WHEN abs((p.x - p.x0) / h.h) < 1 THEN power(1 - power(abs((p.x - p.x0) / h.h), 3), 3) ELSE 0 END * power((p.x - p.x0) / h.h, 2)) AS s2,
+         sum(CASE WHEN abs((p.x - p.x0) / h.h) < 1 THEN power(1 - power(abs((p.x - p.x0) / h.h), 3), 3) ELSE 0 END * p.y) AS r0,
+         sum(CASE WHEN abs((p.x - p.x0) / h.h) < 1 THEN power(1 - power(abs((p.x - p.x0) / h.h), 3), 3) ELSE 0 END * (p.x - p.x0) / h.h * p.y) AS r1
+  FROM {name}_pairs p JOIN {name}_h h USING (x0) WHERE h.h > 0 GROUP BY p.x0),
+{name} AS (
+  SELECT x0, CASE WHEN s0 * s2 - s1 * s1 > 1e-10 * s0 * s0 THEN (s2 * r0 - s1 * r1) / (s0 * s2 - s1 * s1)
+                  ELSE r0 / s0 END AS fitted FROM {name}_s)"""
+
+
+_WEEK = "((ts + 43200) // 604800) * 604800 + 259200"
+_CLAMP = "least(5.0, greatest(0.5, {x}))"
+
+# CTEs of the fitted model (lam 2.5, span 0.3) on the warm split, ending in
+# `pop_line(intercept, slope)`, `my(max_year)` and `items`.
+MODEL_CTES = f"""{WARM_SPLIT_CTES}, {BIASES_CTES.format(lam=DEFAULT_LAMBDA)},
+{{title_year}},
+my AS (SELECT max(year(make_timestamp(ts * 1000000))) AS max_year FROM train),
+tr AS (SELECT t.*, {_WEEK} AS week, i.bias AS bi, u.bias AS bu
+       FROM train t JOIN item_fx i USING (item_id) JOIN user_fx u USING (user_id)),
+wk AS (SELECT CAST(week AS DOUBLE) AS x, avg(rating - (SELECT mu FROM mu) - bi - bu) AS y FROM tr GROUP BY week),
+tr_weeks AS (SELECT DISTINCT CAST(week AS DOUBLE) AS x0 FROM tr),
+{_loess_at_sql("wk", "tr_weeks", DEFAULT_SPAN, "f_tr")},
+tr_items AS (
+  SELECT t.item_id, avg({_CLAMP.format(x="(SELECT mu FROM mu) + t.bi + t.bu + f.fitted")}) - avg(t.rating) AS d,
+         count(*) AS n
+  FROM tr t JOIN f_tr f ON f.x0 = t.week GROUP BY t.item_id),
+tr_rates AS (
+  SELECT r.item_id, r.d,
+         CASE WHEN (SELECT max_year FROM my) - i.release_year > 0
+              THEN CAST(round_even(r.n / ((SELECT max_year FROM my) - i.release_year), 0) AS BIGINT) END AS rate
+  FROM tr_items r LEFT JOIN items i USING (item_id)),
+pop_points AS (SELECT rate AS popularity_rate, count(*) AS n_items, avg(d) AS diff FROM tr_rates
+               WHERE rate IS NOT NULL GROUP BY rate),
+pop_line AS (
+  SELECT count(*) AS n_points,
+         CASE WHEN var_pop(popularity_rate) > 0 THEN avg(diff) - covar_pop(popularity_rate, diff)
+              / var_pop(popularity_rate) * avg(popularity_rate) END AS intercept,
+         CASE WHEN var_pop(popularity_rate) > 0 THEN covar_pop(popularity_rate, diff) / var_pop(popularity_rate) END AS slope
+  FROM pop_points),
+ho AS (SELECT h.*, {_WEEK} AS week FROM holdout h),
+ho_weeks AS (SELECT DISTINCT CAST(week AS DOUBLE) AS x0 FROM ho),
+{_loess_at_sql("wk", "ho_weeks", DEFAULT_SPAN, "f_ho")},
+ho_rates AS (
+  SELECT c.item_id, CASE WHEN (SELECT max_year FROM my) - i.release_year > 0
+              THEN CAST(round_even(c.n / ((SELECT max_year FROM my) - i.release_year), 0) AS BIGINT) END AS rate
+  FROM (SELECT item_id, count(*) AS n FROM ho GROUP BY item_id) c LEFT JOIN items i USING (item_id)),
+scored AS (
+  SELECT h.user_id, h.item_id, h.rating, h.ts, h.week, r.rate AS popularity_rate,
+         {_CLAMP.format(x="(SELECT mu FROM mu) + i.bias + u.bias + f.fitted - coalesce((SELECT intercept FROM pop_line) + (SELECT slope FROM pop_line) * r.rate, 0)")} AS prediction,
+         {_CLAMP.format(x="(SELECT mu FROM mu) + i.bias + u.bias + f.fitted")} AS prediction_no_popularity
+  FROM ho h LEFT JOIN item_fx i USING (item_id) LEFT JOIN user_fx u USING (user_id)
+            LEFT JOIN f_ho f ON f.x0 = h.week LEFT JOIN ho_rates r USING (item_id))"""
+
+_MODEL = MODEL_CTES.replace("{title_year}", TITLE_YEAR_CTE.strip())
+
+POPULARITY_RESIDUAL_SQL = f"WITH {_MODEL} SELECT * FROM pop_points"
+POPULARITY_CORRECTION_SQL = f"WITH {_MODEL} SELECT n_points, intercept, slope FROM pop_line"
+PREDICT_SQL = f"""WITH {_MODEL}
+SELECT user_id, item_id, rating, ts, week, popularity_rate, prediction FROM scored"""
+RMSE_SQL = f"""WITH {_MODEL}
+SELECT sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction, 2) END)) AS rmse,
+       count(prediction) AS n_scored, count(*) - count(prediction) AS n_unscored FROM scored"""
+RMSE_ABLATION_SQL = f"""WITH {_MODEL}
+SELECT sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction, 2) END)) AS rmse_full,
+       sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction_no_popularity, 2) END)) AS rmse_no_popularity,
+       count(prediction) AS n FROM scored"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import landing, modeling, preparation, profiling
-from tests.conftest import assert_matches_sql
+from marquee.plans import diagnostics, landing, modeling, preparation, profiling
+from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (preparation.scan_ratings, preparation.SCAN_RATINGS_SQL),
@@ -49,6 +49,20 @@ CASES = [
     (modeling.weekly_residual, modeling.WEEKLY_RESIDUAL_SQL),
 ]
 
+MODEL_CASES = [
+    (modeling.popularity_residual, modeling.POPULARITY_RESIDUAL_SQL),
+    (modeling.popularity_correction, modeling.POPULARITY_CORRECTION_SQL),
+    (modeling.predict, modeling.PREDICT_SQL),
+    (modeling.rmse, modeling.RMSE_SQL),
+    (modeling.rmse_ablation, modeling.RMSE_ABLATION_SQL),
+    (diagnostics.residuals, diagnostics.RESIDUALS_SQL),
+    (diagnostics.residual_by_week, diagnostics.RESIDUAL_BY_WEEK_SQL),
+    (diagnostics.residual_by_popularity, diagnostics.RESIDUAL_BY_POPULARITY_SQL),
+    (diagnostics.residual_by_year, diagnostics.RESIDUAL_BY_YEAR_SQL),
+    (diagnostics.residual_by_genre, diagnostics.RESIDUAL_BY_GENRE_SQL),
+    (diagnostics.residual_rare_genres, diagnostics.RESIDUAL_RARE_GENRES_SQL),
+]
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
@@ -57,6 +71,10 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES[:30], ids=[c[0].__name__ for c in CASES[:30]])
 def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
-    from tests.conftest import sf_dir
     odd = sf_dir("odd")
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
+def test_model_job_matches_reference_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sql, sf001)
