@@ -79,15 +79,16 @@ def loess(points: DataFrame, targets: DataFrame, span: float | str, x: str = "x"
                     & (F.col("_block") == F.greatest(F.col("_b_first"), F.col("_t_first"))))
              .withColumn("_d", F.abs(F.col("_x") - F.col("_x0"))))
 
-    # Bandwidth: the distance at which the cumulative weight of the nearest points reaches q.
+    # Bandwidth: the distance at which the cumulative weight of the nearest points
+    # reaches q. Both windows and the sums below share the (group, x0) partitioning,
+    # so the pairs are shuffled once.
     by_dist = Window.partitionBy(*group, "_x0").orderBy("_d")
+    per_target = Window.partitionBy(*group, "_x0")
     reach = F.sum("_w").over(by_dist.rangeBetween(Window.unboundedPreceding, 0))
-    h = (pairs.withColumn("_reach", reach)
-         .groupBy(*group, "_x0")
-         .agg(F.min(F.when(F.col("_reach") >= F.col("_q") - 1e-9, F.col("_d"))).alias("_h"),
-              F.max("_d").alias("_dmax")))
-    h = h.withColumn("_h", F.coalesce(F.col("_h"), F.col("_dmax")))
-    fit = pairs.join(h.drop("_dmax"), group + ["_x0"])
+    fit = pairs.withColumn("_reach", reach)
+    fit = fit.withColumn("_h", F.coalesce(
+        F.min(F.when(F.col("_reach") >= F.col("_q") - 1e-9, F.col("_d"))).over(per_target),
+        F.max("_d").over(per_target)))
     u = F.when(F.col("_h") > 0, (F.col("_x") - F.col("_x0")) / F.col("_h"))
     tri = F.when(F.abs(u) < 1, F.pow(1 - F.pow(F.abs(u), 3), 3)).otherwise(F.lit(0.0)) * F.col("_w")
     fit = fit.withColumn("_u", u).withColumn("_k", tri)
