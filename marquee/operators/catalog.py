@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import release_year_of, title_without_year, utc_year
-from marquee.operators.joins import attach
+from marquee.operators.joins import attach, hot_keys
 
 
 def distinct_items(movies: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def enrich(ratings: DataFrame, items: DataFrame) -> DataFrame:
     that a hot item is split across tasks in the join.
     """
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    weighted = items.join(counts, "item_id", "left").fillna(0, ["n"])
-    return (attach(ratings, weighted, "item_id")
+    hot = hot_keys(counts, ["item_id"], "n")
+    return (attach(ratings, items, "item_id", hot=hot)
             .select("user_id", "item_id", "rating", "ts", "title", "genres", "release_year"))
 
 

@@ -52,14 +52,20 @@ def attach(big: DataFrame, table: DataFrame, on: str | list[str], how: str = "le
     """Join ``table`` (at most one row per key) onto ``big``, splitting hot keys.
 
     ``weight`` names a column of ``table`` that counts (or estimates) big's rows
-    per key; without one this is a plain join. ``hot`` may pass keys found
-    earlier. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The result
-    equals ``big.join(table, on, how)``.
+    per key; without one (and without ``hot``) this is a plain join. ``hot`` may
+    pass keys found earlier. ``how`` is 'left', 'inner', 'left_semi' or
+    'left_anti'. The result equals ``big.join(table, on, how)`` without the
+    weight column.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if weight is None or weight not in table.columns:
-        return big.join(table, keys, how)
-    rows = hot if hot is not None else hot_keys(table, keys, weight, rows_per_task, max_hot_keys)
+    if hot is None:
+        if weight is None or weight not in table.columns:
+            return big.join(table, keys, how)
+        hot = hot_keys(table, keys, weight, rows_per_task, max_hot_keys)
+    rows = hot
+    if weight is not None and weight in table.columns:
+        # The weight only steers the split; leaving it out lets the plan drop its source.
+        table = table.drop(weight)
     if not rows:
         return big.join(table, keys, how)
     schema = T.StructType([table.schema[k] for k in keys] + [T.StructField("_buckets", T.IntegerType())])
