@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and reference SQL fragments for them.
+"""Inputs shared by the jobs, and expected-result SQL fragments for them.
 
 The SQL constants state, in DuckDB's dialect over views named like the tables,
 what the jobs compute; the test suite runs them as an independent oracle.

@@ -177,7 +177,7 @@ def top_n_unseen(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA
     return top_unseen(train, items, users, mu, top_n)
 
 
-# ---- reference SQL of the breakdowns -------------------------------------------
+# ---- expected-result SQL of the breakdowns -------------------------------------------
 
 _RESIDUAL_CTES = modeling_sql.MODEL_CTES.replace("{title_year}", TITLE_YEAR_CTE.strip()) + """,
 res AS (SELECT s.item_id, s.user_id, i.title, i.genres, i.release_year, s.ts, s.week, s.popularity_rate,

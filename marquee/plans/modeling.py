@@ -252,7 +252,7 @@ def holdout_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_rows(spark, data_dir)
 
 
-# ---- reference SQL of the full model -------------------------------------------
+# ---- expected-result SQL of the full model -------------------------------------------
 
 def _loess_at_sql(points: str, targets: str, span: float, name: str) -> str:
     """CTEs ending in `{name}(x0, fitted)`: LOESS of `{points}(x, y)` at `{targets}(x0)`."""

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the tables."""
+"""Every job that has expected-result SQL returns the same rows as DuckDB over the tables."""
 
 from __future__ import annotations
 
