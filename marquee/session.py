@@ -8,8 +8,10 @@ in local mode and names none.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, once per application.
+
+    Python functions that run in tasks refer to their modules by name. Spark
+    serves the zipped package to all executors, wherever the package lies here.
+    """
+    sc = spark.sparkContext
+    if not getattr(sc, "_marquee_shipped", False):
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='marquee-')}/marquee", "zip",
+                                      Path(__file__).parent.parent, Path(__file__).parent.name)
+        sc.addPyFile(archive)
+        sc._marquee_shipped = True
