@@ -194,16 +194,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _pruned(strings: DataFrame, max_nodes: int) -> DataFrame:
-    """The strings above the lowest power of two as a count that leaves at most ``max_nodes``."""
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows above the lowest power of two as a count that leaves at most ``most`` of them."""
     level = F.floor(F.log2("n")).cast("int")
     kept, least = 0, 0
-    for row in strings.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         kept += row["count"]
-        if kept > max_nodes:
+        if kept > most:
             least = row["level"] + 1
             break
-    return strings.where(level >= least)
+    return counts.where(level >= least)
 
 
 def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -227,10 +227,9 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
     n_texts = source.where("learn").count()
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     train_tokens, vocabulary = total.n + n_texts, total.v + (n_texts > 0)
-    trained = _pruned(strings, max_nodes).select("string", "n").toArrow()
+    trained = _most_frequent(strings, max_nodes).select("string", "n").toArrow()
     trie = ByteTrie(trained["string"].to_numpy().view(_U), trained["n"].to_numpy().astype(float))
-    common = (words.where(F.length("word") <= LONGEST_FREQUENT_WORD).orderBy(F.desc("n"), "word").limit(frequent_words)
-              .select("word", "n").toArrow())
+    common = _most_frequent(words.where(F.length("word") <= LONGEST_FREQUENT_WORD), frequent_words).select("word", "n").toArrow()
     frequent = dict(zip(common["word"].to_pylist(), np.log10(common["n"].to_numpy() + 1.0).tolist()))
     shared = spark.sparkContext.broadcast((trie, frequent))
 
