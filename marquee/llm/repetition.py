@@ -73,7 +73,7 @@ def measure(docs: list[bytes]) -> dict[str, np.ndarray]:
     worded = np.diff(np.append(first, len(part.word_start))) > 0
     line_start, line_end = line_start[worded], line_end[worded]
     line_doc = np.searchsorted(part.doc_end, line_start)
-    own = texts.mix(np.arange(n, dtype=np.uint64) + np.uint64(1))
+    own = texts.mix(np.arange(n, dtype=np.uint64) + np.uint64(0xA0761D6478BD642F))  # far from the hashes of short lines
     _, later = _repeated(part.hashes(line_start, line_end) + own[line_doc])
     out["n_dup_lines"] = np.bincount(line_doc, later, n).astype(np.int64)
     total = np.maximum(out["word_chars"], 1)
