@@ -4,9 +4,9 @@ Rating data is heavily skewed: one item can hold a large share of all rows. A
 plain shuffle join of ratings to a per-item table sends all rows of that item to
 one task. ``attach`` splits such hot keys: a key whose row count exceeds
 ``rows_per_task`` is spread over ceil(n / rows_per_task) salt buckets on the big
-side, and its single table row is copied into each bucket. The hot-key list is
-found by a small top-K query, holds at most ``max_hot_keys`` keys and is
-broadcast; when no key is hot the join is a plain one.
+side, and its single table row is copied into each bucket. The list of hot keys
+is shorter than the number of shuffle partitions and is broadcast; when no key is
+hot the join is a plain one.
 """
 
 from __future__ import annotations
@@ -17,21 +17,23 @@ from pyspark.sql import types as T
 
 from marquee.session import shared_dir
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
+# Keys with fewer rows are never worth splitting.
+MIN_HOT_ROWS = 100_000
 
 
-def hot_keys(table: DataFrame, on: list[str], weight: str,
-             rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> list[Row]:
+def hot_keys(table: DataFrame, on: list[str], weight: str, rows_per_task: int | None = None) -> list[Row]:
     """Keys of ``table`` whose weight calls for splitting, with their bucket count.
 
-    At most ``max_hot_keys`` rows (the heaviest keys) reach the driver; any other
-    key still joins exactly, only without splitting.
+    By default a key is hot when it outweighs an even share of all rows over the
+    shuffle partitions, so there are fewer hot keys than partitions.
     """
+    if rows_per_task is None:
+        total, most = table.agg(F.sum(weight), F.max(weight)).first()
+        partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_task = max((total or 0) // partitions, MIN_HOT_ROWS)
+        if (most or 0) <= rows_per_task:
+            return []
     return (table.where(F.col(weight) > F.lit(rows_per_task))
-            .orderBy(F.col(weight).desc(), *on)
-            .limit(max_hot_keys)
             .select(*on, F.ceil(F.col(weight) / F.lit(rows_per_task)).cast("int").alias("_buckets"))
             .collect())
 
@@ -47,8 +49,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def attach(big: DataFrame, table: DataFrame, on: str | list[str], how: str = "left",
-           weight: str | None = "n", rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-           max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, hot: list[Row] | None = None) -> DataFrame:
+           weight: str | None = "n", rows_per_task: int | None = None, hot: list[Row] | None = None) -> DataFrame:
     """Join ``table`` (at most one row per key) onto ``big``, splitting hot keys.
 
     ``weight`` names a column of ``table`` that counts (or estimates) big's rows
@@ -61,7 +62,7 @@ def attach(big: DataFrame, table: DataFrame, on: str | list[str], how: str = "le
     if hot is None:
         if weight is None or weight not in table.columns:
             return big.join(table, keys, how)
-        hot = hot_keys(table, keys, weight, rows_per_task, max_hot_keys)
+        hot = hot_keys(table, keys, weight, rows_per_task)
     rows = hot
     if weight is not None and weight in table.columns:
         # The weight only steers the split; leaving it out lets the plan drop its source.

@@ -100,11 +100,17 @@ def item_rates(rows: DataFrame, release_years: DataFrame, max_year: int | None)
                     popularity_rate("n", age).alias("popularity_rate")))
 
 
+# Weeks of the time curve that tasks receive whole; a century has 5,200.
+MAX_BROADCAST_WEEKS = 100_000
+
+
 def base_prediction(rows: DataFrame, model: RatingModel) -> DataFrame:
     """rows + week, b_item, b_user, time_effect and the unclamped mu + b + f."""
     rows = rows.withColumn("week", week_of("ts"))
     scored = with_effects(rows, model.items, model.users)
-    curve = model.time_curve(rows.select("week"))
+    curve = materialize(model.time_curve(rows.select("week")))
+    if curve.count() <= MAX_BROADCAST_WEEKS:
+        curve = F.broadcast(curve)
     scored = scored.join(curve, "week", "left")
     return scored.withColumn("_base", F.lit(model.mu) + F.col("b_item") + F.col("b_user") + F.col("time_effect"))
 

@@ -152,3 +152,31 @@ def coverage(groups: DataFrame, min_n: int) -> DataFrame:
         F.count(F.when(big, 1)).alias("n_genres"),
         F.coalesce(F.sum(F.when(big, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_covered"),
         (F.coalesce(F.sum(F.when(big, F.col("n"))), F.lit(0)) / F.sum("n")).alias("fraction"))
+
+
+def lower_median(rows: DataFrame) -> DataFrame:
+    """Per item: n and the rating at position ceil(n / 2) of its sorted ratings.
+
+    Ratings take few values, so only counts per value are sorted.
+    """
+    values = rows.groupBy("item_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    item = Window.partitionBy("item_id")
+    upto = F.sum("c").over(item.orderBy("rating").rowsBetween(Window.unboundedPreceding, 0))
+    placed = values.withColumn("upto", upto).withColumn("n", F.sum("c").over(item))
+    return (placed.where(2 * F.col("upto") >= F.col("n"))
+            .groupBy("item_id").agg(F.first("n").alias("n"), F.min("rating").alias("median_rating")))
+
+
+def top_items(counts: DataFrame, by: str, top: int, buckets: int = 64) -> DataFrame:
+    """The ``top`` items with the highest ``n`` for each value of ``by`` (ties by item_id), with their rank.
+
+    Two-stage top-k: the best per (value, item-hash bucket), then the best among
+    those, so no window holds all items of a value.
+    """
+    order = [F.col("n").desc(), F.col("item_id").asc()]
+    first = (counts.withColumn("_b", F.pmod(F.xxhash64("item_id"), F.lit(buckets)))
+             .withColumn("_r", F.row_number().over(Window.partitionBy(by, "_b").orderBy(*order)))
+             .where(F.col("_r") <= top))
+    return (first.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order)).cast("int"))
+            .where(F.col("rank") <= top)
+            .select(by, "rank", "item_id", "n"))

@@ -101,11 +101,15 @@ def loess(points: DataFrame, targets: DataFrame, span: float | str, x: str = "x"
         F.sum(F.col("_k") * F.col("_u") * F.col("_y")).alias("r1"),
         (F.sum(F.when(F.col("_d") == 0, F.col("_w") * F.col("_y")))
          / F.sum(F.when(F.col("_d") == 0, F.col("_w")))).alias("_at_x0"),
+        (F.sum(F.when(F.col("_d") <= F.col("_h"), F.col("_w") * F.col("_y")))
+         / F.sum(F.when(F.col("_d") <= F.col("_h"), F.col("_w")))).alias("_flat"),
     )
     det = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
     fitted = (F.when(F.col("_h") == 0, F.col("_at_x0"))
               .when(det > F.lit(SINGULAR_TOLERANCE) * F.col("s0") * F.col("s0"),
                     (F.col("s2") * F.col("r0") - F.col("s1") * F.col("r1")) / det)
+              # All neighbours may lie at the bandwidth itself, where the weights are 0.
+              .when(F.col("s0") == 0, F.col("_flat"))
               .otherwise(F.col("r0") / F.col("s0")))
     return sums.select(*group, F.col("_x0").alias(target_x), fitted.alias("fitted"))
 

@@ -103,12 +103,13 @@ WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = f.user_id AND r.item
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, history: DataFrame, store_dir: str) -> DataFrame:
-    """Append the new distinct valid ratings of ``lines`` to the store and return them.
+    """Append the new distinct valid ratings of ``lines`` to the store and return those of this call.
 
     The store folder keeps three batch logs: ``appended`` (new history rows),
     ``quarantine`` (invalid lines with their reason) and ``files`` (landed files
     already ingested). Lines of files ingested before are skipped, so a rerun
-    appends nothing.
+    appends nothing. A call that was stopped is made up for by the next one: it
+    writes the same batch again, and readers take one attempt of each batch.
     """
     root = store_dir.rstrip("/")
     batch = len(store.committed_batches(spark, f"{root}/files"))
@@ -118,11 +119,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, history: DataFrame, stor
     store.write_batch(classified.where(F.col("status") != "valid").select(*QUARANTINE_SCHEMA.fieldNames()),
                       f"{root}/quarantine", batch)
     copies = first_copies(classified.where(F.col("status") == "valid"))
-    appended = store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA)
+    appended = store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA, below=batch)
     fresh = new_ratings(copies, history, appended).select(*NEW_ROW_COLUMNS)
     store.write_batch(fresh, f"{root}/appended", batch)
     store.write_batch(todo.select("file_name").distinct(), f"{root}/files", batch)
-    return store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA)
+    return store.read_batch(spark, f"{root}/appended", batch, NEW_ROWS_SCHEMA)
 
 
 def appended_rows(spark: SparkSession, store_dir: str) -> DataFrame:

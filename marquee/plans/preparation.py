@@ -89,9 +89,9 @@ ORDER BY user_id, item_id, ts, rating NULLS FIRST LIMIT 3"""
 
 def ratings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three enriched ratings in row-key order."""
-    return (enriched(spark, data_dir)
-            .orderBy("user_id", "item_id", "ts", F.col("rating").asc_nulls_first())
-            .limit(3))
+    order = [F.col("user_id"), F.col("item_id"), F.col("ts"), F.col("rating").asc_nulls_first()]
+    first = read_ratings(spark, data_dir).orderBy(*order).limit(3)
+    return C.enrich(first, parsed_items(spark, data_dir)).orderBy(*order)
 
 
 WARM_SPLIT_SQL = f"WITH {WARM_SPLIT_CTES} SELECT user_id, item_id, rating, ts, split FROM split_rows"

@@ -5,13 +5,17 @@ The profiled rows are the enriched ratings that carry a rating, repeats counted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import utc_year, week_of
 from marquee.operators import profile as P
+from marquee.operators.model import item_rates
 from marquee.operators.smooth import confidence_band, line_fit, loess
 from marquee.plans.common import TITLE_YEAR_CTE, parsed_items, profiled, train_rows
+from marquee.session import fresh_dir
 from marquee.sources.tables import read_rated
 
 # Enriched rated rows as a SQL CTE named `prof`.
@@ -44,7 +48,8 @@ FROM prof GROUP BY item_id"""
 
 def item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: count, mean and standard error, with its attributes."""
-    return P.item_profile(profiled(spark, data_dir))
+    items = parsed_items(spark, data_dir).select("item_id", "title", "genres", "release_year")
+    return P.profile_by(read_rated(spark, data_dir), "item_id").join(items, "item_id", "left")
 
 
 USER_PROFILE_SQL = """SELECT user_id, count(*) AS n, avg(rating) AS mean_rating,
@@ -74,7 +79,7 @@ USER_INTERVALS_SQL = _intervals_sql("r", "user_id", "r AS (SELECT * FROM ratings
 
 def item_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: mean +- 2 se, whether it contains the global mean, rank by mean."""
-    rows = profiled(spark, data_dir)
+    rows = read_rated(spark, data_dir)
     mu = rows.agg(F.avg("rating")).first()[0]
     return P.with_intervals(P.profile_by(rows, "item_id"), mu, "item_id")
 
@@ -109,6 +114,13 @@ def rating_by_count_bucket(spark: SparkSession, data_dir: str, digits: int = -3)
     return P.count_buckets(read_rated(spark, data_dir), digits)
 
 
+def items_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item with a release year: (item_id, release_year, v = sqrt(its number of ratings))."""
+    counts = read_rated(spark, data_dir).groupBy("item_id").agg(F.sqrt(F.count(F.lit(1))).alias("v"))
+    years = parsed_items(spark, data_dir).where(F.col("release_year").isNotNull())
+    return counts.join(years, "item_id").select("item_id", "release_year", "v")
+
+
 RELEASE_YEAR_BOXPLOT_SQL = f"""WITH {PROFILED_CTES},
 v AS (SELECT item_id, release_year, sqrt(count(*)) AS v FROM prof WHERE release_year IS NOT NULL
       GROUP BY item_id, release_year),
@@ -124,7 +136,7 @@ GROUP BY q.release_year, q.n_items, q.q1, q.median, q.q3"""
 
 def release_year_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of sqrt(ratings per item) for each release year."""
-    return P.boxplot_stats(P.sqrt_counts_by_year(profiled(spark, data_dir)), "release_year")
+    return P.boxplot_stats(items_by_year(spark, data_dir), "release_year")
 
 
 POPULARITY_RATE_SQL = f"""WITH {PROFILED_CTES},
@@ -142,8 +154,9 @@ def _max_year(rows: DataFrame) -> int | None:
 
 def popularity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: ratings per year since release, rounded half to even."""
-    rows = profiled(spark, data_dir)
-    return P.item_popularity(rows, _max_year(rows))
+    rows = read_rated(spark, data_dir)
+    years = parsed_items(spark, data_dir).select("item_id", "release_year")
+    return item_rates(rows, years, _max_year(rows)).select("item_id", "release_year", "n", "age", "popularity_rate")
 
 
 RATING_BY_POPULARITY_SQL = f"""WITH {PROFILED_CTES},
@@ -245,34 +258,85 @@ def trend_band(spark: SparkSession, data_dir: str, grid: int = 80) -> DataFrame:
     return confidence_band(spark, points, grid, 0.95, x="popularity_rate", y="mean_rating")
 
 
+PROFILE_TRENDS_SQL = f"""WITH b AS ({RATING_BY_COUNT_BUCKET_SQL}),
+line AS (SELECT CASE WHEN count(*) > 1 THEN regr_slope(mean_rating, bucket) END AS slope, avg(bucket) AS mx, avg(mean_rating) AS my, count(*) AS n FROM b)
+SELECT 'count_bucket' AS trend, bucket AS x, n AS n_points, my + slope * (bucket - mx) AS fitted FROM b, line"""
+
+
+def profile_trends(spark: SparkSession, data_dir: str, span: float = 0.2) -> DataFrame:
+    """The line through the count buckets and the LOESS curve through the items of each release year."""
+    buckets = rating_by_count_bucket(spark, data_dir).select("bucket", "mean_rating")
+    line = line_fit(buckets, x="bucket", y="mean_rating").select("n_points", "intercept", "slope")
+    straight = buckets.crossJoin(F.broadcast(line)).select(  # the line is one row
+        F.lit("count_bucket").alias("trend"), F.col("bucket").alias("x"), "n_points",
+        (F.col("intercept") + F.col("slope") * F.col("bucket")).alias("fitted"))
+    # Items of a year share x, so their mean with their number as weight gives the same fit.
+    years = (items_by_year(spark, data_dir).groupBy("release_year")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("v")))
+    curve = loess(years, years.select(F.col("release_year").alias("x0")), span, x="release_year", y="v", weight="n")
+    total = years.agg(F.sum("n").alias("n_points"))
+    return straight.union(curve.crossJoin(F.broadcast(total)).select(
+        F.lit("release_year"), F.col("x0").cast("bigint"), "n_points", "fitted"))
+
+
+ITEM_MEDIAN_EXACT_SQL = """SELECT item_id, count(*) AS n, quantile_disc(rating, 0.5) AS median_rating
+FROM ratings WHERE rating IS NOT NULL GROUP BY item_id"""
+
+
+def item_median_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact lower median rating of every item."""
+    return P.lower_median(read_rated(spark, data_dir))
+
+
+TRENDING_ITEMS_BY_WEEK_SQL = f"""WITH d AS (SELECT DISTINCT user_id, item_id, rating, ts FROM ratings WHERE rating IS NOT NULL),
+c AS (SELECT {_WEEK_SQL} AS week, item_id, count(*) AS n FROM d GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY n DESC, item_id) AS rank FROM c)
+SELECT week, CAST(rank AS INTEGER) AS rank, item_id, n FROM r WHERE rank <= 5"""
+
+
+def trending_items_by_week(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Per week of the history, the items with the most new ratings; exact repeats count once."""
+    new = read_rated(spark, data_dir).select("user_id", "item_id", "rating", "ts").distinct()
+    return P.top_items(new.groupBy(week_of("ts").alias("week"), "item_id").agg(F.count(F.lit(1)).alias("n")), "week", top)
+
+
+def _long(profile: DataFrame, name: str, key: str | None) -> DataFrame:
+    """The rows of a profile as (profile, key, measures), whatever its columns."""
+    numeric = [f.name for f in profile.schema if f.name != key and f.dataType.typeName() not in ("string", "boolean")]
+    measures = F.map_from_arrays(F.array(*map(F.lit, numeric)), F.array(*[F.col(c).cast("double") for c in numeric]))
+    return profile.select(F.lit(name).alias("profile"), (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
+                          measures.alias("measures"))
+
+
 def profile_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every profile of the training ratings and report one row per profile:
-    its name and row count. With ``out_dir`` each profile is also saved there."""
-    items = parsed_items(spark, data_dir)
-    train = train_rows(spark, data_dir).join(items, "item_id", "left").checkpoint()
+    """Every profile of the training ratings, saved as one table each and returned as one long table.
+
+    The result has a row for each row of each profile: the profile's name, its key
+    as text (null for one-row profiles) and a map of its measures. Titles and genres
+    are in the saved tables under ``out_dir``, by default a new shared folder.
+    """
+    root = (out_dir or fresh_dir(spark, "profiles")).rstrip("/")
+    train = train_rows(spark, data_dir).join(parsed_items(spark, data_dir), "item_id", "left").checkpoint()
     mu = train.agg(F.avg("rating")).first()[0]
     max_year = _max_year(train)
+    genres = P.genre_groups(train)
     profiles = {
-        "summary": P.summary(train),
-        "item_profile": P.item_profile(train),
-        "user_profile": P.profile_by(train, "user_id"),
-        "item_intervals": P.with_intervals(P.profile_by(train, "item_id"), mu, "item_id"),
-        "user_intervals": P.with_intervals(P.profile_by(train, "user_id"), mu, "user_id"),
-        "weekly_rating": P.weekly_mean(train),
-        "count_buckets": P.count_buckets(train),
-        "release_year_boxplot": P.boxplot_stats(P.sqrt_counts_by_year(train), "release_year"),
-        "popularity_rate": P.item_popularity(train, max_year),
-        "rating_by_popularity": P.mean_by_popularity(train, max_year),
-        "genre_coverage": P.coverage(P.genre_groups(train), 100000),
-        "genre_intervals": P.genre_groups(train).where(F.col("n") >= 100000),
+        "summary": (P.summary(train), None),
+        "item_profile": (P.item_profile(train), "item_id"),
+        "user_profile": (P.profile_by(train, "user_id"), "user_id"),
+        "item_intervals": (P.with_intervals(P.profile_by(train, "item_id"), mu, "item_id"), "item_id"),
+        "user_intervals": (P.with_intervals(P.profile_by(train, "user_id"), mu, "user_id"), "user_id"),
+        "weekly_rating": (P.weekly_mean(train), "week"),
+        "count_buckets": (P.count_buckets(train), "bucket"),
+        "release_year_boxplot": (P.boxplot_stats(P.sqrt_counts_by_year(train), "release_year"), "release_year"),
+        "popularity_rate": (P.item_popularity(train, max_year), "item_id"),
+        "rating_by_popularity": (P.mean_by_popularity(train, max_year), "popularity_rate"),
+        "genre_coverage": (P.coverage(genres, 100000), None),
+        "genre_intervals": (genres.where(F.col("n") >= 100000), "genres"),
     }
-    rows = []
-    for name, df in profiles.items():
-        if out_dir:
-            df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
-            df = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
-        rows.append((name, df.count()))
-    return spark.createDataFrame(rows, "profile string, n_rows bigint")
+    for name, (profile, _) in profiles.items():
+        profile.write.parquet(f"{root}/{name}")
+    return reduce(DataFrame.union, [_long(spark.read.parquet(f"{root}/{name}"), name, key) for name, (_, key) in profiles.items()])
 
 
 # ---- approximate profiles (bounded memory per group) --------------------------

@@ -106,6 +106,14 @@ def committed_batches(spark: SparkSession, root: str, below: int | None = None)
     return sorted(chosen)
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The committed attempt of one batch (the one all readers will use)."""
+    for path in committed_batches(spark, root, below=batch_id + 1):
+        if f"batch={batch_id}/" in path:
+            return read_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                  below: int | None = None) -> DataFrame:
     paths = committed_batches(spark, root, below)

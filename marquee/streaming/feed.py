@@ -21,13 +21,14 @@ batches the earlier batch holds the earlier files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.columns import week_of
 from marquee.operators.landing import NEW_ROW_COLUMNS, RATING_KEY, first_copies, landing_day, new_ratings
+from marquee.operators.profile import top_items
 from marquee.sources import lines as L
 from marquee.sources import store
 from marquee.sources.tables import LINES_SCHEMA
@@ -75,10 +76,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history:
     seen = store.read_batches(spark, f"{root}/firsts", FIRSTS_SCHEMA, below=batch_id)
     firsts = first_copies(valid).join(seen.select(*RATING_KEY), RATING_KEY, "left_anti")
     store.write_batch(firsts, f"{root}/firsts", batch_id)
-    mine = _this_batch(spark, f"{root}/firsts", batch_id, FIRSTS_SCHEMA)
+    mine = store.read_batch(spark, f"{root}/firsts", batch_id, FIRSTS_SCHEMA)
     appended = new_ratings(mine, history).select(*NEW_ROW_COLUMNS, "landed_at")
     store.write_batch(appended.select(*NEW_ROW_COLUMNS), f"{root}/appended", batch_id)
-    appended = _this_batch(spark, f"{root}/appended", batch_id, APPENDED_SCHEMA).join(
+    appended = store.read_batch(spark, f"{root}/appended", batch_id, APPENDED_SCHEMA).join(
         mine.select(*RATING_KEY, "landed_at"), RATING_KEY)
 
     week = week_of("ts")
@@ -100,14 +101,6 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history:
     classified.unpersist()
 
 
-def _this_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """The committed attempt of one batch (the one all readers will use)."""
-    for path in store.committed_batches(spark, root, below=batch_id + 1):
-        if f"batch={batch_id}/" in path:
-            return store.read_parquet(spark, path, schema)
-    return spark.createDataFrame([], schema)
-
-
 def start_feed(spark: SparkSession, landing_dir: str, history: DataFrame, out_dir: str, checkpoint_dir: str,
                max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the feed over ``landing_dir``; ``history`` is the rating history."""
@@ -148,15 +141,12 @@ def weekly_rating(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def item_stats(spark: SparkSession, out_dir: str, history: DataFrame) -> DataFrame:
-    """Per item with new rows: count, sum and mean over history plus new rows."""
-    deltas = (store.read_batches(spark, f"{out_dir.rstrip('/')}/items", ITEMS_SCHEMA)
-              .groupBy("item_id").agg(F.sum("n").alias("n_new"), F.sum("sum_rating").alias("s_new")))
-    base = (history.where(F.col("rating").isNotNull()).join(deltas.select("item_id"), "item_id", "left_semi")
-            .groupBy("item_id").agg(F.count(F.lit(1)).alias("n_old"), F.sum("rating").alias("s_old")))
-    out = deltas.join(base, "item_id", "left").fillna(0, ["n_old"]).fillna(0.0, ["s_old"])
-    return out.select("item_id", (F.col("n_old") + F.col("n_new")).alias("n"),
-                      (F.col("s_old") + F.col("s_new")).alias("sum_rating"),
-                      ((F.col("s_old") + F.col("s_new")) / (F.col("n_old") + F.col("n_new"))).alias("mean_rating"))
+    """Per rated item: count, sum and mean over history plus new rows."""
+    new = store.read_batches(spark, f"{out_dir.rstrip('/')}/items", ITEMS_SCHEMA).select("item_id", "n", "sum_rating")
+    old = (history.where(F.col("rating").isNotNull())
+           .groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum_rating")))
+    return (old.union(new).groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("sum_rating").alias("sum_rating"))
+            .withColumn("mean_rating", F.col("sum_rating") / F.col("n")))
 
 
 def landing_audit(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -169,18 +159,8 @@ def landing_audit(spark: SparkSession, out_dir: str) -> DataFrame:
                     "appended", (F.col("valid") - F.col("appended")).alias("repeats")))
 
 
-def trending_items(spark: SparkSession, out_dir: str, top: int = 5, buckets: int = 64) -> DataFrame:
-    """Per landing day, the ``top`` items with the most new ratings (ties by item_id).
-
-    Two-stage top-k: the best ``top`` per (day, item-hash bucket), then the best
-    ``top`` among those per day, so no window holds all items of a day.
-    """
+def trending_items(spark: SparkSession, out_dir: str, top: int = 5) -> DataFrame:
+    """Per landing day, the ``top`` items with the most new ratings (ties by item_id)."""
     counts = (store.read_batches(spark, f"{out_dir.rstrip('/')}/trending", TRENDING_SCHEMA)
               .groupBy("day", "item_id").agg(F.sum("n").alias("n")))
-    order = [F.col("n").desc(), F.col("item_id").asc()]
-    bucketed = counts.withColumn("_b", F.pmod(F.xxhash64("item_id"), F.lit(buckets)))
-    first = (bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("day", "_b").orderBy(*order)))
-             .where(F.col("_r") <= top))
-    return (first.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)).cast("int"))
-            .where(F.col("rank") <= top)
-            .select("day", "rank", "item_id", "n"))
+    return top_items(counts, "day", top)

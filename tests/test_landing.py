@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import upsert
-from marquee.plans.landing import ingest_lines
+from marquee.plans.landing import appended_rows, ingest_lines
 from marquee.session import fresh_dir
+from marquee.sources import store
 from marquee.sources.lines import scan_item_lines
 from marquee.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 from marquee.streaming import feed
@@ -48,8 +50,27 @@ def test_ingest_appends_new_distinct_rows_once(spark):
     store_dir = fresh_dir(spark, "test-store")
     first = {tuple(r) for r in ingest_lines(spark, lines, history, store_dir).collect()}
     assert first == _expected()
-    again = {tuple(r) for r in ingest_lines(spark, lines, history, store_dir).collect()}
-    assert again == first
+    assert ingest_lines(spark, lines, history, store_dir).isEmpty()
+    assert {tuple(r) for r in appended_rows(spark, store_dir).collect()} == _expected()
+
+
+@pytest.mark.parametrize("stop_after", ["quarantine", "appended"])
+def test_ingest_after_a_stop_equals_a_clean_run(spark, monkeypatch, stop_after):
+    lines, history = _lines(spark, LINES), spark.createDataFrame(HISTORY, RATINGS_SCHEMA)
+    store_dir = fresh_dir(spark, "test-stop")
+    write = store.write_batch
+
+    def stop(df, root, batch_id):
+        write(df, root, batch_id)
+        if root.endswith(stop_after):
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "write_batch", stop)
+    with pytest.raises(KeyboardInterrupt):
+        ingest_lines(spark, lines, history, store_dir)
+    monkeypatch.undo()
+    assert {tuple(r) for r in ingest_lines(spark, lines, history, store_dir).collect()} == _expected()
+    assert {tuple(r) for r in appended_rows(spark, store_dir).collect()} == _expected()
 
 
 def test_upsert_latest_valid_line_wins_and_is_idempotent(spark):
@@ -89,5 +110,7 @@ def test_feed_restart_matches_batch_ingest(spark):
     assert got == _expected()
     audit = {r.file_name: (r.lines, r.valid, r.appended) for r in feed.landing_audit(spark, out).collect()}
     assert audit == {"a.dat": (4, 2, 1), "b.dat": (3, 3, 2), "c.dat": (3, 2, 1)}
+    stats = {r.item_id: (r.n, r.sum_rating) for r in feed.item_stats(spark, out, history).collect()}
+    assert stats == {10: (3, 12.5), 12: (1, 2.0), 13: (1, 1.0)}
     weekly = feed.weekly_rating(spark, out).collect()
     assert sum(r.n + r.n_late for r in weekly) == 5

@@ -183,3 +183,31 @@ def test_top_unseen_matches_brute_force(spark):
         want = [i for i in order if i not in seen][:10]
         mine = [r.item_id for r in got.where(F.col("user_id") == u).orderBy("rank").collect()]
         assert mine == want
+
+
+def test_loess_without_weight_inside_the_bandwidth_takes_the_mean(spark):
+    points = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0), (9.0, 9.0)], "x double, y double")
+    fitted = loess(points, spark.createDataFrame([(1.0,)], "x0 double"), 0.7).first()
+    assert fitted.fitted == pytest.approx(2.0)
+
+
+def test_profile_trends(spark, sf001):
+    from marquee.plans import profiling
+    from tests.conftest import assert_matches_sql
+
+    trends = profiling.profile_trends(spark, sf001)
+    assert_matches_sql(trends.where("trend = 'count_bucket'"), profiling.PROFILE_TRENDS_SQL, sf001)
+    items = profiling.items_by_year(spark, sf001)
+    apart = loess(items, items.selectExpr("release_year AS x0"), 0.2, x="release_year", y="v")
+    want = {int(r.x0): r.fitted for r in apart.collect()}
+    got = {r.x: r.fitted for r in trends.where("trend = 'release_year'").collect()}
+    assert got == pytest.approx(want)
+
+
+def test_all_profiles_are_returned(spark, sf0001):
+    from marquee.plans import profiling
+
+    rows = profiling.profile_ratings(spark, sf0001).collect()
+    assert len({r.profile for r in rows}) == 11  # no genre string is frequent here
+    summary = next(r.measures for r in rows if r.profile == "summary")
+    assert summary["n_rows"] == sum(r.measures["n"] for r in rows if r.profile == "item_profile")

@@ -38,6 +38,8 @@ CASES = [
     (profiling.genre_intervals, profiling.GENRE_INTERVALS_SQL),
     (profiling.loess_smooth, profiling.LOESS_SMOOTH_SQL),
     (profiling.linear_fit, profiling.LINEAR_FIT_SQL),
+    (profiling.item_median_exact, profiling.ITEM_MEDIAN_EXACT_SQL),
+    (profiling.trending_items_by_week, profiling.TRENDING_ITEMS_BY_WEEK_SQL),
     (modeling.holdout_rmse_fixed_lambda, modeling.HOLDOUT_RMSE_FIXED_LAMBDA_SQL),
     (modeling.global_mean, modeling.GLOBAL_MEAN_SQL),
     (modeling.item_bias_plain, modeling.ITEM_BIAS_PLAIN_SQL),
@@ -69,7 +71,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:30], ids=[c[0].__name__ for c in CASES[:30]])
+@pytest.mark.parametrize("job,sql", CASES[:32], ids=[c[0].__name__ for c in CASES[:32]])
 def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
     odd = sf_dir("odd")
     assert_matches_sql(job(spark, odd), sql, odd)
