@@ -90,7 +90,8 @@ def scan(files: DataFrame, ledger: str, text: str = "text", path: tuple[str, ...
     blob = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     rows = files.select(F.struct(*path).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"), blob.alias("blob"))
     known = read_ledger(spark, ledger).where(F.col("rules") == rules)
-    unseen = rows.select("blob", "text").join(known.select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
+    # Copies are dropped before the join, within each task first, so a text with many copies crowds no task.
+    unseen = rows.select("blob", "text").dropDuplicates(["blob"]).join(known.select("blob"), "blob", "left_anti")
     (unseen.mapInArrow(_scan, f"blob binary, findings {_FINDINGS}").select("blob", F.lit(rules).alias("rules"), "findings")
      .write.parquet(f"{ledger.rstrip('/')}/scan-{fresh_dir(spark, 'x').rsplit('-', 1)[1]}"))
     found = read_ledger(spark, ledger).where((F.col("rules") == rules) & (F.size("findings") > 0)).dropDuplicates(["blob"])
