@@ -4,10 +4,10 @@ b_item(i) = sum(rating - mu) / (n_i + lam) over item i's rows, then
 b_user(u) = sum(rating - mu - b_item) / (n_u + lam) over user u's rows, in one
 pass. Effect tables are (key, n, bias); ``n`` also steers the skew-safe joins.
 
-Penalty sweeps evaluate every penalty in one plan: item sums are computed once,
-each penalty becomes one element of an array column, and the user aggregation
-and the error aggregation carry one sum per penalty. The scan count does not grow
-with the grid.
+Penalty sweeps evaluate every penalty in one plan. Ratings carry their item's
+sum and count only; each penalty's item effect is computed from them inside the
+user aggregation and the error aggregation, which hold one sum per penalty. So
+neither the number of scans nor the width of a rating grows with the grid.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import clamp
 from marquee.operators.joins import attach, materialize
 from marquee.operators.splits import kfold_of, repair_holdout, tuning_candidate
 
@@ -63,20 +64,23 @@ def lambda_curve(fit_rows: DataFrame, test_rows: DataFrame, mu: float,
     k = len(lams)
     lam_arr = _lam_array(lams)
     items = materialize(fit_rows.groupBy("item_id")
-                        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("_s"))
-                        .select("item_id", "n",
-                                F.transform(lam_arr, lambda lam: F.col("_s") / (F.col("n") + lam)).alias("_bi")))
+                        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("_si"))
+                        .withColumn("_ni", F.col("n")))
+
+    def item_effect(j: int) -> Column:
+        return F.col("_si") / (F.col("_ni") + F.lit(float(lams[j])))
+
     with_items = attach(fit_rows.select("user_id", "item_id", "rating"), items, "item_id")
     users = materialize(with_items.groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("_s"),
-                  *[F.sum(F.col("_bi")[j]).alias(f"_b{j}") for j in range(k)])
+                  *[F.sum(item_effect(j)).alias(f"_b{j}") for j in range(k)])
              .select("user_id", "n",
                      F.array(*[(F.col("_s") - F.col(f"_b{j}")) / (F.col("n") + F.lit(float(lams[j])))
                                for j in range(k)]).alias("_bu")))
-    scored = attach(test_rows.select("user_id", "item_id", "rating"), items.drop("_s"), "item_id").drop("n")
-    scored = attach(scored, users, "user_id").drop("n")
+    scored = attach(test_rows.select("user_id", "item_id", "rating"), items, "item_id")
+    scored = attach(scored, users, "user_id")
     errors = scored.agg(*[
-        F.sqrt(F.avg(F.pow(F.col("rating") - (F.lit(mu) + F.col("_bi")[j] + F.col("_bu")[j]), 2))).alias(f"_e{j}")
+        F.sqrt(F.avg(F.pow(F.col("rating") - (F.lit(mu) + item_effect(j) + F.col("_bu")[j]), 2))).alias(f"_e{j}")
         for j in range(k)])
     return (errors.select(F.explode(F.arrays_zip(lam_arr.alias("lam"),
                                                  F.array(*[F.col(f"_e{j}") for j in range(k)]).alias("rmse")))
@@ -93,8 +97,8 @@ def tuning_split(train: DataFrame) -> DataFrame:
 
 def lambda_sweep(train: DataFrame, lams: list[float] | None = None) -> DataFrame:
     """Tuning RMSE per penalty on the deterministic split of train; mu from all of train."""
-    mu, _ = mean_rating(train)
-    tuned = tuning_split(train.select("user_id", "item_id", "rating", "ts"))
+    tuned = materialize(tuning_split(train.select("user_id", "item_id", "rating", "ts")))
+    mu, _ = mean_rating(tuned)
     return lambda_curve(tuned.where(F.col("tune") == "train"), tuned.where(F.col("tune") == "test"), mu, lams)
 
 
@@ -141,15 +145,18 @@ def kfold_lambda_sweep(train: DataFrame, folds: int = 5, lams: list[float] | Non
              .agg(F.count(F.lit(1)).alias("n"), F.sum(resid).alias("_s"),
                   *[F.sum(F.when(tested_in(f), 1).otherwise(0)).alias(f"_m{f}") for f in range(folds)],
                   *[F.sum(F.when(tested_in(f), resid).otherwise(0.0)).alias(f"_t{f}") for f in range(folds)])
-             .select("item_id", "n", F.array(*[
-                 F.array(*[(F.col("_s") - F.col(f"_t{f}")) / (F.col("n") - F.col(f"_m{f}") + F.lit(float(lam)))
-                           for lam in lams]) for f in range(folds)]).alias("_bi")))
-    rows = attach(t, items, "item_id").drop("n")
+             .select("item_id", "n", F.array(*[F.col("_s") - F.col(f"_t{f}") for f in range(folds)]).alias("_si"),
+                     F.array(*[F.col("n") - F.col(f"_m{f}") for f in range(folds)]).alias("_ni")))
+
+    def item_effect(f: int | Column, j: int) -> Column:
+        return F.col("_si")[f] / (F.col("_ni")[f] + F.lit(float(lams[j])))
+
+    rows = attach(t, items, "item_id")
     users = materialize(rows.groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("n"),
                   *[F.sum(F.when(in_train(f), 1).otherwise(0)).alias(f"_n{f}") for f in range(folds)],
                   *[F.sum(F.when(in_train(f), resid).otherwise(0.0)).alias(f"_s{f}") for f in range(folds)],
-                  *[F.sum(F.when(in_train(f), F.col("_bi")[f][j]).otherwise(0.0)).alias(f"_b{f}_{j}")
+                  *[F.sum(F.when(in_train(f), item_effect(f, j)).otherwise(0.0)).alias(f"_b{f}_{j}")
                     for f in range(folds) for j in range(k)])
              .select("user_id", "n", F.array(*[
                  F.array(*[(F.col(f"_s{f}") - F.col(f"_b{f}_{j}")) / (F.col(f"_n{f}") + F.lit(float(lams[j])))
@@ -157,7 +164,7 @@ def kfold_lambda_sweep(train: DataFrame, folds: int = 5, lams: list[float] | Non
     tested = attach(rows.where(F.col("tested")), users, "user_id").drop("n")
 
     def pred(j: int) -> Column:
-        return F.lit(mu) + F.col("_bi")[F.col("fold")][j] + F.col("_bu")[F.col("fold")][j]
+        return F.lit(mu) + item_effect(F.col("fold"), j) + F.col("_bu")[F.col("fold")][j]
 
     per_fold = tested.groupBy("fold").agg(*[
         F.sqrt(F.avg(F.pow(F.col("rating") - pred(j), 2))).alias(f"_e{j}") for j in range(k)])
@@ -166,3 +173,41 @@ def kfold_lambda_sweep(train: DataFrame, folds: int = 5, lams: list[float] | Non
         lam_arr.alias("lam"), F.array(*[F.col(f"_e{j}") for j in range(k)]).alias("rmse"))).alias("_z"))
     return (long.groupBy(F.col("_z.lam").alias("lam"))
             .agg(F.avg("_z.rmse").alias("mean_rmse")))
+
+
+def backtest(rated: DataFrame, lam: float) -> DataFrame:
+    """Per ``year`` but the first: errors of the model fitted on all earlier years.
+
+    Columns: year, n_train, n_test, n_cold (tested rows with an unseen user or
+    item), rmse, rmse_mean. All years are fitted in one plan: items carry one
+    effect for each year and users sum up what those leave of their earlier rows.
+    """
+    rated = materialize(rated.select("user_id", "item_id", "rating", "year"))
+    totals = rated.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")).orderBy("year").collect()
+    years, counts, means = [r["year"] for r in totals[1:]], [], []
+    n = s = 0
+    for row in totals[:-1]:
+        n, s = n + row["n"], s + row["s"]
+        counts.append(n)
+        means.append(s / n)
+
+    def effects(rows: DataFrame, key: str, left: list[Column]) -> DataFrame:
+        """Per key an array with its effect in each tested year, null where it has no earlier row."""
+        before = [F.col("year") < year for year in years]
+        found = [F.sum(F.when(b, value)) / (F.count(F.when(b, 1)) + F.lit(lam)) for b, value in zip(before, left)]
+        return materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.array(*found).cast("array<double>").alias(f"_{key}")))
+
+    errors = [F.col("rating") - F.lit(mu) for mu in means]
+    rows = attach(rated, effects(rated, "item_id", errors), "item_id")
+    users = effects(rows, "user_id", [error - F.col("_item_id")[k] for k, error in enumerate(errors)])
+    place = F.array_position(F.array(*map(F.lit, years)).cast("array<int>"), F.col("year")).cast("int") - 1
+    tested = attach(rows.withColumn("_k", place).where("_k >= 0"), users, "user_id")
+    mu = F.array(*map(F.lit, means)).cast("array<double>")[F.col("_k")]
+    b_item, b_user = F.col("_item_id")[F.col("_k")], F.col("_user_id")[F.col("_k")]
+    prediction = clamp(mu + F.coalesce(b_item, F.lit(0.0)) + F.coalesce(b_user, F.lit(0.0)))
+    return tested.groupBy("year").agg(
+        F.first(F.array(*map(F.lit, counts)).cast("array<bigint>")[F.col("_k")]).alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.count(F.when(b_item.isNull() | b_user.isNull(), 1)).alias("n_cold"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - prediction, 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - mu, 2))).alias("rmse_mean"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import clamp, popularity_rate, utc_year, week_of
 from marquee.operators.biases import item_effects, mean_rating, user_effects
 from marquee.operators.joins import attach, materialize
-from marquee.operators.smooth import line_fit, loess
+from marquee.operators.smooth import best_span, bootstrap_span_scores, default_spans, line_fit, loess
 
 
 @dataclass
@@ -39,6 +39,7 @@ class RatingModel:
     release_years: DataFrame  # item_id, release_year
     intercept: float | None = None
     slope: float | None = None
+    popularity: DataFrame | None = None  # popularity_rate, n_items, diff: the points of the popularity line
 
     def time_curve(self, weeks: DataFrame) -> DataFrame:
         """f at the given weeks: (week, time_effect)."""
@@ -104,10 +105,22 @@ def item_rates(rows: DataFrame, release_years: DataFrame, max_year: int | None)
 MAX_BROADCAST_WEEKS = 100_000
 
 
-def base_prediction(rows: DataFrame, model: RatingModel) -> DataFrame:
-    """rows + week, b_item, b_user, time_effect and the unclamped mu + b + f."""
+def base_prediction(rows: DataFrame, model: RatingModel, items: DataFrame | None = None,
+                    unknown: float | None = None) -> DataFrame:
+    """rows + week, b_item, b_user, known_item, known_user, time_effect and the unclamped mu + b + f.
+
+    ``items`` may replace the model's item effects by a table (item_id, n,
+    b_item, ...) whose further columns are attached too. ``unknown`` is the
+    effect of users and items that the model lacks.
+    """
     rows = rows.withColumn("week", week_of("ts"))
-    scored = with_effects(rows, model.items, model.users)
+    if items is None:
+        items = model.items.select("item_id", "n", F.col("bias").alias("b_item"))
+    scored = attach(rows, items, "item_id")
+    scored = attach(scored, model.users.select("user_id", "n", F.col("bias").alias("b_user")), "user_id")
+    scored = scored.withColumns({"known_user": F.col("b_user").isNotNull(), "known_item": F.col("b_item").isNotNull()})
+    if unknown is not None:
+        scored = scored.fillna(unknown, ["b_item", "b_user"])
     curve = materialize(model.time_curve(rows.select("week")))
     if curve.count() <= MAX_BROADCAST_WEEKS:
         curve = F.broadcast(curve)
@@ -135,10 +148,12 @@ def popularity_line(points: DataFrame) -> tuple[int, float | None, float | None]
     return int(row["n_points"]), row["intercept"], row["slope"]
 
 
-def fit(train: DataFrame, items_catalog: DataFrame, lam: float, span: float) -> RatingModel:
-    """Fit every term on ``train`` (rated rows) at a given penalty and span.
+def fit(train: DataFrame, items_catalog: DataFrame, lam: float, span: float | None = None,
+        reps: int = 25, seed: int = 1) -> RatingModel:
+    """Fit every term on ``train`` (rated rows) at a given penalty.
 
     ``items_catalog`` holds item_id and release_year (the parsed catalog).
+    Without a ``span`` it is tuned on ``reps`` bootstrap resamples of the weeks.
     """
     train = train.select("user_id", "item_id", "rating", "ts")
     mu, _ = mean_rating(train)
@@ -146,27 +161,33 @@ def fit(train: DataFrame, items_catalog: DataFrame, lam: float, span: float) ->
     users = user_effects(train, items, mu, lam)
     max_year = train.agg(F.max(utc_year("ts")).alias("y")).first()["y"]
     weekly = materialize(weekly_residual(train, items, users, mu))
+    if span is None:
+        span = best_span(bootstrap_span_scores(train.sparkSession, weekly, default_spans(), reps=reps, seed=seed,
+                                               x="week", y="residual"))
     model = RatingModel(mu=mu, lam=lam, span=span, max_year=max_year, items=items, users=users,
                         weekly=weekly, release_years=items_catalog.select("item_id", "release_year"))
-    _, model.intercept, model.slope = popularity_line(popularity_points(train, model))
+    model.popularity = materialize(popularity_points(train, model))
+    _, model.intercept, model.slope = popularity_line(model.popularity)
     return model
 
 
-def predict(rows: DataFrame, model: RatingModel, popularity_from: DataFrame | None = None) -> DataFrame:
-    """rows + week, popularity_rate, prediction (clamped once) and prediction_no_popularity.
+def predict(rows: DataFrame, model: RatingModel, unknown: float | None = None) -> DataFrame:
+    """rows + week, popularity_rate, prediction (clamped once), prediction_no_popularity and unclamped.
 
-    The popularity rate is counted over ``popularity_from`` (default: the scored
-    rows themselves, as a batch). A missing effect gives a null prediction.
+    The popularity rate is counted over the scored rows, as a batch. Users and
+    items that the model lacks have the effect ``unknown``; without one their
+    prediction is null. The rates travel with the item effects, so the rows meet
+    the items once.
     """
-    base = base_prediction(rows, model)
-    rates = item_rates(popularity_from if popularity_from is not None else rows,
-                       model.release_years, model.max_year)
-    base = base.join(rates.select("item_id", "popularity_rate"), "item_id", "left")
+    rates = item_rates(rows, model.release_years, model.max_year).select("item_id", "n", "popularity_rate")
+    effects = rates.join(model.items.select("item_id", F.col("bias").alias("b_item")), "item_id", "left")
+    base = base_prediction(rows, model, materialize(effects), unknown)
     if model.intercept is None or model.slope is None:
         g = F.lit(0.0)
     else:
         g = F.coalesce(F.lit(model.intercept) + F.lit(model.slope) * F.col("popularity_rate"), F.lit(0.0))
-    return (base.withColumn("prediction", clamp(F.col("_base") - g))
+    return (base.withColumn("unclamped", F.col("_base") - g)
+            .withColumn("prediction", clamp(F.col("unclamped")))
             .withColumn("prediction_no_popularity", clamp(F.col("_base")))
             .drop("_base"))
 

@@ -10,9 +10,9 @@ from marquee.operators.profile import global_rank
 from marquee.operators.smooth import line_fit, loess
 
 
-def residual_rows(scored: DataFrame, items: DataFrame) -> DataFrame:
-    """Scored rows with item attributes and diff = prediction - rating."""
-    weights = scored.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+def residual_rows(scored: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame:
+    """Scored rows with item attributes and diff = prediction - rating; ``rows`` are those that were scored."""
+    weights = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     attrs = items.select("item_id", "title", "genres", "release_year").join(weights, "item_id")
     rows = attach(scored, attrs, "item_id").drop("n")
     return rows.select("item_id", "user_id", "title", "genres", "release_year", "ts", "week",

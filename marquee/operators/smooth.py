@@ -114,14 +114,6 @@ def loess(points: DataFrame, targets: DataFrame, span: float | str, x: str = "x"
     return sums.select(*group, F.col("_x0").alias(target_x), fitted.alias("fitted"))
 
 
-def loess_at_points(points: DataFrame, span: float, x: str = "x", y: str = "y",
-                    group: list[str] | None = None) -> DataFrame:
-    """Fit at every point's own x: (*group, x, y, fitted)."""
-    group = list(group or [])
-    fitted = loess(points, points.select(*group, F.col(x).alias("x0")), span, x, y, group)
-    return points.join(fitted.withColumnRenamed("x0", x), group + [x])
-
-
 def line_fit(points: DataFrame, x: str = "x", y: str = "y", group: list[str] | None = None) -> DataFrame:
     """Ordinary least squares per group: n_points, intercept, slope, r2.
 

@@ -13,8 +13,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,7 +144,3 @@ def split_rows(rated: DataFrame, p: float, seed: int) -> DataFrame:
     cols = rated.columns
     sampled = stratified_sample(rated, p, seed, flag="_candidate")
     return repair_holdout(sampled, "_candidate").select(*cols, "split")
-
-
-def ceil_share(n: int, p: float) -> int:
-    return int(math.ceil(n * p))

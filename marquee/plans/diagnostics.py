@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from marquee.operators import factorize as X
 from marquee.operators import model as M
 from marquee.operators import residuals as R
-from marquee.functions.columns import utc_year
+from marquee.functions.columns import clamp, utc_year
 from marquee.operators.biases import item_effects, mean_rating, user_effects
-from marquee.operators.joins import materialize
+from marquee.operators.joins import attach, materialize
 from marquee.operators.recommend import top_unseen
 from marquee.plans import modeling as modeling_sql
-from marquee.plans.common import DEFAULT_LAMBDA, TITLE_YEAR_CTE, parsed_items, train_rows
+from marquee.plans.common import DEFAULT_LAMBDA, TITLE_YEAR_CTE, parsed_items, saved_train
 from marquee.plans.modeling import _fit_fixed
 
 
@@ -21,7 +21,7 @@ def residual_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed hold-out errors with descriptive columns, materialized once."""
     _, holdout, model = _fit_fixed(spark, data_dir)
     scored = M.predict(holdout, model)
-    return materialize(R.residual_rows(scored, parsed_items(spark, data_dir)))
+    return materialize(R.residual_rows(scored, parsed_items(spark, data_dir), holdout))
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,12 @@ def residual_entries_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per train (user, item): n and mean of rating - full-model prediction, popularity
     rates counted on train."""
     train, _, model = _fit_fixed(spark, data_dir)
-    scored = M.predict(train, model, popularity_from=train)
-    return materialize(scored.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("rating") - F.col("prediction")).alias("residual")))
+    return materialize(_entries(train, model))
+
+
+def _entries(train: DataFrame, model: M.RatingModel) -> DataFrame:
+    return M.predict(train, model).groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("rating") - F.col("prediction")).alias("residual"))
 
 
 def residual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +98,11 @@ def residual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return residual_entries_table(spark, data_dir)
 
 
-def residual_pivot(spark: SparkSession, data_dir: str, block: int = 256) -> DataFrame:
-    """The zero-filled user-by-item residual matrix in dense blocks of ``block`` items."""
-    return X.pivot_blocks(residual_entries_table(spark, data_dir), block)
+def residual_pivot(spark: SparkSession, data_dir: str, item_ids: list[int] | None = None) -> DataFrame:
+    """The zero-filled user-by-item residual table: every user, with the chosen items as
+    columns, or with all items as one sparse row."""
+    entries = residual_entries_table(spark, data_dir)
+    return X.pivot_vectors(entries) if item_ids is None else X.pivot_items(entries, item_ids)
 
 
 def _factor_rows(sigma: float, users: DataFrame, items: DataFrame, name: str) -> DataFrame:
@@ -123,9 +128,23 @@ def residual_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return _factor_rows(sdev, scores, items, "sdev")
 
 
+def factor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE with and without the leading residual factor added to the prediction: n, rmse_base, rmse_factor."""
+    train, holdout, model = _fit_fixed(spark, data_dir)
+    sigma, users, items = X.leading_singular(_entries(train, model).withColumnRenamed("residual", "value"))
+    counts = holdout.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    items = materialize(items.select("item_id", F.col("value").alias("_v")).join(counts, "item_id"))
+    scored = attach(M.predict(holdout, model), items, "item_id").join(
+        users.select("user_id", F.col("value").alias("_u")), "user_id", "left")
+    with_factor = clamp(F.col("unclamped") + F.lit(sigma) * F.col("_u") * F.col("_v"))
+    return scored.agg(F.count(F.lit(1)).alias("n"),
+                      F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse_base"),
+                      F.sqrt(F.avg(F.pow(F.col("rating") - with_factor, 2))).alias("rmse_factor"))
+
+
 def joint_regularized_biases(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Item and user effects that jointly minimize the penalized squared error."""
-    train = train_rows(spark, data_dir)
+    train = saved_train(spark, data_dir)
     mu, _ = mean_rating(train)
     items, users = X.joint_biases(train, mu, lam)
     return (items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "bias")
@@ -135,42 +154,32 @@ def joint_regularized_biases(spark: SparkSession, data_dir: str, lam: float = DE
 def fixed_effects(spark: SparkSession, data_dir: str, ridge: float = 1.0) -> DataFrame:
     """Joint least-squares item and user effects with a popularity covariate.
 
-    The covariate is constant per item, so it is collinear with the item
-    effects; a small ridge makes the joint fit unique, and the popularity slope
-    is the item-count-weighted line of the fitted item effects against the
-    items' popularity rates. Rows: side 'item' / 'user' (id, effect) and one
-    'popularity' row for the slope (id null) and one 'intercept' row.
+    A rating is fitted by intercept + slope * popularity_rate + item effect + user
+    effect. The rate is constant per item, so a small ridge on the effects makes
+    the fit unique. Items without a rate count as having the mean rate. Rows: side
+    'item' / 'user' with id and effect, one 'popularity' row (the slope) and one
+    'intercept' row.
     """
-    train = train_rows(spark, data_dir)
+    train = saved_train(spark, data_dir)
     mu, _ = mean_rating(train)
-    items, users = X.joint_biases(train, mu, ridge)
     max_year = train.agg(F.max(utc_year("ts"))).first()[0]
-    rates = M.item_rates(train, parsed_items(spark, data_dir).select("item_id", "release_year"), max_year)
-    points = (items.join(rates.select("item_id", "popularity_rate"), "item_id")
-              .where(F.col("popularity_rate").isNotNull()))
-    w, x, y = F.col("n").cast("double"), F.col("popularity_rate").cast("double"), F.col("bias")
-    sums = points.agg(F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
-                      F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy")).first()
-    slope = intercept = None
-    if sums["sw"]:
-        sxx = sums["sxx"] - sums["sx"] ** 2 / sums["sw"]
-        if sxx > 1e-12 * max(sums["sxx"], 1e-300):
-            slope = (sums["sxy"] - sums["sx"] * sums["sy"] / sums["sw"]) / sxx
-            intercept = (sums["sy"] - slope * sums["sx"]) / sums["sw"]
-    line = {"slope": slope, "intercept": intercept}
+    rates = materialize(M.item_rates(train, parsed_items(spark, data_dir).select("item_id", "release_year"), max_year)
+                        .select("item_id", "n", "popularity_rate"))
+    center = rates.where("popularity_rate IS NOT NULL").agg(
+        F.sum(F.col("n") * F.col("popularity_rate")) / F.sum("n")).first()[0] or 0.0
+    rates = rates.select("item_id", "n", F.coalesce(F.col("popularity_rate") - F.lit(center), F.lit(0.0)).alias("x"))
+    items, users, slope = X.joint_effects(attach(train, rates, "item_id"), mu, ridge, "x")
     effects = (items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.col("bias").alias("effect"))
                .unionByName(users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"),
                                          F.col("bias").alias("effect"))))
-    extra = spark.createDataFrame(
-        [("popularity", None, line["slope"]),
-         ("intercept", None, mu + (line["intercept"] or 0.0))],
-        "side string, id bigint, effect double")
-    return effects.unionByName(extra)
+    return effects.unionByName(spark.createDataFrame(
+        [("popularity", None, slope), ("intercept", None, mu - (slope or 0.0) * center)],
+        "side string, id bigint, effect double"))
 
 
 def top_n_unseen(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA, top_n: int = 10) -> DataFrame:
     """For every user, the ten best-scored items they have not rated."""
-    train = materialize(train_rows(spark, data_dir).select("user_id", "item_id", "rating"))
+    train = saved_train(spark, data_dir).select("user_id", "item_id", "rating")
     mu, _ = mean_rating(train)
     items = item_effects(train, mu, lam)
     users = user_effects(train, items, mu, lam)

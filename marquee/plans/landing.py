@@ -39,9 +39,9 @@ classified AS (
   SELECT file_name, line_no, line, landed_at, u AS user_id, i AS item_id, r AS rating, s AS ts,
     CASE WHEN t = '' THEN 'empty'
          WHEN len(p) <> 4 THEN 'field_count'
-         WHEN u IS NULL OR i IS NULL OR r IS NULL OR s IS NULL THEN 'bad_number'
+         WHEN u IS NULL OR i IS NULL OR r IS NULL OR NOT regexp_full_match(p[4], '[0-9]+') THEN 'bad_number'
          WHEN NOT (r * 2 = floor(r * 2) AND r >= 0.5 AND r <= 5) THEN 'rating_out_of_scale'
-         WHEN s > epoch_us(landed_at) // 1000000 THEN 'ts_after_landing'
+         WHEN s IS NULL OR s > epoch_us(landed_at) // 1000000 THEN 'ts_after_landing'
          ELSE 'valid' END AS status
   FROM typed)"""
 
@@ -157,14 +157,16 @@ def upsert_catalog_lines(spark: SparkSession, movies: DataFrame, lines: DataFram
     """Merge landed item lines into the catalog and write it as the next version.
 
     ``catalog_root`` holds a versioned ``catalog`` table and a ``quarantine`` log
-    of invalid lines; readers take the newest committed catalog version.
+    of invalid lines; readers take the newest committed catalog version. Each call
+    starts from that version, the first one from ``movies``.
     """
     root = catalog_root.rstrip("/")
     scanned = L.scan_item_lines(lines)
     batch = len(store.committed_batches(spark, f"{root}/quarantine"))
-    store.write_batch(scanned.where(~F.col("valid")).select("file_name", "line_no", "title", "genres"),
+    store.write_batch(scanned.where(~F.col("valid")).select("file_name", "line_no", "line", F.lit("bad_id").alias("status")),
                       f"{root}/quarantine", batch)
-    merged = C.upsert(movies, scanned)
+    current = latest_catalog(spark, root)
+    merged = C.upsert(movies if current is None else current, scanned)
     path = store.write_version(merged, f"{root}/catalog")
     return store.read_parquet(spark, path, MOVIES_SCHEMA)
 

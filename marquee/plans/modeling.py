@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import utc_year
 from marquee.operators import biases as B
 from marquee.operators import model as M
+from marquee.operators.joins import materialize
 from marquee.operators.smooth import best_span, bootstrap_span_scores, default_spans, line_fit, loess
 from marquee.plans.common import (
     BIASES_CTES,
@@ -18,21 +20,20 @@ from marquee.plans.common import (
     DEFAULT_SPAN,
     TITLE_YEAR_CTE,
     WARM_SPLIT_CTES,
-    holdout_rows,
     parsed_items,
-    split_ratings,
+    saved_split,
+    saved_train,
     train_rows,
 )
-from marquee.session import shared_dir
+from marquee.plans.landing import INGEST_RATING_LINES_SQL, ingest_rating_lines
+from marquee.session import fresh_dir
+from marquee.sources.tables import read_rated
 
 
 def _fit_fixed(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA,
                span: float = DEFAULT_SPAN) -> tuple[DataFrame, DataFrame, M.RatingModel]:
     """The warm split (checkpointed once), its train and hold-out, and the model fitted on train."""
-    shared_dir(spark)
-    split = split_ratings(spark, data_dir).checkpoint()
-    train = split.where(F.col("split") == "train").drop("split")
-    holdout = split.where(F.col("split") == "holdout").drop("split")
+    train, holdout = saved_split(spark, data_dir)
     model = M.fit(train, parsed_items(spark, data_dir), lam, span)
     return train, holdout, model
 
@@ -54,7 +55,7 @@ FROM train GROUP BY item_id"""
 
 def item_bias_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mean train rating minus mu (the unregularized effect)."""
-    train = train_rows(spark, data_dir)
+    train = saved_train(spark, data_dir)
     mu, _ = B.mean_rating(train)
     return B.item_effects(train, mu, 0.0)
 
@@ -64,7 +65,7 @@ ITEM_BIAS_SQL = f"WITH {WARM_SPLIT_CTES}, {BIASES_CTES.format(lam=DEFAULT_LAMBDA
 
 def item_bias(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Item effects shrunk by the penalty lam."""
-    train = train_rows(spark, data_dir)
+    train = saved_train(spark, data_dir)
     mu, _ = B.mean_rating(train)
     return B.item_effects(train, mu, lam)
 
@@ -74,7 +75,7 @@ USER_BIAS_SQL = f"WITH {WARM_SPLIT_CTES}, {BIASES_CTES.format(lam=DEFAULT_LAMBDA
 
 def user_bias(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """User effects on what the item effects leave, one pass."""
-    train = train_rows(spark, data_dir)
+    train = saved_train(spark, data_dir)
     mu, _ = B.mean_rating(train)
     return B.user_effects(train, B.item_effects(train, mu, lam), mu, lam)
 
@@ -86,9 +87,7 @@ FROM holdout h JOIN item_fx i USING (item_id) JOIN user_fx u USING (user_id)"""
 
 def holdout_rmse_fixed_lambda(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Hold-out RMSE of mu + b_item + b_user (unclamped) at a fixed penalty."""
-    split = split_ratings(spark, data_dir)
-    train = split.where(F.col("split") == "train")
-    holdout = split.where(F.col("split") == "holdout")
+    train, holdout = saved_split(spark, data_dir)
     mu, _ = B.mean_rating(train)
     items = B.item_effects(train, mu, lam)
     users = B.user_effects(train, items, mu, lam)
@@ -163,7 +162,7 @@ SELECT lam, avg(rmse) AS mean_rmse FROM per_fold GROUP BY lam"""
 
 def kfold_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated RMSE per penalty, all folds and penalties in one plan."""
-    return B.kfold_lambda_sweep(train_rows(spark, data_dir))
+    return B.kfold_lambda_sweep(saved_train(spark, data_dir))
 
 
 # ---- time term ---------------------------------------------------------------
@@ -177,7 +176,7 @@ GROUP BY week"""
 
 def weekly_residual(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Per week: mean of what the item and user effects leave in train."""
-    train = train_rows(spark, data_dir)
+    train = saved_train(spark, data_dir)
     mu, _ = B.mean_rating(train)
     items = B.item_effects(train, mu, lam)
     users = B.user_effects(train, items, mu, lam)
@@ -187,9 +186,9 @@ def weekly_residual(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM
 def span_tuning(spark: SparkSession, data_dir: str, reps: int = 25, seed: int = 1) -> DataFrame:
     """Out-of-bag RMSE, R^2 and MAE of ten spans (0.15 to 0.65) over bootstrap
     resamples of the weekly residuals; ``chosen`` marks the lowest RMSE."""
-    points = weekly_residual(spark, data_dir).checkpoint()
-    scores = bootstrap_span_scores(spark, points, default_spans(), reps=reps, seed=seed,
-                                   x="week", y="residual").checkpoint()
+    points = materialize(weekly_residual(spark, data_dir))
+    scores = materialize(bootstrap_span_scores(spark, points, default_spans(), reps=reps, seed=seed,
+                                               x="week", y="residual"))
     chosen = best_span(scores)
     return scores.withColumn("chosen", F.abs(F.col("span") - F.lit(chosen)) < 1e-12)
 
@@ -197,7 +196,7 @@ def span_tuning(spark: SparkSession, data_dir: str, reps: int = 25, seed: int =
 def time_effect(spark: SparkSession, data_dir: str, reps: int = 25, seed: int = 1) -> DataFrame:
     """The tuned time term evaluated at every train week: week, n, residual,
     time_effect, span."""
-    points = weekly_residual(spark, data_dir).checkpoint()
+    points = materialize(weekly_residual(spark, data_dir))
     scores = bootstrap_span_scores(spark, points, default_spans(), reps=reps, seed=seed,
                                    x="week", y="residual")
     span = best_span(scores)
@@ -211,14 +210,12 @@ def time_effect(spark: SparkSession, data_dir: str, reps: int = 25, seed: int =
 
 def popularity_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per popularity rate: items and the mean over items of clamped prediction minus rating."""
-    train, _, model = _fit_fixed(spark, data_dir)
-    return M.popularity_points(train, model)
+    return _fit_fixed(spark, data_dir)[2].popularity
 
 
 def popularity_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line through the popularity residual points: n_points, intercept, slope."""
-    train, _, model = _fit_fixed(spark, data_dir)
-    return line_fit(M.popularity_points(train, model), x="popularity_rate", y="diff").select(
+    return line_fit(_fit_fixed(spark, data_dir)[2].popularity, x="popularity_rate", y="diff").select(
         "n_points", "intercept", "slope")
 
 
@@ -248,10 +245,6 @@ def rmse_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.ablation(scored_holdout(spark, data_dir))
 
 
-def holdout_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_rows(spark, data_dir)
-
-
 # ---- expected-result SQL of the full model -------------------------------------------
 
 def _loess_at_sql(points: str, targets: str, span: float, name: str) -> str:
@@ -331,3 +324,56 @@ RMSE_ABLATION_SQL = f"""WITH {_MODEL}
 SELECT sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction, 2) END)) AS rmse_full,
        sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction_no_popularity, 2) END)) AS rmse_no_popularity,
        count(prediction) AS n FROM scored"""
+
+
+# ---- a year ahead -----------------------------------------------------------------
+
+YEARLY_BACKTEST_SQL = f"""WITH rated AS (
+  SELECT user_id, item_id, rating, year(make_timestamp(ts * 1000000)) AS y FROM ratings WHERE rating IS NOT NULL),
+years AS (SELECT DISTINCT y AS year FROM rated WHERE y > (SELECT min(y) FROM rated)),
+tr AS (SELECT years.year, r.* FROM years JOIN rated r ON r.y < years.year),
+m AS (SELECT year, avg(rating) AS mu, count(*) AS n_train FROM tr GROUP BY year),
+i AS (SELECT year, item_id, sum(rating - mu) / (count(*) + {DEFAULT_LAMBDA}) AS bi FROM tr JOIN m USING (year) GROUP BY ALL),
+u AS (SELECT year, user_id, sum(rating - mu - bi) / (count(*) + {DEFAULT_LAMBDA}) AS bu
+      FROM tr JOIN m USING (year) JOIN i USING (year, item_id) GROUP BY ALL)
+SELECT CAST(m.year AS INTEGER) AS year, any_value(n_train) AS n_train, count(*) AS n_test,
+       count(CASE WHEN bi IS NULL OR bu IS NULL THEN 1 END) AS n_cold,
+       sqrt(avg(power(rating - {_CLAMP.format(x="mu + coalesce(bi, 0) + coalesce(bu, 0)")}, 2))) AS rmse,
+       sqrt(avg(power(rating - mu, 2))) AS rmse_mean
+FROM rated r JOIN m ON m.year = r.y LEFT JOIN i ON i.year = r.y AND i.item_id = r.item_id
+LEFT JOIN u ON u.year = r.y AND u.user_id = r.user_id GROUP BY m.year"""
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """For each year but the first: the bias model fitted on all earlier ratings, tested on that year's."""
+    rated = read_rated(spark, data_dir).select("user_id", "item_id", "rating", utc_year("ts").alias("year"))
+    return B.backtest(rated, lam)
+
+
+# ---- landed ratings ---------------------------------------------------------------
+
+def score_landed_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Newly landed ratings predicted by the model of the whole history.
+
+    Users and items that the history lacks count as average. The predictions and
+    their RMSE are saved under ``out_dir``, by default a new shared folder.
+    """
+    root = (out_dir or fresh_dir(spark, "landed-scores")).rstrip("/")
+    history = materialize(read_rated(spark, data_dir))
+    landed = ingest_rating_lines(spark, data_dir).select("user_id", "item_id", "rating", "ts")
+    model = M.fit(history, parsed_items(spark, data_dir), DEFAULT_LAMBDA, DEFAULT_SPAN)
+    M.predict(landed, model, unknown=0.0).select(
+        "user_id", "item_id", "rating", "ts", "week", "popularity_rate", "known_user", "known_item", "prediction",
+    ).write.parquet(f"{root}/predictions")
+    scored = spark.read.parquet(f"{root}/predictions")
+    M.rmse_summary(scored).write.parquet(f"{root}/rmse")
+    return scored
+
+
+# The fitted model with the history as train and the new ratings as hold-out.
+SCORE_LANDED_RATINGS_SQL = "WITH " + _MODEL.replace(WARM_SPLIT_CTES, f"""
+train AS (SELECT user_id, item_id, rating, ts FROM ratings WHERE rating IS NOT NULL),
+holdout AS (SELECT user_id, item_id, rating, ts FROM ({INGEST_RATING_LINES_SQL}))
+""").replace("+ i.bias + u.bias +", "+ coalesce(i.bias, 0) + coalesce(u.bias, 0) +") + """
+SELECT user_id, item_id, rating, ts, week, popularity_rate, user_id IN (SELECT user_id FROM train) AS known_user,
+       item_id IN (SELECT item_id FROM train) AS known_item, prediction FROM scored"""

@@ -15,8 +15,10 @@ from marquee.sources import store
 from marquee.sources.tables import (
     SPLIT_SCHEMA,
     read_catalog_lines,
+    read_item_file,
     read_movies,
     read_rated,
+    read_rating_file,
     read_rating_lines,
     read_ratings,
 )
@@ -62,7 +64,7 @@ FROM fields"""
 
 def scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed item lines split into item_id, title and genres (bounded split)."""
-    return L.scan_item_lines(read_catalog_lines(spark, data_dir)).drop("landed_at", "valid")
+    return L.scan_item_lines(read_catalog_lines(spark, data_dir)).drop("line", "landed_at", "valid")
 
 
 TITLE_YEAR_SQL = f"WITH {TITLE_YEAR_CTE} SELECT * FROM items"
@@ -83,6 +85,15 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched(spark, data_dir)
 
 
+def load_rating_files(spark: SparkSession, ratings_path: str, items_path: str) -> DataFrame:
+    """Enriched ratings from headerless text files with '::' between fields.
+
+    Rating lines are ``user_id::item_id::rating::ts``, an empty rating being null;
+    item lines are ``item_id::title::genres``, where the genres keep any further '::'.
+    """
+    return C.enrich(read_rating_file(spark, ratings_path), C.title_year(read_item_file(spark, items_path)))
+
+
 RATINGS_PREVIEW_SQL = f"""{ENRICH_RATINGS_SQL}
 ORDER BY user_id, item_id, ts, rating NULLS FIRST LIMIT 3"""
 

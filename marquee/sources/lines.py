@@ -17,9 +17,6 @@ SIGNED_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 PLAIN_INTEGER = r"^[0-9]+\z"
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
-# Reasons a landed rating line is rejected, in the order they are tested.
-LINE_STATUSES = ("empty", "field_count", "bad_number", "rating_out_of_scale", "ts_after_landing", "valid")
-
 
 def _read_if(field: Column, pattern: str, type_name: str) -> Column:
     return F.when(field.rlike(pattern), field.try_cast(type_name))
@@ -58,14 +55,15 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     item_id = _read_if(raw[1], PLAIN_INTEGER, "bigint")
     rating = _read_if(raw[2], PLAIN_DECIMAL, "double")
     ts = _read_if(raw[3], PLAIN_INTEGER, "bigint")
-    numbers_ok = (user_id.isNotNull() & item_id.isNotNull() & rating.isNotNull() & ts.isNotNull())
+    # A time too large for a bigint is a number all the same, and after any landing.
+    numbers_ok = user_id.isNotNull() & item_id.isNotNull() & rating.isNotNull() & raw[3].rlike(PLAIN_INTEGER)
     doubled = rating * 2
     on_scale = (doubled == F.floor(doubled)) & (rating >= 0.5) & (rating <= 5.0)
     status = (F.when(text == "", "empty")
               .when(F.size(parts) != 4, "field_count")
               .when(~numbers_ok, "bad_number")
               .when(~on_scale, "rating_out_of_scale")
-              .when(ts > F.unix_seconds(F.col("landed_at")), "ts_after_landing")
+              .when(ts.isNull() | (ts > F.unix_seconds(F.col("landed_at"))), "ts_after_landing")
               .otherwise("valid"))
     return lines.select(
         "*",
@@ -97,6 +95,7 @@ def scan_item_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_name",
         "line_no",
+        "line",
         _read_if(raw_id, SIGNED_INTEGER, "bigint").alias("item_id"),
         F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),

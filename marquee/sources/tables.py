@@ -72,3 +72,15 @@ def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_lines", LINES_SCHEMA)
+
+
+def read_rating_file(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from text lines ``user_id::item_id::rating::ts``; empty fields are null."""
+    return spark.read.schema(RATINGS_SCHEMA).csv(path, sep="::", quote="", mode="FAILFAST")
+
+
+def read_item_file(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog rows from text lines ``item_id::title::genres``, split at the first two '::'."""
+    parts = F.split("value", "::", 3)
+    return spark.read.text(path).select(parts[0].cast("bigint").alias("item_id"), parts[1].alias("title"),
+                                        parts[2].alias("genres"))
