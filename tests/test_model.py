@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from marquee.operators import biases as B
 from marquee.operators import factorize as X
+from marquee.operators import model as M
 from marquee.operators.joins import attach
+from marquee.operators.profile import coverage, genre_groups
 from marquee.operators.recommend import top_unseen
 from marquee.operators.smooth import confidence_band, line_fit, loess, t_quantile
 from marquee.operators.splits import repair_holdout, stratified_sample
@@ -211,3 +213,58 @@ def test_all_profiles_are_returned(spark, sf0001):
     assert len({r.profile for r in rows}) == 11  # no genre string is frequent here
     summary = next(r.measures for r in rows if r.profile == "summary")
     assert summary["n_rows"] == sum(r.measures["n"] for r in rows if r.profile == "item_profile")
+
+
+def test_joint_effects_match_direct_solve_with_covariate(spark):
+    rng = np.random.default_rng(9)
+    rate = {i: float(i % 5) - 2.0 for i in range(12)}
+    rows = [(int(u), int(i), float(rng.integers(1, 11)) / 2, rate[int(i)]) for u, i in
+            zip(rng.integers(0, 20, 300), rng.integers(0, 12, 300))]
+    train = spark.createDataFrame(rows, "user_id long, item_id long, rating double, x double")
+    mu, lam = float(np.mean([r[2] for r in rows])), 1.0
+    items, users, slope = X.joint_effects(train, mu, lam, "x")
+    design = np.zeros((len(rows), 33))
+    for k, (u, i, _, x) in enumerate(rows):
+        design[k, [i, 12 + u]] = 1
+        design[k, 32] = x
+    penalty = np.diag([lam] * 32 + [0.0])
+    want = np.linalg.solve(design.T @ design + penalty, design.T @ np.array([r[2] - mu for r in rows]))
+    assert slope == pytest.approx(want[32], abs=1e-7)
+    assert {r.item_id: r.bias for r in items.collect()} == pytest.approx(dict(enumerate(want[:12])), abs=1e-7)
+    assert {r.user_id: r.bias for r in users.collect()} == pytest.approx(dict(enumerate(want[12:32])), abs=1e-7)
+
+
+def test_pivots_have_every_user_and_zeros(spark):
+    entries = spark.createDataFrame([(1, 10, 0.5), (1, 12, -1.0), (2, 11, 2.0)], "user_id long, item_id long, residual double")
+    chosen = {r[0]: tuple(r)[1:] for r in X.pivot_items(entries, [10, 11, 99]).collect()}
+    assert chosen == {1: (0.5, 0.0, 0.0), 2: (0.0, 2.0, 0.0)}
+    rows = {r.user_id: (r.n_items, r.item_ids, r.residuals) for r in X.pivot_vectors(entries).collect()}
+    assert rows == {1: (3, [10, 12], [0.5, -1.0]), 2: (3, [11], [2.0])}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_joins_of_every_kind_equal_plain_joins(spark, how):
+    big = spark.range(300).select(F.when(F.col("id") < 200, 1).otherwise(F.col("id") % 7).alias("k"), "id")
+    table = spark.createDataFrame([(1, 200, "a"), (3, 14, "b"), (9, 0, "c")], "k long, n long, v string")
+    salted = attach(big, table, "k", how, rows_per_task=20)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, big.join(table.drop("n"), "k", how).collect()), key=str)
+
+
+def test_unknown_users_and_items_count_as_average_when_asked(spark):
+    train = spark.createDataFrame([(1, 10, 4.0, 0), (1, 11, 2.0, 700000), (2, 10, 5.0, 1400000)],
+                                  "user_id long, item_id long, rating double, ts long")
+    years = spark.createDataFrame([], "item_id long, release_year int")
+    model = M.fit(train, years, 1.0, 0.9)
+    new = spark.createDataFrame([(1, 10, 3.0, 0), (7, 10, 3.0, 0), (7, 77, 3.0, 0)], train.schema)
+    strict = {(r.user_id, r.item_id): r.prediction for r in M.predict(new, model).collect()}
+    loose = {(r.user_id, r.item_id): r for r in M.predict(new, model, unknown=0.0).collect()}
+    assert strict[7, 10] is None and strict[7, 77] is None and strict[1, 10] == pytest.approx(loose[1, 10].prediction)
+    cold = loose[7, 77]
+    assert (cold.known_user, cold.known_item) == (False, False)
+    assert cold.prediction == pytest.approx(model.mu + cold.time_effect)
+
+
+def test_genre_profiles_with_a_low_minimum(spark):
+    rows = spark.createDataFrame([("A", 4.0), ("A", 2.0), ("B", 5.0), (None, 1.0), (None, 1.0)], "genres string, rating double")
+    found = coverage(genre_groups(rows), 2).first()
+    assert (found.n_genres, found.rows_covered, found.fraction) == (2, 4, 0.8)

@@ -40,6 +40,7 @@ CASES = [
     (profiling.linear_fit, profiling.LINEAR_FIT_SQL),
     (profiling.item_median_exact, profiling.ITEM_MEDIAN_EXACT_SQL),
     (profiling.trending_items_by_week, profiling.TRENDING_ITEMS_BY_WEEK_SQL),
+    (modeling.yearly_backtest, modeling.YEARLY_BACKTEST_SQL),
     (modeling.holdout_rmse_fixed_lambda, modeling.HOLDOUT_RMSE_FIXED_LAMBDA_SQL),
     (modeling.global_mean, modeling.GLOBAL_MEAN_SQL),
     (modeling.item_bias_plain, modeling.ITEM_BIAS_PLAIN_SQL),
@@ -56,6 +57,7 @@ MODEL_CASES = [
     (modeling.popularity_correction, modeling.POPULARITY_CORRECTION_SQL),
     (modeling.predict, modeling.PREDICT_SQL),
     (modeling.rmse, modeling.RMSE_SQL),
+    (modeling.score_landed_ratings, modeling.SCORE_LANDED_RATINGS_SQL),
     (modeling.rmse_ablation, modeling.RMSE_ABLATION_SQL),
     (diagnostics.residuals, diagnostics.RESIDUALS_SQL),
     (diagnostics.residual_by_week, diagnostics.RESIDUAL_BY_WEEK_SQL),
@@ -71,7 +73,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:32], ids=[c[0].__name__ for c in CASES[:32]])
+@pytest.mark.parametrize("job,sql", CASES[:33], ids=[c[0].__name__ for c in CASES[:33]])
 def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
     odd = sf_dir("odd")
     assert_matches_sql(job(spark, odd), sql, odd)
