@@ -129,6 +129,8 @@ class ByteTrie:
         at = np.searchsorted(self.contexts[DEPTH], self.keys[DEPTH] & _low(DEPTH))
         self.longest = HashTable(self.keys[DEPTH], np.log10(
             self.counts[DEPTH] / (self.total[DEPTH] + self.kinds[DEPTH])[at]).astype(np.float32))
+        # Strings that this table lacks are the only ones looked up further, so tasks need no second copy of it.
+        self.keys[DEPTH], self.counts[DEPTH] = self.keys[DEPTH][:0].copy(), self.counts[DEPTH][:0].copy()
 
     def log10(self, strings: np.ndarray) -> np.ndarray:
         """log10 probability of each string's newest byte after the others."""
