@@ -41,6 +41,7 @@ END = 0xFF  # never part of UTF-8 text
 MAX_NODES = 2_000_000
 FREQUENT_WORDS = 400_000
 LONGEST_FREQUENT_WORD = 64
+SLICE_BYTES = 1 << 20  # text that a task works on at a time; its arrays take some 80 times as much
 
 _U = np.uint64
 
@@ -166,7 +167,8 @@ class ByteTrie:
     def score(self, docs: list[bytes]) -> np.ndarray:
         """log10 probability of each text with its end mark."""
         strings, counts, starts = _strings(docs)
-        return np.add.reduceat(np.where(counts, self.log10(strings), 0.0), starts)
+        values = np.concatenate([self.log10(strings[i:i + SLICE_BYTES]) for i in range(0, len(strings), SLICE_BYTES)])
+        return np.add.reduceat(np.where(counts, values, 0.0), starts)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +183,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(counts)], ["word", "string", "n"])
 
     for batch in batches:
-        for piece in texts.slices(batch.column("text")):
+        for piece in texts.slices(batch.column("text"), SLICE_BYTES):
             piece = [t.lower() for t in piece]
             for t in piece:
                 words.update(t.split())
@@ -189,7 +191,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, n = np.unique(own[mask], return_counts=True)
             strings, at = np.unique(np.concatenate([strings, own]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, n]), len(strings)).astype(np.int64)
-            if len(words) > 700_000 or len(strings) > 4_000_000:
+            if len(words) > 300_000 or len(strings) > 1_500_000:
                 yield from flush()
                 words.clear()
                 strings, counts = strings[:0], counts[:0]
@@ -240,7 +242,7 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             at = 0
-            for piece in texts.slices(batch.column("text")):
+            for piece in texts.slices(batch.column("text"), SLICE_BYTES):
                 piece = [t.lower() for t in piece]
                 n_words, sums, rare = [], [], []
                 for t in piece:
