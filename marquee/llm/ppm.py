@@ -7,9 +7,11 @@ number of different bytes seen there; bytes that the longer context holds are
 then excluded from the shorter one. The trie is trained beforehand on the
 training texts, so documents are scored in parallel and in any order.
 
-Texts have the letters A-Z lowered and end with an end mark. The trie is bounded:
-if the corpus has more than ``max_nodes`` different six-byte strings, the
-rarest are pruned, by a threshold that holds for the whole trie.
+Texts have the letters A-Z lowered and end with an end mark. The trie holds every
+string of the training texts and never lies in one place: strings whose contexts
+end with the same three bytes share a part of it, and each part finds the
+log-probabilities of its strings. Those of the most frequent strings go to all
+tasks; those of all others are joined.
 
 As a yardstick, each document also gets the log-probability of its words under
 add-one smoothed word frequencies. Counts of the most frequent words go to all
@@ -38,7 +40,9 @@ from marquee.session import fresh_dir, ship_package
 
 DEPTH = 5
 END = 0xFF  # never part of UTF-8 text
-MAX_NODES = 2_000_000
+FREQUENT_STRINGS = 2_000_000
+PART_STRINGS = 250_000
+SHARED_DEPTH = 2  # contexts up to this length are few, whatever the texts, and known to all parts of the trie
 FREQUENT_WORDS = 400_000
 LONGEST_FREQUENT_WORD = 64
 SLICE_BYTES = 1 << 20  # text that a task works on at a time; its arrays take some 80 times as much
@@ -109,13 +113,19 @@ def _position(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 class ByteTrie:
-    """The trained trie: counts of context-and-byte strings, by context length."""
+    """The trained trie, or a part of it: counts of context-and-byte strings, by context length.
 
-    def __init__(self, strings: np.ndarray, counts: np.ndarray):
+    A part has all strings of its contexts longer than ``SHARED_DEPTH``. ``short``
+    has the strings with a context of that length, and their counts, of the whole trie.
+    """
+
+    def __init__(self, strings: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray] | None = None):
         self.keys, self.counts, self.contexts, self.total, self.kinds, self.shared = [], [], [], [], [], []
+        whole = (strings >> _U(8 * (DEPTH - SHARED_DEPTH)), counts) if short is None else short
         for k in range(DEPTH + 1):
-            short, at = np.unique(strings >> _U(8 * (DEPTH - k)), return_inverse=True)
-            n = np.bincount(at, counts, len(short)) if len(short) else np.zeros(0)
+            own, n, longest = (*whole, SHARED_DEPTH) if k <= SHARED_DEPTH else (strings, counts, DEPTH)
+            short, at = np.unique(own >> _U(8 * (longest - k)), return_inverse=True)
+            n = np.bincount(at, n, len(short)) if len(short) else np.zeros(0)
             context, at = np.unique(short & _low(k), return_inverse=True)
             self.keys.append(short)
             self.counts.append(n)
@@ -130,8 +140,8 @@ class ByteTrie:
         at = np.searchsorted(self.contexts[DEPTH], self.keys[DEPTH] & _low(DEPTH))
         self.longest = HashTable(self.keys[DEPTH], np.log10(
             self.counts[DEPTH] / (self.total[DEPTH] + self.kinds[DEPTH])[at]).astype(np.float32))
-        # Strings that this table lacks are the only ones looked up further, so tasks need no second copy of it.
-        self.keys[DEPTH], self.counts[DEPTH] = self.keys[DEPTH][:0].copy(), self.counts[DEPTH][:0].copy()
+        # Strings that this table lacks are the only ones looked up further.
+        self.keys[DEPTH], self.counts[DEPTH] = self.keys[DEPTH][:0], self.counts[DEPTH][:0]
 
     def log10(self, strings: np.ndarray) -> np.ndarray:
         """log10 probability of each string's newest byte after the others."""
@@ -164,43 +174,75 @@ class ByteTrie:
         out[left] -= np.log10(np.maximum(256 - gone_kinds, 1))
         return out
 
-    def score(self, docs: list[bytes]) -> np.ndarray:
-        """log10 probability of each text with its end mark."""
-        strings, counts, starts = _strings(docs)
-        values = np.concatenate([self.log10(strings[i:i + SLICE_BYTES]) for i in range(0, len(strings), SLICE_BYTES)])
-        return np.add.reduceat(np.where(counts, values, 0.0), starts)
+
+def _frequent_scores(table: HashTable, docs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum for each text over the strings in the table; all other strings, and where those of each text start."""
+    strings, counts, starts = _strings(docs)
+    strings, starts = strings[counts], np.concatenate([[0], np.cumsum(counts)])[starts]
+    values, rare = table.find(strings)
+    return np.add.reduceat(values.astype(np.float64), starts), strings[rare], np.searchsorted(rare, np.append(starts, len(strings)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of byte strings (with an empty word) in a partition."""
+    """Counts of words and of byte strings (with an empty word) in a partition: in training texts, and in all."""
     words: Counter[bytes] = Counter()
-    strings, counts = np.zeros(0, _U), np.zeros(0, np.int64)
+    strings, counts = np.zeros(0, _U), np.zeros((2, 0), np.int64)
 
     def flush():
-        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(np.zeros(len(words), np.int64)),
-                                          pa.array(list(words.values()), pa.int64())], ["word", "string", "n"])
+        n = pa.array(list(words.values()), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(np.zeros(len(words), np.int64)), n, n],
+                                         ["word", "string", "n", "uses"])
         yield pa.RecordBatch.from_arrays([pa.array([b""] * len(strings), pa.binary()), pa.array(strings.view(np.int64)),
-                                          pa.array(counts)], ["word", "string", "n"])
+                                          pa.array(counts[0]), pa.array(counts[1])], ["word", "string", "n", "uses"])
 
     for batch in batches:
+        learn, at = batch.column("learn").to_pylist(), 0
         for piece in texts.slices(batch.column("text"), SLICE_BYTES):
-            piece = [t.lower() for t in piece]
-            for t in piece:
+            groups: tuple[list[bytes], list[bytes]] = ([], [])
+            for t, learned in zip(piece, learn[at:at + len(piece)]):
+                groups[not learned].append(t.lower())
+            at += len(piece)
+            for t in groups[0]:
                 words.update(t.split())
-            own, mask, _ = _strings(piece)
-            own, n = np.unique(own[mask], return_counts=True)
-            strings, at = np.unique(np.concatenate([strings, own]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n]), len(strings)).astype(np.int64)
+            found = []
+            for group in groups:
+                own, mask, _ = _strings(group)
+                found.append(np.unique(own[mask], return_counts=True))
+            (learned, n), (other, m) = found
+            strings, place = np.unique(np.concatenate([strings, learned, other]), return_inverse=True)
+            counts = np.stack([np.bincount(place, np.concatenate(c), len(strings)).astype(np.int64)
+                               for c in ((counts[0], n, 0 * m), (counts[1], n, m))])
             if len(words) > 300_000 or len(strings) > 1_500_000:
                 yield from flush()
                 words.clear()
-                strings, counts = strings[:0], counts[:0]
+                strings, counts = strings[:0], counts[:, :0]
     yield from flush()
 
 
+def _string_scores(strings: DataFrame) -> DataFrame:
+    """log10 probability of the newest byte of each string after the others: string, uses and value."""
+    spark = strings.sparkSession
+    short = (strings.where("n > 0").groupBy(F.shiftrightunsigned("string", 8 * (DEPTH - SHARED_DEPTH)).alias("string"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    shared = spark.sparkContext.broadcast((short["string"].to_numpy().view(_U), short["n"].to_numpy().astype(float)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = list(batches)
+        if part:
+            part = pa.Table.from_batches(part)
+            own, n = part["string"].to_numpy().view(_U), part["n"].to_numpy()
+            values = ByteTrie(own[n > 0], n[n > 0].astype(float), shared.value).log10(own)
+            table = pa.table({"string": part["string"], "uses": part["uses"], "value": pa.array(values.astype(np.float32))})
+            yield from table.to_batches()
+
+    context_end = F.shiftrightunsigned("string", 8 * (DEPTH - SHARED_DEPTH - 1)).bitwiseAND(F.lit(int(_low(SHARED_DEPTH + 1))))
+    return (strings.select("string", "n", "uses").repartition(strings.count() // PART_STRINGS + 1, context_end)
+            .mapInArrow(run, "string long, uses long, value float"))
+
+
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The rows above the lowest power of two as a count that leaves at most ``most`` of them."""
-    level = F.floor(F.log2("n")).cast("int")
+    level = F.floor(F.log2("uses")).cast("int")
     kept, least = 0, 0
     for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         kept += row["count"]
@@ -211,7 +253,7 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
-          max_nodes: int = MAX_NODES, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+          frequent_strings: int = FREQUENT_STRINGS, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Score all rows of ``docs`` with models trained on the rows where ``learn`` holds.
 
     Returns the columns ``keep``, then n_tokens (words and the end mark), n_known
@@ -223,22 +265,24 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
     ship_package(spark)
     out = fresh_dir(spark, "ppm")
     source = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"), learn.alias("learn"))
-    (source.where("learn").select("text").mapInArrow(_count, "word binary, string long, n long")
-     .groupBy("word", "string").agg(F.sum("n").alias("n")).withColumn("kind", F.when(F.length("word") > 0, "word").otherwise("string"))
+    (source.select("learn", "text").mapInArrow(_count, "word binary, string long, n long, uses long")
+     .groupBy("word", "string").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")).withColumn("kind", F.when(F.length("word") > 0, "word").otherwise("string"))
      .write.partitionBy("kind").parquet(f"{out}/counts"))
-    counts = spark.read.schema("word binary, string long, n long, kind string").parquet(f"{out}/counts")
+    counts = spark.read.schema("word binary, string long, n long, uses long, kind string").parquet(f"{out}/counts")
     words, strings = counts.where("kind = 'word'"), counts.where("kind = 'string'")
     n_texts = source.where("learn").count()
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     train_tokens, vocabulary = total.n + n_texts, total.v + (n_texts > 0)
-    trained = _most_frequent(strings, max_nodes).select("string", "n").toArrow()
-    trie = ByteTrie(trained["string"].to_numpy().view(_U), trained["n"].to_numpy().astype(float))
+    _string_scores(strings).write.parquet(f"{out}/strings")
+    values = spark.read.parquet(f"{out}/strings")
+    top = _most_frequent(values, frequent_strings).select("string", "value").toArrow()
+    table = HashTable(top["string"].to_numpy().view(_U), top["value"].to_numpy())
     common = _most_frequent(words.where(F.length("word") <= LONGEST_FREQUENT_WORD), frequent_words).select("word", "n").toArrow()
     frequent = dict(zip(common["word"].to_pylist(), np.log10(common["n"].to_numpy() + 1.0).tolist()))
-    shared = spark.sparkContext.broadcast((trie, frequent))
+    shared = spark.sparkContext.broadcast((table, frequent))
 
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent = shared.value
+        table, frequent = shared.value
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             at = 0
@@ -252,30 +296,36 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
                     n_words.append(len(own))
                     sums.append(math.fsum(filter(None, known)))
                     rare.append(unknown)
+                score, strings, starts = _frequent_scores(table, piece)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(at, len(piece)), pa.array(np.arange(number, number + len(piece))),
                      pa.array(n_words, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-                     pa.array(trie.score(piece))], ["row", "number", "n_words", "frequent_sum", "rare", "score"])
+                     pa.array(score), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(strings.view(np.int64)))],
+                    ["row", "number", "n_words", "frequent_sum", "rare", "frequent_score", "rare_strings"])
                 number += len(piece)
                 at += len(piece)
 
     row_type = source.schema["row"].dataType.simpleString()
     (source.select("row", "text")
-     .mapInArrow(score_texts, f"row {row_type}, number long, n_words long, frequent_sum double, rare array<binary>, score double")
+     .mapInArrow(score_texts, f"row {row_type}, number long, n_words long, frequent_sum double, rare array<binary>, "
+                 "frequent_score double, rare_strings array<long>")
      .write.parquet(f"{out}/scored"))
     scored = spark.read.parquet(f"{out}/scored")
     # Words outside the frequent ones are rare in training, so no key of this join is hot but for words new to it.
     rare = (scored.select("number", F.explode("rare").alias("word")).groupBy("number", "word").agg(F.count("*").alias("times"))
             .join(words.select("word", "n"), "word")
             .groupBy("number").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_sum")))
+    rare_scores = (scored.select("number", F.explode("rare_strings").alias("string")).join(values.select("string", "value"), "string")
+                   .groupBy("number").agg(F.sum("value").alias("rare_score")))
     n_tokens = F.col("n_words") + 1
-    return (scored.select("row", "number", "n_words", "frequent_sum", "score", F.size("rare").alias("n_rare"))
-            .join(rare, "number", "left")
+    return (scored.select("row", "number", "n_words", "frequent_sum", "frequent_score", F.size("rare").alias("n_rare"))
+            .join(rare, "number", "left").join(rare_scores, "number", "left")
             .select("row.*", n_tokens.alias("n_tokens"),
                     (F.col("n_words") - F.col("n_rare") + F.coalesce("known", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
                     F.lit(train_tokens).cast("long").alias("train_tokens"),
                     (F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) + math.log10(n_texts + 1)
-                     - n_tokens * math.log10(train_tokens + vocabulary + 1)).alias("base_score"), "score"))
+                     - n_tokens * math.log10(train_tokens + vocabulary + 1)).alias("base_score"),
+                    (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

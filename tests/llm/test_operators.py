@@ -86,6 +86,18 @@ def test_word_scores_equal_a_plain_count(spark, odd, frequent):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_text_scores_use_all_strings_however_few_are_frequent(spark, odd):
+    docs = odd.union(table(spark, ["a b c d e g", "Été 你们", "zq"], 50))
+    got = [{r.doc_id: r.score for r in ppm.score(docs, F.col("doc_id") < 50, frequent_strings=n).collect()} for n in (20, 2_000_000)]
+    rows = {r.doc_id: (r.text or "").encode().lower() for r in docs.select("doc_id", "text").collect()}
+    learn = [(r.text or "").encode().lower() for r in docs.where("doc_id < 50").select("text").collect()]
+    strings, counts, _ = ppm._strings(learn)
+    trie = ppm.ByteTrie(*np.unique(strings[counts], return_counts=True))
+    for i, text in rows.items():
+        strings, counts, _ = ppm._strings([text])
+        assert [g[i] for g in got] == pytest.approx([trie.log10(strings[counts]).sum()] * 2, rel=1e-5)
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 16)  # groups then span several blocks
     rng, texts = random.Random(2), []
