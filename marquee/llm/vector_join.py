@@ -4,8 +4,9 @@ Vectors are scaled to unit length and cut in two halves. Each half has its own
 codebook, and the pairs of codewords form a grid of cells; a vector lies in the
 cell of its two nearest codewords. It is compared with the vectors of the cells
 nearest to it, which a multi-sequence traversal visits in order of distance,
-nearest first. How many cells are visited follows from the target recall: on a
-sample, it is the number that reaches this share of the true links.
+nearest first. How many cells are visited follows from the target recall: some
+vectors are compared with all others, and it is the number that reaches this
+share of their true links.
 
 The codebooks are fitted on a sample of at most ``SAMPLE`` vectors; all vectors
 are indexed and compared. Crowded cells are split into blocks, compared block by
@@ -33,6 +34,7 @@ from marquee.session import fresh_dir, ship_package
 THRESHOLD = 0.9
 TARGET_RECALL = 0.995
 SAMPLE = 20_000
+QUERIES = 2000
 CELL_ROWS = 64
 MAX_CODEWORDS = 1024
 BLOCK = 1024
@@ -72,23 +74,58 @@ def nearest_cells(x: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], n: in
     return np.take_along_axis(order[0][:, i].astype(np.int64) * len(codebooks[1]) + order[1][:, j], best, 1)
 
 
-def cells_to_visit(x: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], threshold: float, target: float) -> int:
-    """How many cells find the target share of the sample's links, with one more doubling for links that the sample lacks.
+def _places(distances: tuple[np.ndarray, np.ndarray], row: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """How many cells are at most as far from the vector in a row as the given cell is."""
+    pairs, at = np.unique(np.stack([row, cell]), axis=1, return_inverse=True)
+    out, size = np.ones(pairs.shape[1], np.int64), distances[1].shape[1]
+    for k, (r, c) in enumerate(pairs.T):
+        one, two = distances[0][r], distances[1][r]
+        out[k] = max(np.searchsorted(np.sort(two), one[c // size] + two[c % size] - one, "right").sum(), 1)
+    return out[at.ravel()]
 
-    A link is found from either end.
+
+def _query_links(shared, threshold: float):
+    """Count the links of each query by the doublings of visited cells that find them, from either end."""
+    def halves(x: np.ndarray, codebooks) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        half = x.shape[1] // 2
+        distances = _distances(x[:, :half], codebooks[0]), _distances(x[:, half:], codebooks[1])
+        return distances, distances[0].argmin(1) * len(codebooks[1]) + distances[1].argmin(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries, codebooks = shared.value
+        there, query_home = halves(queries, codebooks)
+        for batch in batches:
+            vectors, own = batch.column("vector").to_pylist(), batch.column("id").to_numpy()
+            for k in range(0, len(vectors), 1000):
+                x = np.frombuffer(b"".join(vectors[k:k + 1000]), np.float64).reshape(-1, queries.shape[1])
+                row, query = np.nonzero((x @ queries.T >= threshold) & (own[k:k + 1000, None] != ids))
+                if len(row):
+                    linked, row = np.unique(row, return_inverse=True)
+                    here, home = halves(x[linked], codebooks)
+                    places, apart = np.ones(len(row), np.int64), np.flatnonzero(home[row] != query_home[query])
+                    places[apart] = np.minimum(_places(here, row[apart], query_home[query[apart]]), _places(there, query[apart], home[row[apart]]))
+                    (query, level), n = np.unique(np.stack([query, np.ceil(np.log2(places)).astype(np.int64)]), axis=1, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(level), pa.array(n)], ["query", "level", "n"])
+    return run
+
+
+def cells_to_visit(distinct: DataFrame, ids: np.ndarray, queries: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray],
+                   threshold: float, target: float) -> int:
+    """How many cells find the target share of the queries' links to all vectors, with one more doubling for other links.
+
+    The share is reached among all links, and also with each query weighted by
+    its number of links, so that a large group counts no more than a pair.
     """
-    queries = x[:2000]
-    a, b = np.nonzero(queries @ x.T >= threshold)
-    a, b = a[a != b], b[a != b]
+    shared = distinct.sparkSession.sparkContext.broadcast((ids, queries, codebooks))
+    found = (distinct.select("id", "vector").mapInArrow(_query_links(shared, threshold), "query long, level long, n long")
+             .groupBy("query", "level").agg(F.sum("n").alias("n")).toArrow())
     most = len(codebooks[0]) * len(codebooks[1])
-    n = 4
-    while n < most and len(a):
-        cells = nearest_cells(x, codebooks, n)
-        found = (cells[a] == cells[b, :1]).any(1) | (cells[b] == cells[a, :1]).any(1)
-        if found.mean() >= target:
-            break
-        n *= 2
-    return min(2 * n, most)
+    query, level, n = (found[c].to_numpy() for c in ("query", "level", "n"))
+    links = np.bincount(query, n, len(queries))[query]
+    doublings = 2
+    while 2 ** doublings < most and any(w[level <= doublings].sum() < target * w.sum() for w in (n, n / links ** 2)):
+        doublings += 1
+    return min(2 ** (doublings + 1), most)
 
 
 def _tile(threshold: float, cells: int):
@@ -143,6 +180,13 @@ def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary())], ["id", "vector"])
 
 
+def _draw(distinct: DataFrame, n: int, most: int, seed: int) -> pa.Table:
+    """At most ``most`` of the ``n`` vectors, and at least one. Draws with different seeds are independent."""
+    place = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000_000))
+    drawn = distinct.where(place <= 1_000_000_000 * min(1.0, 0.9 * most / n)).select("id", "vector").limit(most).toArrow()
+    return drawn if len(drawn) else distinct.select("id", "vector").limit(1).toArrow()
+
+
 def _blocks(side: DataFrame, name: str) -> DataFrame:
     """Into how many blocks the vectors of each cell are split."""
     return side.select("cell").groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
@@ -176,13 +220,13 @@ def similar_vectors(vectors: DataFrame, vector: str = "embedding", key: str = "v
     n = distinct.count()
     if not n:
         return unit.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    picked = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= 1_000_000 * min(1.0, 0.9 * SAMPLE / n)).limit(SAMPLE)
-    sample = picked.select("vector").toArrow().column("vector").to_pylist() or [distinct.first()["vector"]]
-    x = np.frombuffer(b"".join(sample), np.float64).reshape(len(sample), -1)
+    sample, queries = _draw(distinct, n, SAMPLE, 0), _draw(distinct, n, QUERIES, 1)
+    x = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float64).reshape(len(sample), -1)
     half, rng = x.shape[1] // 2, np.random.default_rng(0)
     size = int(min(max(np.sqrt(n / CELL_ROWS), 1), MAX_CODEWORDS))
     codebooks = (fit_codebook(x[:, :half], size, rng), fit_codebook(x[:, half:], size, rng))
-    cells = cells_to_visit(x, codebooks, threshold, target_recall)
+    asked = np.frombuffer(b"".join(queries["vector"].to_pylist()), np.float64).reshape(len(queries), -1)
+    cells = cells_to_visit(distinct, queries["id"].to_numpy(), asked, codebooks, threshold, target_recall)
     indexed_type = "id long, copies long, vector binary, cells binary, visited array<long>"
     distinct.select("id", "copies", "vector").mapInArrow(_index(spark.sparkContext.broadcast(codebooks), cells), indexed_type).write.parquet(f"{out}/index")
     index = spark.read.parquet(f"{out}/index")

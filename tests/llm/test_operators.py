@@ -246,6 +246,18 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert len(got) == len(x) + 4 and all(got[i].n_links == 0 and got[i].kept for i in range(9000, 9004))
 
 
+def test_pairs_are_found_when_the_sample_holds_few_of_them(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "SAMPLE", 300)
+    monkeypatch.setattr(vector_join, "CELL_ROWS", 4)
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(3000, 16))
+    x = np.concatenate([x, x + 0.42 * rng.normal(size=x.shape)])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum() - len(x)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert vector_join.similar_vectors(rows).agg(F.sum("n_links")).first()[0] >= 0.99 * links
+
+
 def test_ledger_scans_each_blob_once_for_each_rules_version(spark, odd, empty):
     # Made-up secrets.
     texts = ['token = "abcdef123456"', 'token = "abcdef123456"', "AKIA" + "A" * 16, "clean", "password: short1 and " + "0af1" * 8]
