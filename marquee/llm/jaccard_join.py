@@ -132,7 +132,7 @@ def _compare(threshold: float):
         i, j = tile["i"].iat[0], tile["j"].iat[0]
         left = tile if i == j else tile[tile["block"] == i]
         right = tile if i == j else tile[tile["block"] == j]
-        links = _jaccard(*([np.frombuffer(g, np.uint64) for g in side["grams"]] for side in (left, right))) >= np.float32(threshold)
+        links = _jaccard(*([np.frombuffer(g, np.uint64) for g in side["grams"]] for side in (left, right))) >= threshold
         if i == j:
             np.fill_diagonal(links, False)
         ids = np.concatenate([left["id"], right["id"]])

@@ -120,6 +120,12 @@ def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
         assert all(got[j].class_id == got[i].class_id for j in own) and got[i].class_id <= i
 
 
+def test_documents_exactly_at_the_threshold_are_linked(spark):
+    words = [f"w{i}" for i in range(104)]
+    docs = table(spark, [" ".join(words[:84]), " ".join(words)])  # 80 of 100 n-grams in common
+    assert [(r.class_id, r.n_links) for r in jaccard_join.near_duplicates(docs).collect()] == [(0, 1)] * 2
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 40)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
