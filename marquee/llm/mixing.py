@@ -8,9 +8,10 @@ sample of documents, with three tenths of the source's words, once more.
 
 The sample goes by a hash of the document's id: documents are dealt into small
 buckets, whole buckets are taken until the next would be too much, and of that
-one those documents are taken, in hash order, that still fit. So the words taken
-miss the target by less than the smallest document left out, and only small
-tables of sums are ever sorted.
+one those documents are taken, in hash order, that still fit. The room that is
+left goes to the following buckets in the same way, until no document fits. So
+the words taken miss the target by less than the smallest document left out, and
+only small tables of sums are ever sorted.
 
 Size is the number of words; a null text has none. Documents of a null source
 form a source of their own. Rows with the same id are taken together. Runs with
@@ -19,6 +20,8 @@ the same seed agree, whatever the partitions. An empty table gives an empty resu
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +67,31 @@ def _position(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
+def _take(sums: DataFrame, placed: DataFrame, rooms: DataFrame, key_type: str) -> DataFrame:
+    """Fill the room of each source from its bucket ``next`` on, up to the first bucket that doesn't fit as a whole.
+
+    Buckets from ``first`` up to ``cut`` (null: all further ones) are taken, and of
+    ``cut`` the ids ``chosen``; ``room`` is left. Sources that nothing fits have no row.
+    """
+    by_name = Window.partitionBy("name")
+    left = sums.join(rooms.withColumnRenamed("name", "own"), F.col("name").eqNullSafe(F.col("own")) & (F.col("bucket") >= F.col("next")))
+    fits = (F.col("least") <= F.col("room")) | (F.col("next") == 0)
+    upto = F.sum("size").over(by_name.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+    cuts = (left.withColumn("first", F.min(F.when(fits, F.col("bucket"))).over(by_name)).where("bucket >= first").withColumn("upto", upto)
+            .groupBy("name", "first").agg(F.min(F.when(F.col("upto") > F.col("room"), F.struct(
+                "bucket", (F.col("room") - F.col("upto") + F.col("size")).alias("room")))).alias("cut"))
+            .select(F.col("name").alias("cut_name"), "first", F.col("cut.bucket").alias("cut"), "cut.room"))
+    within = (placed.select("name", "bucket", "position", "key", "size")
+              .join(cuts, F.col("name").eqNullSafe(F.col("cut_name")) & (F.col("bucket") == F.col("cut")), "right")
+              .groupBy("cut_name", "first", "cut", "room", "position", "key").agg(F.sum("size").alias("size"))
+              .groupBy("cut_name", "first", "cut", "room").agg(F.array_sort(F.collect_list(F.struct("position", "key", "size"))).alias("docs")))
+    start = F.struct(F.col("room").alias("room"), F.array().cast(f"array<{key_type}>").alias("keys"))
+    taken = F.aggregate("docs", start, lambda s, d: F.when(
+        d["size"] <= s["room"], F.struct((s["room"] - d["size"]).alias("room"), F.array_append(s["keys"], d["key"]).alias("keys"))).otherwise(s))
+    return (within.withColumn("taken", taken)
+            .select(F.col("cut_name").alias("name"), "first", "cut", F.col("taken.keys").alias("chosen"), F.col("taken.room").alias("room")))
+
+
 def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weights: tuple[float, ...] = WEIGHTS,
          total_share: float = TOTAL_SHARE, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """How often to take the documents of each source, and the size of each document.
@@ -86,24 +114,21 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
 
     named = targets.select(F.col("source").alias("name"), "buckets", "wanted")
     placed = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).withColumn("bucket", F.pmod("position", "buckets"))
-    sums = placed.groupBy("name", "bucket").agg(F.sum("size").alias("size"), F.first("wanted").alias("wanted"))
-    upto = F.sum("size").over(Window.partitionBy("name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
-    cut = (sums.withColumn("upto", upto).where("upto > wanted").groupBy("name")
-           .agg(F.min(F.struct("bucket", (F.col("wanted") - F.col("upto") + F.col("size")).alias("room"))).alias("cut"))
-           .select(F.col("name").alias("cut_name"), "cut.bucket", "cut.room"))
-    within = (placed.select("name", "bucket", "position", "key", "size")
-              .join(cut.withColumnRenamed("bucket", "cut_bucket"),
-                    F.col("name").eqNullSafe(F.col("cut_name")) & (F.col("bucket") == F.col("cut_bucket")))
-              .groupBy("name", "cut_bucket", "room", "position", "key").agg(F.sum("size").alias("size"))
-              .groupBy("name", "cut_bucket", "room").agg(F.array_sort(F.collect_list(F.struct("position", "key", "size"))).alias("docs")))
+    (placed.groupBy("name", "bucket").agg(F.sum("size").alias("size"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least"))
+     .write.parquet(f"{out}/sums"))
+    sums = spark.read.parquet(f"{out}/sums")
     key_type = sizes.schema["key"].dataType.simpleString()
-    start = F.struct(F.col("room").alias("room"), F.array().cast(f"array<{key_type}>").alias("keys"))
-    taken = F.aggregate("docs", start, lambda s, d: F.when(
-        d["size"] <= s["room"], F.struct((s["room"] - d["size"]).alias("room"), F.array_append(s["keys"], d["key"]).alias("keys"))).otherwise(s))
-    chosen = within.select("name", "cut_bucket", taken["keys"].alias("chosen"))
-    (targets.join(chosen, F.col("source").eqNullSafe(F.col("name")), "left")
-     .select("source", "source_size", "target", "whole", "buckets", F.coalesce("cut_bucket", "buckets").alias("cut_bucket"), "chosen")
-     .write.parquet(f"{out}/plan"))
+    rooms, parts = named.select("name", F.lit(0).cast("long").alias("next"), F.col("wanted").alias("room")), []
+    while True:
+        _take(sums, placed, rooms, key_type).write.parquet(f"{out}/part-{len(parts)}")
+        parts.append(spark.read.parquet(f"{out}/part-{len(parts)}"))
+        if parts[-1].isEmpty():
+            break
+        rooms = parts[-1].where("cut IS NOT NULL").select("name", (F.col("cut") + 1).alias("next"), "room")
+    taken = (reduce(DataFrame.union, parts).groupBy("name").agg(F.collect_list(F.struct("first", "cut", "chosen")).alias("parts"))
+             .withColumnRenamed("name", "taken_name"))
+    (targets.join(taken, F.col("source").eqNullSafe(F.col("taken_name")), "left")
+     .select("source", "source_size", "target", "whole", "buckets", "parts").write.parquet(f"{out}/plan"))
     return spark.read.parquet(f"{out}/plan"), sizes
 
 
@@ -111,7 +136,8 @@ def repeats(rows: DataFrame, planned: DataFrame, source: str = "source", key: st
     """Join ``mix``, a struct with the source's size and target and the ``times`` that the row is taken."""
     by_source = planned.select(F.struct(*planned.columns).alias("mix"))
     bucket = F.pmod(_position(key, seed), F.col("mix.buckets"))
-    more = (bucket < F.col("mix.cut_bucket")) | (bucket == F.col("mix.cut_bucket")) & F.array_contains("mix.chosen", F.col(key))
+    more = F.exists("mix.parts", lambda p: (bucket >= p["first"]) & (
+        p["cut"].isNull() | (bucket < p["cut"]) | (bucket == p["cut"]) & F.array_contains(p["chosen"], F.col(key))))
     return (rows.join(by_source, F.col(source).eqNullSafe(F.col("mix.source")))
             .withColumn("mix", F.struct("mix.source_size", "mix.target", (F.col("mix.whole") + F.coalesce(more, F.lit(False)).cast("int")).alias("times"))))
 

@@ -199,6 +199,17 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert mixing.mix(odd).columns == odd.columns and mixing.mix(empty).isEmpty()
 
 
+def test_mix_fills_the_room_beside_a_long_document(spark):
+    texts = ["ka " * 4000] + ["lo " * 10] * 3600  # the first holds a tenth of the words
+    docs = table(spark, texts).withColumn("source", F.lit("one"))
+    bucket = F.pmod(F.xxhash64(F.lit(mixing.SEED), F.col("doc_id")), F.lit(-(-len(texts) // mixing.BUCKET_ROWS)))
+    long = docs.where("doc_id = 0").select(bucket).first()[0]
+    before = 10 * docs.where(bucket < long).count()
+    planned, sizes = mixing.plan(docs, total_share=1 + (before + 3500) / 40_000)  # the long document just doesn't fit
+    taken = mixing.repeats(sizes, planned, key="key").agg(F.sum(F.col("size") * F.col("mix.times"))).first()[0]
+    assert 0 <= 40_000 + before + 3500 - taken <= 10
+
+
 def test_repetition_counts_equal_a_plain_count():
     rng = random.Random(7)
     texts = ["", " \n ", "a", "a b c a b c", "x\nx\n\nx", "é# é#"] + ["".join(rng.choices("ab \n#", k=rng.randint(1, 80))) for _ in range(500)]
