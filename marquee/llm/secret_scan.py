@@ -11,8 +11,9 @@ absent, so a scan that was stopped is simply run again.
 
 Assignments of passwords and tokens, access key ids and long hexadecimal strings
 are found by their patterns and always count. Further rules add private key
-blocks, prefixed service tokens, signed web tokens and passwords in URLs, where
-none of the former overlaps them.
+blocks, prefixed service tokens, signed web tokens and passwords in URLs, unless
+one of the former holds all of it. A key block goes up to its end line, whatever
+lies between; without an end line, up to the last character that a key may have.
 
 A null text counts as empty. Repeated rows each get the findings. An empty table
 gives an empty result.
@@ -32,22 +33,36 @@ from marquee.session import fresh_dir, ship_package
 from marquee.sources.store import exists, list_children, is_committed
 
 #: Part of the key in the ledger; a change to any rule needs a new version.
-RULES_VERSION = "1"
+RULES_VERSION = "1.1"
 KINDS = ("assign", "access", "hex")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+_KEY_BEGIN = re.compile(r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----")
+_KEY_END = re.compile(r"-----END [A-Z ]{0,32}PRIVATE KEY-----")
+_KEY_BODY = re.compile(r"(?:(?:Proc-Type|DEK-Info):[^\n\\]*|\\[nr]|[A-Za-z0-9+/=\s])*+")
+#: A secret is the last group, or all of the match. No part is read again from a later start, so long texts take linear time.
 _MORE = {
-    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----[A-Za-z0-9+/=\s]{0,20000}(?:-----END [A-Z ]{0,32}PRIVATE KEY-----)?"),
-    "service_token": re.compile(r"\b(?:gh[pousr]_[A-Za-z0-9]{36,255}|xox[abprs]-[A-Za-z0-9-]{10,255}|sk_live_[A-Za-z0-9]{16,255})"),
-    "web_token": re.compile(r"\beyJ[A-Za-z0-9_-]{8,4096}\.eyJ[A-Za-z0-9_-]{8,4096}\.[A-Za-z0-9_-]{8,4096}"),
-    "url_password": re.compile(r"(?<=://)[A-Za-z0-9._-]{1,64}:[^\s:@/]{3,128}(?=@)"),
+    "service_token": re.compile(r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
+    "web_token": re.compile(r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?\b(?=eyJ[A-Za-z0-9_-]{8}))"
+                            r"([A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,})"),
+    "url_password": re.compile(r"(?<=://)[A-Za-z0-9._-]++:[^\s:@/]{3,}+(?=@)"),
 }
-_MARKS = {"private_key": "-----BEGIN ", "service_token": "_", "web_token": "eyJ", "url_password": "://"}
+_MARKS = {"service_token": "_", "web_token": "eyJ", "url_password": "://"}
 _FINDINGS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
+def _private_keys(text: str) -> Iterator[tuple[int, int]]:
+    begin, closed = _KEY_BEGIN.search(text), True
+    while begin:
+        last = _KEY_END.search(text, begin.end()) if closed else None
+        closed = last is not None
+        end = (last or _KEY_BODY.match(text, begin.end())).end()
+        yield begin.start(), end
+        begin = _KEY_BEGIN.search(text, end)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
     """start, rank of the kind, kind and end of each finding, in that order."""
     found = []
@@ -57,10 +72,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, "access", m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, "hex", m.end()) for m in _HEX.finditer(text)]
-    for rank, (kind, rule) in enumerate(_MORE.items(), start=3):
-        if _MARKS[kind] in text:
-            found += [(m.start(), rank, kind, m.end()) for m in rule.finditer(text)
-                      if all(m.end() <= a or b <= m.start() for a, _, _, b in found)]
+    more = [(3, "private_key", _private_keys(text))]
+    more += [(rank, kind, (m.span(m.re.groups) for m in rule.finditer(text)))
+             for rank, (kind, rule) in enumerate(_MORE.items(), start=4) if _MARKS[kind] in text]
+    for rank, kind, spans in more:
+        found += [(start, rank, kind, end) for start, end in spans if not any(a <= start and end <= b for a, _, _, b in found)]
     return sorted(found)
 
 

@@ -275,6 +275,19 @@ def test_pairs_are_found_when_the_sample_holds_few_of_them(spark, monkeypatch):
     assert vector_join.similar_vectors(rows).agg(F.sum("n_links")).first()[0] >= 0.99 * links
 
 
+def test_secrets_are_found_whole():
+    # Made-up keys and tokens.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEpAIB/+" * 3000
+    encrypted = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C\n\n" + body + "\n"
+    token = "eyJ" + "x" * 9000 + ".eyJ" + "y" * 9000 + "." + "z" * 5000
+    for secret in (f"{begin}\\n{body}\\n{end}", begin + encrypted + end, begin + encrypted, f"{begin}\\n{body}", token):
+        text = f"see -{secret}! more"
+        assert [text[a:b] for a, _, _, b in secret_scan.find_secrets(text)] == [secret]
+    text = f'secret: "{begin}\n{body}\n{end}"'
+    assert max(b for _, _, _, b in secret_scan.find_secrets(text)) == len(text) - 1
+    assert not secret_scan.find_secrets("-eyJaaaaaaaaa" * 50_000)
+
+
 def test_ledger_scans_each_blob_once_for_each_rules_version(spark, odd, empty):
     # Made-up secrets.
     texts = ['token = "abcdef123456"', 'token = "abcdef123456"', "AKIA" + "A" * 16, "clean", "password: short1 and " + "0af1" * 8]
