@@ -41,12 +41,16 @@ RESULT = "lang string, score double, accepted boolean"
 
 @lru_cache(1)
 def _letters() -> np.ndarray:
-    """For each code point the lower-case letter, folded to 16 bits, or a space."""
+    """For each code point the lower-case letter in 16 bits, or a space.
+
+    Letters beyond 16 bits are folded into the private use area, which holds none.
+    """
     table = np.full(0x110000, 32, np.uint64)
     for c in range(0x110000):
         if chr(c).isalpha():
             low = chr(c).lower()
-            table[c] = ord(low if len(low) == 1 else chr(c)) & 0xFFFF
+            code = ord(low if len(low) == 1 else chr(c))
+            table[c] = code if code < 0x10000 else 0xE000 + code % 0x1900
     return table
 
 
@@ -228,11 +232,10 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
             labels, at = batch.column("lang").to_pylist(), 0
             for piece in texts.slices(batch.column("text")):
                 bits, letters = shared.value.entropies(piece)
-                for own, n, label in zip(bits, letters, labels[at:at + len(piece)]):
-                    if n and label in shared.value.languages:
-                        j = shared.value.languages.index(label)
-                        yield pa.RecordBatch.from_arrays([pa.array([j]), pa.array([own[j]]), pa.array([int(n)])],
-                                                         ["lang", "bits", "n"])
+                lang = np.array([shared.value.languages.index(x) if x in shared.value.languages else -1 for x in labels[at:at + len(piece)]])
+                own = np.flatnonzero((letters > 0) & (lang >= 0))
+                yield pa.RecordBatch.from_arrays([pa.array(lang[own]), pa.array(bits[own, lang[own]]), pa.array(letters[own])],
+                                                 ["lang", "bits", "n"])
                 at += len(piece)
 
     seen = sample.where(part == 0).select("text", "lang").mapInArrow(measure, "lang long, bits double, n long").toArrow().to_pandas()

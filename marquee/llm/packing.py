@@ -56,7 +56,8 @@ class WordTokenizer:
     The tokenizer never merges over white space, so each word is encoded once
     and then looked up. Plain Latin words go straight to the tokenizer's merges,
     letters and punctuation apart, if trials show that this gives the same ids.
-    Full tables of words are emptied.
+    Full tables of words are emptied. Special tokens written out in a text get
+    their own ids.
     """
 
     def __init__(self, path: str, cached: int = CACHED_WORDS):
@@ -64,7 +65,6 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.cached = Tokenizer.from_file(path), cached
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.ids: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}

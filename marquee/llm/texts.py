@@ -1,7 +1,7 @@
 """Arrow and NumPy helpers for operators that read whole texts.
 
 Tasks receive Arrow batches of rows. A batch may hold very long texts, so the
-operators work on slices of a few megabytes. Words are runs of anything but
+operators work on slices of about a megabyte. Words are runs of anything but
 ASCII white space; their bounds and 64-bit hashes are found for a whole slice
 at once.
 """
@@ -21,8 +21,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def slices(values: pa.Array, max_bytes: int = 4 << 20) -> Iterator[list[bytes]]:
-    """The texts of an Arrow string array as bytes (null: empty), a few megabytes at a time."""
+def slices(values: pa.Array, max_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The texts of an Arrow string array as bytes (null: empty), about a megabyte at a time."""
     values = values.cast(pa.large_binary())
     ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1 if len(ends) else []

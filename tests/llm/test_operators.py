@@ -39,6 +39,8 @@ def test_languages_of_held_out_texts(spark, odd, empty):
     assert not strange.select(language_id.identify(spark, model, F.col("text")).alias("r")).first().r.accepted
     got = [r.r for r in odd.orderBy("doc_id").select("doc_id", language_id.identify(spark, model, F.col("text")).alias("r")).collect()]
     assert [r.lang == "und" and r.score == 0 for r in got[:4]] == [True, True, True, False]
+    rare = spark.createDataFrame([("\U00020020",), ("\U0001f600",)], "text string")  # a letter beyond 16 bits, and none
+    assert [r.r.lang == "und" for r in rare.select(language_id.identify(spark, model, F.col("text")).alias("r")).collect()] == [False, True]
     assert language_id.fit(empty).languages == []
 
 
@@ -164,7 +166,9 @@ def test_packing_is_an_exact_round_trip(spark, odd, window):
     from tokenizers import Tokenizer
 
     rng = random.Random(4)
-    docs = odd.dropDuplicates(["doc_id"]).union(table(spark, [sentence(rng, rng.randint(0, 90), "Ka lo' mi, Tü 7 ###") for _ in range(200)], 100)).repartition(5)
+    texts = [sentence(rng, rng.randint(0, 90), "Ka lo' mi, Tü 7 ###") for _ in range(200)]
+    texts += ["one<|endoftext|>two <|startoftext|>, <|ENDOFTEXT|> x<|endoftext|"]
+    docs = odd.dropDuplicates(["doc_id"]).union(table(spark, texts, 100)).repartition(5)
     encode = Tokenizer.from_file(tokenizer()).encode
     want = {r.doc_id: np.array(encode(r.text or "", add_special_tokens=False).ids + [1], "<u4") for r in docs.select("doc_id", "text").collect()}
     pieces = packing.pack(docs, tokenizer(), window=window, open_windows=4).collect()
