@@ -1,4 +1,4 @@
-"""Local regression, straight lines, confidence bands and bootstrap span tuning.
+"""Local regression, straight lines, confidence bands and bootstrap errors of both.
 
 All fits run as Spark jobs over tables of points, with optional group columns so
 that many series (bootstrap replicates, spans) are fitted in one plan.
@@ -28,6 +28,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import materialize
+from marquee.operators.profile import global_rank
+
 SINGULAR_TOLERANCE = 1e-10
 
 
@@ -35,15 +38,9 @@ def _span_col(span: float | str) -> Column:
     return F.col(span) if isinstance(span, str) else F.lit(float(span))
 
 
-def loess(points: DataFrame, targets: DataFrame, span: float | str, x: str = "x", y: str = "y",
-          group: list[str] | None = None, weight: str | None = None,
-          target_x: str = "x0") -> DataFrame:
-    """Fitted values at ``targets``: columns (*group, target_x, fitted).
-
-    ``points`` holds (*group, x, y[, weight]); ``targets`` holds (*group, target_x).
-    ``span`` is a number or the name of a column of ``points`` constant per group.
-    """
-    group = list(group or [])
+def _weighted_pairs(points: DataFrame, targets: DataFrame, span: float | str, x: str, y: str, group: list[str],
+                    weight: str | None, target_x: str) -> DataFrame:
+    """Each target with the points near it: _x0, _x, _y, _w, distance _d, bandwidth _h, _u and kernel weight _k."""
     if isinstance(span, str) and span not in group:
         raise ValueError("a span column must be one of the group columns")
     pts = points.select(*group, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
@@ -91,7 +88,19 @@ def loess(points: DataFrame, targets: DataFrame, span: float | str, x: str = "x"
         F.max("_d").over(per_target)))
     u = F.when(F.col("_h") > 0, (F.col("_x") - F.col("_x0")) / F.col("_h"))
     tri = F.when(F.abs(u) < 1, F.pow(1 - F.pow(F.abs(u), 3), 3)).otherwise(F.lit(0.0)) * F.col("_w")
-    fit = fit.withColumn("_u", u).withColumn("_k", tri)
+    return fit.withColumn("_u", u).withColumn("_k", tri)
+
+
+def loess(points: DataFrame, targets: DataFrame, span: float | str, x: str = "x", y: str = "y",
+          group: list[str] | None = None, weight: str | None = None,
+          target_x: str = "x0") -> DataFrame:
+    """Fitted values at ``targets``: columns (*group, target_x, fitted).
+
+    ``points`` holds (*group, x, y[, weight]); ``targets`` holds (*group, target_x).
+    ``span`` is a number or the name of a column of ``points`` constant per group.
+    """
+    group = list(group or [])
+    fit = _weighted_pairs(points, targets, span, x, y, group, weight, target_x)
     sums = fit.groupBy(*group, "_x0").agg(
         F.first("_h").alias("_h"),
         F.sum("_k").alias("s0"),
@@ -114,6 +123,25 @@ def loess(points: DataFrame, targets: DataFrame, span: float | str, x: str = "x"
     return sums.select(*group, F.col("_x0").alias(target_x), fitted.alias("fitted"))
 
 
+def smoother_weights(points: DataFrame, targets: DataFrame, span: float) -> DataFrame:
+    """The rows of the LOESS smoother matrix: (x0, x, l), l being the weight of each single point at x.
+
+    ``points`` holds x once each, with the number n of points there; ``targets``
+    holds x0. A fitted value is the sum of l * y over all points. Targets without
+    any weighted point have no row.
+    """
+    fit = _weighted_pairs(points.withColumn("_none", F.lit(0.0)), targets, span, "x", "_none", [], "n", "x0")
+    target = Window.partitionBy("_x0")
+    s0, s1, s2 = (F.sum(F.col("_k") * F.pow("_u", F.lit(power))).over(target) for power in range(3))
+    kernel = F.col("_k") / F.col("_w")
+    det = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
+    l = (F.when(F.col("_h") == 0, F.when(F.col("_d") == 0, 1 / F.col("_w")))
+         .when(F.col("s0") > 0, F.when(det > F.lit(SINGULAR_TOLERANCE) * F.col("s0") * F.col("s0"),
+                                       kernel * (F.col("s2") - F.col("s1") * F.col("_u")) / det).otherwise(kernel / F.col("s0"))))
+    return (fit.withColumns({"s0": s0, "s1": s1, "s2": s2})
+            .select(F.col("_x0").alias("x0"), F.col("_x").alias("x"), l.alias("l")).where("l <> 0"))
+
+
 def line_fit(points: DataFrame, x: str = "x", y: str = "y", group: list[str] | None = None) -> DataFrame:
     """Ordinary least squares per group: n_points, intercept, slope, r2.
 
@@ -227,6 +255,52 @@ def confidence_band(spark: SparkSession, points: DataFrame, grid: int = 80, leve
         F.when(F.col("ok"), fitted + F.col("tq") * se).alias("upper"))
 
 
+def loess_band(spark: SparkSession, points: DataFrame, span: float, grid: int = 80, level: float = 0.95,
+               x: str = "x", y: str = "y") -> DataFrame:
+    """LOESS curve and its confidence band on an even grid of x: k, x, fitted, se_fit, lower, upper.
+
+    With L the smoother matrix and D = (I - L)(I - L)', the residual variance is
+    RSS / tr(D) and has tr(D)^2 / tr(D^2) degrees of freedom (Cleveland and Devlin
+    1988). Points that share x share their rows of L, so D is built from one row and
+    one column for each distinct x; its cost grows with the cube of their number.
+    Without degrees of freedom there is no band, and no curve where no point has
+    weight.
+    """
+    at = materialize(points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).groupBy("x")
+                     .agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("y"), (F.var_pop("y") * F.count(F.lit(1))).alias("ss")))
+    rows = materialize(smoother_weights(at, at.select(F.col("x").alias("x0")), span))
+    curve = rows.join(at, "x").groupBy("x0").agg(F.sum(F.col("n") * F.col("l") * F.col("y")).alias("fitted"))
+    fit = at.join(curve.withColumnRenamed("x0", "x"), "x", "left").agg(
+        F.sum("n").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"),
+        F.sum(F.col("ss") + F.col("n") * F.pow(F.col("y") - F.col("fitted"), 2)).alias("rss")).first()
+
+    # D - I for each pair of distinct x, a <= b: L L' - L - L'.
+    left = rows.join(at.select("x", "n"), "x").select("x", F.col("x0").alias("a"), (F.col("l") * F.col("n")).alias("nl"))
+    product = left.join(rows.select("x", F.col("x0").alias("b"), "l"), "x").where("a <= b").select("a", "b", (F.col("nl") * F.col("l")).alias("e"))
+    once = rows.select(F.least("x0", "x").alias("a"), F.greatest("x0", "x").alias("b"),
+                       F.when(F.col("x0") == F.col("x"), -2 * F.col("l")).otherwise(-F.col("l")).alias("e"))
+    cells = (product.union(once).groupBy("a", "b").agg(F.sum("e").alias("e"))
+             .join(at.select(F.col("x").alias("a"), F.col("n").alias("na")), "a").join(at.select(F.col("x").alias("b"), F.col("n").alias("nb")), "b"))
+    diagonal = F.when(F.col("a") == F.col("b"), F.col("na") * F.col("e")).otherwise(0.0)
+    squares = F.col("na") * F.col("nb") * F.col("e") * F.col("e") * F.when(F.col("a") == F.col("b"), 1).otherwise(2)
+    traces = cells.agg(F.sum(diagonal).alias("one"), F.sum(2 * diagonal + squares).alias("two")).first()
+    trace, trace_of_square = (fit["n"] or 0) + (traces["one"] or 0.0), (fit["n"] or 0) + (traces["two"] or 0.0)
+    known = trace >= 1e-6 and fit["rss"] is not None
+    scale = math.sqrt(fit["rss"] / trace) if known else None
+    reach = t_quantile(1 - (1 - level) / 2, trace ** 2 / trace_of_square) if known else None
+
+    low, high = (F.lit(fit[c]).cast("double") for c in ("low", "high"))
+    places = spark.range(1, grid + 1).select(F.col("id").cast("int").alias("k"),
+                                             (low + (F.col("id") - 1) * (high - low) / F.lit(grid - 1)).alias("x0"))
+    places = materialize(places)
+    found = (smoother_weights(at, places.where("x0 IS NOT NULL").select("x0"), span).join(at, "x").groupBy("x0")
+             .agg(F.sum(F.col("n") * F.col("l") * F.col("y")).alias("fitted"), F.sqrt(F.sum(F.col("n") * F.col("l") * F.col("l"))).alias("length")))
+    se = F.lit(scale).cast("double") * F.col("length")
+    width = F.lit(reach).cast("double") * se
+    return places.join(found, "x0", "left").select("k", F.col("x0").alias("x"), "fitted", se.alias("se_fit"),
+                                                   (F.col("fitted") - width).alias("lower"), (F.col("fitted") + width).alias("upper"))
+
+
 # ---- bootstrap span tuning --------------------------------------------------
 
 def default_spans(count: int = 10, lo: float = 0.15, hi: float = 0.65) -> list[float]:
@@ -267,6 +341,42 @@ def bootstrap_span_scores(spark: SparkSession, points: DataFrame, spans: list[fl
                                        F.avg("mae").alias("mae"))
 
 
+def bootstrap_line_scores(points: DataFrame, reps: int = 25, x: str = "x", y: str = "y") -> DataFrame:
+    """Out-of-bag error of the least-squares line over ``reps`` bootstrap resamples.
+
+    One row: n_points, n_resamples, and the means of rmse, mae and r2. The points are
+    numbered from 0 by x. Draw j of resample b is the MD5 of the text ``b:j`` (its
+    first 15 hexadecimal digits) modulo their number. Sums per resample give its line;
+    resamples with fewer than two distinct drawn x, or without a point left to test, don't
+    count. ``r2`` leaves out those where either side has no spread.
+    """
+    spark = points.sparkSession
+    numbered = materialize(global_rank(points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")),
+                                       [F.col("x").asc(), F.col("y").asc()], "place"))
+    n = numbered.count()
+    b, j = F.floor(F.col("id") / F.lit(max(n, 1))) + 1, F.col("id") % F.lit(max(n, 1)) + 1
+    number = F.conv(F.substring(F.md5(F.concat_ws(":", b.cast("string"), j.cast("string")).cast("binary")), 1, 15), 16, 10).cast("bigint")
+    draws = (spark.range(reps * n).select(b.alias("b"), (number % F.lit(max(n, 1)) + 1).alias("place"))
+             .groupBy("b", "place").agg(F.count(F.lit(1)).alias("times")))
+    every = numbered.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(reps)).cast("array<bigint>"))).join(draws, ["b", "place"], "left")
+
+    # Sums around the mean of all points: x and y may be large.
+    center = numbered.agg(F.avg("x").alias("x"), F.avg("y").alias("y")).first()
+    every = materialize(every.select("b", "times", (F.col("x") - F.lit(center["x"])).alias("x"), (F.col("y") - F.lit(center["y"])).alias("y")))
+    w, px, py = F.col("times"), F.col("x"), F.col("y")
+    sums = every.where("times IS NOT NULL").groupBy("b").agg(
+        F.sum(w).alias("s"), F.sum(w * px).alias("sx"), F.sum(w * py).alias("sy"), F.sum(w * px * px).alias("sxx"),
+        F.sum(w * px * py).alias("sxy"), F.min("x").alias("low"), F.max("x").alias("high")).where("low < high")
+    slope = (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx"))
+    lines = sums.select("b", slope.alias("slope"), ((F.col("sy") - slope * F.col("sx")) / F.col("s")).alias("intercept"))
+    tested = every.where("times IS NULL").join(lines, "b").withColumn("fitted", F.col("intercept") + F.col("slope") * px)
+    spread = (F.min("y") < F.max("y")) & (F.min("fitted") < F.max("fitted"))
+    scores = tested.groupBy("b").agg(F.sqrt(F.avg(F.pow(py - F.col("fitted"), 2))).alias("rmse"), F.avg(F.abs(py - F.col("fitted"))).alias("mae"),
+                                     F.when(spread, F.pow(F.corr("y", "fitted"), 2)).alias("r2"))
+    return scores.agg(F.lit(n).cast("bigint").alias("n_points"), F.count(F.lit(1)).alias("n_resamples"),
+                      F.avg("rmse").alias("rmse"), F.avg("mae").alias("mae"), F.avg("r2").alias("r2"))
+
+
 def best_span(scores: DataFrame) -> float:
     """Span with the lowest mean out-of-bag RMSE; ties go to the smaller span."""
     row = scores.orderBy(F.bround("rmse", 10), "span").select("span").first()

@@ -169,6 +169,29 @@ def test_leading_singular_matches_numpy(spark):
         assert [got_u[u] for u in used_u] == pytest.approx(list(mat @ v / s[0]), abs=1e-5)
 
 
+@pytest.mark.parametrize("center", [False, True])
+def test_leading_components_match_numpy(spark, center):
+    rng = np.random.default_rng(12)
+    m = np.where(rng.random((90, 60)) < 0.3, rng.normal(size=(90, 60)), 0.0)
+    cells = [(u, 5 * i, float(m[u, i])) for u in range(90) for i in range(60) if m[u, i] != 0]
+    found = X.truncated_svd(spark.createDataFrame(cells, "user_id long, item_id long, value double"), 5, center, block=4)
+    m = m - m.mean(axis=0) if center else m
+    _, s, vt = np.linalg.svd(m)
+    v = vt[:5].T * np.sign(vt[range(5), np.abs(vt[:5]).argmax(axis=1)])
+    assert found.sigmas == pytest.approx(s[:5]) and found.total == pytest.approx((m ** 2).sum()) and found.n_users == 90
+    assert np.array([r["values"] for r in found.items.orderBy("item_id").collect()]) == pytest.approx(v, abs=1e-6)
+    assert np.array([r["values"] for r in found.users.orderBy("user_id").collect()]) == pytest.approx(m @ v / s[:5], abs=1e-6)
+
+
+def test_components_of_matrices_of_low_rank(spark):
+    cells = [(u, i, float((u + 1) * (i + 2))) for u in range(6) for i in range(5)]
+    entries = spark.createDataFrame(cells, "user_id long, item_id long, value double")
+    found = X.truncated_svd(entries, 5)
+    assert found.sigmas == pytest.approx([found.total ** 0.5]) and {len(r["values"]) for r in found.users.collect()} == {1}
+    for none in (entries.limit(0), entries.withColumn("value", F.lit(0.0))):
+        assert X.truncated_svd(none, 5).sigmas == [] and X.leading_singular(none)[0] == 0.0
+
+
 def test_top_unseen_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(int(u), int(i), float(rng.integers(1, 11)) / 2) for u, i in
