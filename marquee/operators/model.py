@@ -7,7 +7,8 @@ prediction(u, i, t) = clamp(mu + b_item(i) + b_user(u) + f(week(t)) - g(rate(i))
 * g(x) = intercept + slope * x is a line through, per popularity rate, the mean
   over items of (clamped prediction without g) minus rating on train.
 * rate(i) = round_half_even(n_i / (max_year - release_year)) where n_i counts the
-  item's rows in the batch being scored and max_year is train's last rating year.
+  item's rows in the batch being scored, or in train, and max_year is train's last
+  rating year.
 
 A fitted model is a few small tables and scalars (``RatingModel``) and can be
 saved as Parquet and loaded back.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import clamp, popularity_rate, utc_year, week_of
-from marquee.operators.biases import item_effects, mean_rating, user_effects
+from marquee.operators.biases import item_effects
 from marquee.operators.joins import attach, materialize
 from marquee.operators.smooth import best_span, bootstrap_span_scores, default_spans, line_fit, loess
 
@@ -78,15 +79,24 @@ class RatingModel:
             "mu double, lam double, span double, max_year int, intercept double, slope double")
 
 
-def with_effects(rows: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
-    """rows + b_item and b_user (null for unknown keys), through skew-safe joins."""
-    out = attach(rows, items.select("item_id", "n", F.col("bias").alias("b_item")), "item_id").drop("n")
-    return attach(out, users.select("user_id", "n", F.col("bias").alias("b_user")), "user_id").drop("n")
+def fit_effects(train: DataFrame, mu: float, lam: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Item effects, user effects, and train with both: user_id, item_id, rating, ts, b_item, b_user.
 
+    The rows meet each effect table once and are written with what they found, for
+    the later terms to be fitted on.
+    """
+    items = item_effects(train, mu, lam)
+    rows = materialize(attach(train.select("user_id", "item_id", "rating", "ts"),
+                              items.select("item_id", "n", F.col("bias").alias("b_item")), "item_id"))
+    left = F.sum(F.col("rating") - F.lit(mu) - F.col("b_item"))
+    users = materialize(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), left.alias("_s"))
+                        .select("user_id", "n", (F.col("_s") / (F.col("n") + F.lit(lam))).alias("bias")))
+    rows = attach(rows, users.select("user_id", "n", F.col("bias").alias("b_user")), "user_id")
+    return items, users, materialize(rows)
 
-def weekly_residual(train: DataFrame, items: DataFrame, users: DataFrame, mu: float) -> DataFrame:
-    """(week, n, residual): mean of rating - mu - b_item - b_user per week."""
-    rows = with_effects(train.select("user_id", "item_id", "rating", "ts"), items, users)
+
+def weekly_residual(rows: DataFrame, mu: float) -> DataFrame:
+    """(week, n, residual): mean of rating - mu - b_item - b_user per week, over rows with their effects."""
     return (rows.groupBy(week_of("ts").alias("week"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.avg(F.col("rating") - F.lit(mu) - F.col("b_item") - F.col("b_user")).alias("residual")))
@@ -94,17 +104,34 @@ def weekly_residual(train: DataFrame, items: DataFrame, users: DataFrame, mu: fl
 
 def item_rates(rows: DataFrame, release_years: DataFrame, max_year: int | None) -> DataFrame:
     """(item_id, n, release_year, age, popularity_rate) from the rows given."""
-    counts = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    return rates_of(rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")), release_years, max_year)
+
+
+def rates_of(counts: DataFrame, release_years: DataFrame, max_year: int | None) -> DataFrame:
+    """The same from the number n of rows of each item."""
     age = (F.lit(max_year).cast("int") - F.col("release_year")).cast("int")
     return (counts.join(release_years, "item_id", "left")
             .select("item_id", "n", "release_year", age.alias("age"),
                     popularity_rate("n", age).alias("popularity_rate")))
 
 
+def train_rates(model: RatingModel) -> DataFrame:
+    """(item_id, n, popularity_rate) counted on train."""
+    return rates_of(model.items.select("item_id", "n"), model.release_years, model.max_year).select("item_id", "n", "popularity_rate")
+
+
 # Weeks of the time curve that tasks receive whole; a century has 5,200.
 MAX_BROADCAST_WEEKS = 100_000
 
 
+def with_time_effect(rows: DataFrame, model: RatingModel, weeks: DataFrame) -> DataFrame:
+    """rows + time_effect; ``weeks`` holds the weeks of the rows."""
+    curve = materialize(model.time_curve(weeks))
+    if curve.count() <= MAX_BROADCAST_WEEKS:
+        curve = F.broadcast(curve)
+    return rows.join(curve, "week", "left")
+
+
 def base_prediction(rows: DataFrame, model: RatingModel, items: DataFrame | None = None,
                     unknown: float | None = None) -> DataFrame:
     """rows + week, b_item, b_user, known_item, known_user, time_effect and the unclamped mu + b + f.
@@ -121,21 +148,17 @@ def base_prediction(rows: DataFrame, model: RatingModel, items: DataFrame | None
     scored = scored.withColumns({"known_user": F.col("b_user").isNotNull(), "known_item": F.col("b_item").isNotNull()})
     if unknown is not None:
         scored = scored.fillna(unknown, ["b_item", "b_user"])
-    curve = materialize(model.time_curve(rows.select("week")))
-    if curve.count() <= MAX_BROADCAST_WEEKS:
-        curve = F.broadcast(curve)
-    scored = scored.join(curve, "week", "left")
+    scored = with_time_effect(scored, model, rows.select("week"))
     return scored.withColumn("_base", F.lit(model.mu) + F.col("b_item") + F.col("b_user") + F.col("time_effect"))
 
 
-def popularity_points(train: DataFrame, model: RatingModel) -> DataFrame:
-    """(popularity_rate, n_items, diff): per rate, the mean over items of
-    mean clamped prediction minus mean rating, on train."""
-    scored = base_prediction(train.select("user_id", "item_id", "rating", "ts"), model)
-    per_item = scored.groupBy("item_id").agg(
-        (F.avg(clamp(F.col("_base"))) - F.avg("rating")).alias("d"))
-    rates = item_rates(train, model.release_years, model.max_year)
-    return (per_item.join(rates, "item_id")
+def popularity_points(rows: DataFrame, model: RatingModel) -> DataFrame:
+    """(popularity_rate, n_items, diff): per rate, the mean over items of mean clamped
+    prediction minus mean rating, on the train rows with their effects."""
+    scored = with_time_effect(rows.withColumn("week", week_of("ts")), model, model.weekly)
+    base = F.lit(model.mu) + F.col("b_item") + F.col("b_user") + F.col("time_effect")
+    per_item = scored.groupBy("item_id").agg((F.avg(clamp(base)) - F.avg("rating")).alias("d"))
+    return (per_item.join(train_rates(model), "item_id")
             .where(F.col("popularity_rate").isNotNull())
             .groupBy("popularity_rate")
             .agg(F.count(F.lit(1)).alias("n_items"), F.avg("d").alias("diff")))
@@ -155,31 +178,33 @@ def fit(train: DataFrame, items_catalog: DataFrame, lam: float, span: float | No
     ``items_catalog`` holds item_id and release_year (the parsed catalog).
     Without a ``span`` it is tuned on ``reps`` bootstrap resamples of the weeks.
     """
-    train = train.select("user_id", "item_id", "rating", "ts")
-    mu, _ = mean_rating(train)
-    items = item_effects(train, mu, lam)
-    users = user_effects(train, items, mu, lam)
-    max_year = train.agg(F.max(utc_year("ts")).alias("y")).first()["y"]
-    weekly = materialize(weekly_residual(train, items, users, mu))
+    scalars = train.agg(F.avg("rating").alias("mu"), F.max(utc_year("ts")).alias("y")).first()
+    mu, max_year = scalars["mu"], scalars["y"]
+    items, users, rows = fit_effects(train, mu, lam)
+    weekly = materialize(weekly_residual(rows, mu))
     if span is None:
         span = best_span(bootstrap_span_scores(train.sparkSession, weekly, default_spans(), reps=reps, seed=seed,
                                                x="week", y="residual"))
     model = RatingModel(mu=mu, lam=lam, span=span, max_year=max_year, items=items, users=users,
                         weekly=weekly, release_years=items_catalog.select("item_id", "release_year"))
-    model.popularity = materialize(popularity_points(train, model))
+    model.popularity = materialize(popularity_points(rows, model))
     _, model.intercept, model.slope = popularity_line(model.popularity)
     return model
 
 
-def predict(rows: DataFrame, model: RatingModel, unknown: float | None = None) -> DataFrame:
+def predict(rows: DataFrame, model: RatingModel, unknown: float | None = None, popularity: str = "batch") -> DataFrame:
     """rows + week, popularity_rate, prediction (clamped once), prediction_no_popularity and unclamped.
 
-    The popularity rate is counted over the scored rows, as a batch. Users and
+    The popularity rate is counted over the scored rows with ``popularity='batch'``,
+    and over train with ``'train'``, where no prediction depends on other rows. Users and
     items that the model lacks have the effect ``unknown``; without one their
     prediction is null. The rates travel with the item effects, so the rows meet
     the items once.
     """
-    rates = item_rates(rows, model.release_years, model.max_year).select("item_id", "n", "popularity_rate")
+    if popularity not in ("batch", "train"):
+        raise ValueError("popularity is 'batch' or 'train'")
+    rates = (train_rates(model) if popularity == "train" else
+             item_rates(rows, model.release_years, model.max_year).select("item_id", "n", "popularity_rate"))
     effects = rates.join(model.items.select("item_id", F.col("bias").alias("b_item")), "item_id", "left")
     base = base_prediction(rows, model, materialize(effects), unknown)
     if model.intercept is None or model.slope is None:

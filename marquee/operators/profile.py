@@ -38,6 +38,24 @@ def profile_by(rows: DataFrame, key: str | list[str]) -> DataFrame:
                                    std_error("rating").alias("se"))
 
 
+def star_counts(rows: DataFrame) -> DataFrame:
+    """Per item and star value: c, the number of its ratings.
+
+    Items have few star values, so profiles by an attribute of the catalog join it to
+    these counts instead of to every rating.
+    """
+    return rows.groupBy("item_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+
+
+def profile_counts(counts: DataFrame, key: str) -> DataFrame:
+    """The same as ``profile_by`` of the ratings that ``counts`` (rating, c) stands for."""
+    c, rating, n = F.col("c"), F.col("rating"), F.col("n")
+    mean = F.col("_s") / n
+    variance = F.greatest(F.col("_ss") - n * mean * mean, F.lit(0.0)) / (n - 1)
+    sums = counts.groupBy(key).agg(F.sum(c).alias("n"), F.sum(c * rating).alias("_s"), F.sum(c * rating * rating).alias("_ss"))
+    return sums.select(key, "n", mean.alias("mean_rating"), F.when(n > 1, F.sqrt(variance / n)).alias("se"))
+
+
 def item_profile(rows: DataFrame) -> DataFrame:
     """Per item: n, mean, se, with title, genres and release year (constant per item)."""
     return (rows.groupBy("item_id")
@@ -130,8 +148,13 @@ def item_popularity(rows: DataFrame, max_year: int | None) -> DataFrame:
 
 def mean_by_popularity(rows: DataFrame, max_year: int | None) -> DataFrame:
     """Per popularity rate: n_items and the unweighted mean of item means."""
-    per_item = (rows.groupBy("item_id").agg(F.first("release_year").alias("release_year"),
-                                            F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m_i")))
+    return item_means_by_popularity(
+        rows.groupBy("item_id").agg(F.first("release_year").alias("release_year"), F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m_i")),
+        max_year)
+
+
+def item_means_by_popularity(per_item: DataFrame, max_year: int | None) -> DataFrame:
+    """The same from each item's release_year, number n of ratings and mean m_i."""
     age = (F.lit(max_year).cast("int") - F.col("release_year")).cast("int")
     return (per_item.withColumn("popularity_rate", popularity_rate("n", age))
             .where(F.col("popularity_rate").isNotNull())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from marquee.functions.columns import clamp, utc_year
 from marquee.operators.biases import item_effects, mean_rating, user_effects
 from marquee.operators.joins import attach, materialize
 from marquee.operators.recommend import top_unseen
+from marquee.operators.smooth import loess_band
 from marquee.plans import modeling as modeling_sql
 from marquee.plans.common import DEFAULT_LAMBDA, TITLE_YEAR_CTE, parsed_items, saved_train
 from marquee.plans.modeling import _fit_fixed
+from marquee.plans.profiling import items_by_year, weekly_rating
 
 
 def residual_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ def residual_entries_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entries(train: DataFrame, model: M.RatingModel) -> DataFrame:
-    return M.predict(train, model).groupBy("user_id", "item_id").agg(
+    return M.predict(train, model, popularity="train").groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("rating") - F.col("prediction")).alias("residual"))
 
 
@@ -128,6 +132,32 @@ def residual_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return _factor_rows(sdev, scores, items, "sdev")
 
 
+def residual_components(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` leading principal components of the residual matrix, with the share of variance each explains.
+
+    One row for each component and item (its loading) and each component and user (its score).
+    """
+    entries = residual_entries_table(spark, data_dir).select("user_id", "item_id", F.col("residual").alias("value"))
+    found = X.truncated_svd(entries, k, center=True)
+    freedom = max(found.n_users - 1, 1)
+    sigmas = F.lit(found.sigmas).cast("array<double>")
+    both = (found.items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.posexplode("values").alias("at", "value"))
+            .union(found.users.select(F.lit("user"), "user_id", F.posexplode(F.zip_with("values", sigmas, lambda u, sigma: u * sigma)))))
+    sigma = sigmas[F.col("at")]
+    return both.select((F.col("at") + 1).alias("component"), "side", "id", "value", (sigma / F.lit(freedom ** 0.5)).alias("sdev"),
+                       (sigma * sigma / F.lit(found.total or 1.0)).alias("share"))
+
+
+def loess_bands(spark: SparkSession, data_dir: str, span: float = 0.2) -> DataFrame:
+    """95% confidence bands of the three LOESS trends: weekly mean ratings, ratings per item by release year
+    (on a square-root scale), and weekly hold-out errors."""
+    curves = {"weekly_rating": (weekly_rating(spark, data_dir), "week", "mean_rating"),
+              "release_year": (items_by_year(spark, data_dir), "release_year", "v"),
+              "weekly_error": (R.by_week(residual_table(spark, data_dir)), "week", "diff")}
+    bands = [loess_band(spark, points, span, x=x, y=y).select(F.lit(name).alias("trend"), "*") for name, (points, x, y) in curves.items()]
+    return reduce(DataFrame.union, bands)
+
+
 def factor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE with and without the leading residual factor added to the prediction: n, rmse_base, rmse_factor."""
     train, holdout, model = _fit_fixed(spark, data_dir)

@@ -13,7 +13,7 @@ from marquee.functions.columns import utc_year
 from marquee.operators import biases as B
 from marquee.operators import model as M
 from marquee.operators.joins import materialize
-from marquee.operators.smooth import best_span, bootstrap_span_scores, default_spans, line_fit, loess
+from marquee.operators.smooth import best_span, bootstrap_line_scores, bootstrap_span_scores, default_spans, line_fit, loess
 from marquee.plans.common import (
     BIASES_CTES,
     DEFAULT_LAMBDA,
@@ -178,9 +178,7 @@ def weekly_residual(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM
     """Per week: mean of what the item and user effects leave in train."""
     train = saved_train(spark, data_dir)
     mu, _ = B.mean_rating(train)
-    items = B.item_effects(train, mu, lam)
-    users = B.user_effects(train, items, mu, lam)
-    return M.weekly_residual(train, items, users, mu)
+    return M.weekly_residual(M.fit_effects(train, mu, lam)[2], mu)
 
 
 def span_tuning(spark: SparkSession, data_dir: str, reps: int = 25, seed: int = 1) -> DataFrame:
@@ -219,6 +217,11 @@ def popularity_correction(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_points", "intercept", "slope")
 
 
+def popularity_line_error(spark: SparkSession, data_dir: str, reps: int = 25) -> DataFrame:
+    """How far the popularity line is off at points it was not fitted to, over bootstrap resamples."""
+    return bootstrap_line_scores(_fit_fixed(spark, data_dir)[2].popularity, reps, x="popularity_rate", y="diff")
+
+
 # ---- scoring -------------------------------------------------------------------
 
 _PREDICT_COLUMNS = ["user_id", "item_id", "rating", "ts", "week", "popularity_rate", "prediction"]
@@ -235,6 +238,23 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_holdout(spark, data_dir).select(*_PREDICT_COLUMNS)
 
 
+def predict_without_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hold-out predictions with popularity counted on train, so each depends on its own row only.
+
+    The predictions and a table ``rmse`` that compares their error with that of
+    batch-wise popularity are saved under ``out_dir``, by default a new shared folder.
+    """
+    root = (out_dir or fresh_dir(spark, "predictions")).rstrip("/")
+    _, holdout, model = _fit_fixed(spark, data_dir)
+    M.predict(holdout, model, popularity="train").select(
+        "user_id", "item_id", "rating", "ts", "popularity_rate", "prediction").write.parquet(f"{root}/predictions")
+    scored = spark.read.parquet(f"{root}/predictions")
+    errors = [M.rmse_summary(rows).select(F.lit(name).alias("popularity"), "*")
+              for name, rows in (("train", scored), ("batch", M.predict(holdout, model)))]
+    errors[0].union(errors[1]).write.parquet(f"{root}/rmse")
+    return scored
+
+
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE with the counts of scored and unscored rows."""
     return M.rmse_summary(scored_holdout(spark, data_dir))
@@ -315,8 +335,23 @@ _MODEL = MODEL_CTES.replace("{title_year}", TITLE_YEAR_CTE.strip())
 
 POPULARITY_RESIDUAL_SQL = f"WITH {_MODEL} SELECT * FROM pop_points"
 POPULARITY_CORRECTION_SQL = f"WITH {_MODEL} SELECT n_points, intercept, slope FROM pop_line"
+POPULARITY_LINE_ERROR_SQL = f"""WITH {_MODEL},
+pts AS (SELECT row_number() OVER (ORDER BY popularity_rate) - 1 AS place, CAST(popularity_rate AS DOUBLE) AS x, diff AS y FROM pop_points),
+size AS (SELECT count(*) AS n FROM pts),
+draws AS (SELECT b, CAST('0x' || left(md5(b || ':' || j), 15) AS BIGINT) % n AS place
+          FROM size, unnest(range(1, 26)) AS t(b), unnest(range(1, n + 1)) AS u(j)),
+lines AS (SELECT b, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept FROM draws JOIN pts USING (place)
+          GROUP BY b HAVING count(DISTINCT x) > 1),
+tested AS (SELECT b, y, intercept + slope * x AS fitted FROM lines, pts
+           WHERE NOT EXISTS (SELECT 1 FROM draws WHERE draws.b = lines.b AND draws.place = pts.place)),
+scores AS (SELECT b, sqrt(avg(power(y - fitted, 2))) AS rmse, avg(abs(y - fitted)) AS mae,
+                  CASE WHEN min(y) < max(y) AND min(fitted) < max(fitted) THEN power(corr(y, fitted), 2) END AS r2 FROM tested GROUP BY b)
+SELECT (SELECT n FROM size) AS n_points, count(*) AS n_resamples, avg(rmse) AS rmse, avg(mae) AS mae, avg(r2) AS r2 FROM scores"""
 PREDICT_SQL = f"""WITH {_MODEL}
 SELECT user_id, item_id, rating, ts, week, popularity_rate, prediction FROM scored"""
+# The rates of hold-out items counted on train.
+PREDICT_WITHOUT_BATCH_SQL = "WITH " + _MODEL.replace("FROM ho GROUP BY item_id", "FROM train GROUP BY item_id") + """
+SELECT user_id, item_id, rating, ts, popularity_rate, prediction FROM scored"""
 RMSE_SQL = f"""WITH {_MODEL}
 SELECT sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction, 2) END)) AS rmse,
        count(prediction) AS n_scored, count(*) - count(prediction) AS n_unscored FROM scored"""

@@ -185,10 +185,10 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated items missing from the catalog, their rating volume, and whether a
     landed catalog line would add them."""
     ratings = read_ratings(spark, data_dir)
-    orphans = (ratings.join(read_movies(spark, data_dir).select("item_id").distinct(), "item_id", "left_anti")
-               .groupBy("item_id")
+    orphans = (ratings.groupBy("item_id")
                .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"),
-                    F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+                    F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+               .join(read_movies(spark, data_dir).select("item_id").distinct(), "item_id", "left_anti"))
     landed = (L.scan_item_lines(read_catalog_lines(spark, data_dir)).where(F.col("valid"))
               .select("item_id").distinct().withColumn("_landed", F.lit(True)))
     return (orphans.join(landed, "item_id", "left")

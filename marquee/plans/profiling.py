@@ -14,7 +14,7 @@ from marquee.functions.columns import utc_year, week_of
 from marquee.operators import profile as P
 from marquee.operators.model import item_rates
 from marquee.operators.smooth import confidence_band, line_fit, loess
-from marquee.plans.common import TITLE_YEAR_CTE, parsed_items, profiled, train_rows
+from marquee.plans.common import TITLE_YEAR_CTE, parsed_items, train_rows
 from marquee.session import fresh_dir
 from marquee.sources.tables import read_rated
 
@@ -36,8 +36,16 @@ FROM prof"""
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row summary of the rated data."""
-    return P.summary(profiled(spark, data_dir))
+    """One-row summary of the rated data; the catalog meets the rated items only."""
+    rows, year = read_rated(spark, data_dir), utc_year("ts")
+    ratings = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("mean_rating"), F.count_distinct("user_id").alias("n_users"),
+                       F.min(year).alias("first_rating_year"), F.max(year).alias("last_rating_year"))
+    items = rows.select("item_id").distinct().join(parsed_items(spark, data_dir), "item_id", "left").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        (F.count_distinct("genres") + F.max(F.when(F.col("genres").isNull(), 1).otherwise(0))).alias("n_genres"),
+        F.min("release_year").alias("min_release_year"), F.max("release_year").alias("max_release_year"))
+    return ratings.crossJoin(items).select(  # one row each
+        "n_rows", "mean_rating", "n_users", "n_items", "n_genres", "min_release_year", "max_release_year", "first_rating_year", "last_rating_year")
 
 
 ITEM_PROFILE_SQL = f"""WITH {PROFILED_CTES}
@@ -173,8 +181,10 @@ FROM rated_items WHERE popularity_rate IS NOT NULL GROUP BY popularity_rate"""
 
 def rating_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean of item means per popularity rate."""
-    rows = profiled(spark, data_dir)
-    return P.mean_by_popularity(rows, _max_year(rows))
+    rows = read_rated(spark, data_dir)
+    per_item = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m_i"))
+    years = parsed_items(spark, data_dir).select("item_id", "release_year")
+    return P.item_means_by_popularity(per_item.join(years, "item_id"), _max_year(rows))
 
 
 GENRE_COVERAGE_SQL = f"""WITH {PROFILED_CTES},
@@ -185,9 +195,15 @@ SELECT CAST(100000 AS BIGINT) AS min_n, count(CASE WHEN n >= 100000 THEN 1 END)
 FROM g"""
 
 
+def _genre_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre string: n, mean_rating, se."""
+    genres = parsed_items(spark, data_dir).select("item_id", "genres")
+    return P.profile_counts(P.star_counts(read_rated(spark, data_dir)).join(genres, "item_id", "left"), "genres")
+
+
 def genre_coverage(spark: SparkSession, data_dir: str, min_n: int = 100000) -> DataFrame:
     """How many genre strings reach min_n ratings and the fraction of ratings they cover."""
-    return P.coverage(P.genre_groups(profiled(spark, data_dir)), min_n)
+    return P.coverage(_genre_groups(spark, data_dir), min_n)
 
 
 GENRE_INTERVALS_SQL = f"""WITH {PROFILED_CTES},
@@ -200,7 +216,7 @@ FROM g"""
 
 def genre_intervals(spark: SparkSession, data_dir: str, min_n: int = 100000) -> DataFrame:
     """Mean +- 2 se for each genre string with at least min_n ratings, ranked by mean."""
-    groups = P.genre_groups(profiled(spark, data_dir)).where(F.col("n") >= F.lit(min_n))
+    groups = _genre_groups(spark, data_dir).where(F.col("n") >= F.lit(min_n))
     out = (groups.withColumn("lower", F.col("mean_rating") - 2 * F.col("se"))
            .withColumn("upper", F.col("mean_rating") + 2 * F.col("se")))
     return P.global_rank(out, [F.col("mean_rating").asc(), F.col("genres").asc_nulls_last()], "rank")
@@ -378,7 +394,7 @@ def approx_item_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_release_year_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year: exact item count and approximate quartiles of sqrt(ratings per item)."""
-    values = P.sqrt_counts_by_year(profiled(spark, data_dir))
+    values = items_by_year(spark, data_dir)
     q = F.percentile_approx("v", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (values.groupBy("release_year")
             .agg(F.count(F.lit(1)).alias("n_items"), q.alias("_q"))

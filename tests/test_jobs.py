@@ -76,6 +76,33 @@ def test_residual_factor_keeps_the_base_error(spark, sf0001):
     assert abs(both.rmse_factor - both.rmse_base) < 0.2
 
 
+def test_predictions_without_a_batch_report_both_errors(spark, sf0001):
+    root = fresh_dir(spark, "test-predictions")
+    scored = modeling.predict_without_batch(spark, sf0001, root)
+    errors = {r.popularity: r for r in spark.read.parquet(f"{root}/rmse").collect()}
+    assert errors["batch"].rmse == pytest.approx(modeling.rmse(spark, sf0001).first().rmse)
+    assert errors["train"].n_scored == scored.count()
+
+
+def test_bands_lie_around_their_trends(spark, sf0001):
+    bands = diagnostics.loess_bands(spark, sf0001)
+    found = {(r.trend, r.k): r for r in bands.collect()}
+    assert len(found) == 240 and all(r.lower < r.fitted < r.upper for r in found.values())
+    for name, trend, x in (("weekly_rating", profiling.loess_smooth(spark, sf0001), "week"),
+                           ("release_year", profiling.profile_trends(spark, sf0001).where("trend = 'release_year'"), "x")):
+        ends = trend.orderBy(x).collect()
+        assert [found[name, 1].fitted, found[name, 80].fitted] == pytest.approx([ends[0].fitted, ends[-1].fitted])
+
+
+def test_first_component_is_the_leading_one(spark, sf0001):
+    parts = diagnostics.residual_components(spark, sf0001)
+    first = {(r.side, r.id): (r.value, r.sdev) for r in diagnostics.residual_pca(spark, sf0001).collect()}
+    got = {(r.side, r.id): (r.value, r.sdev) for r in parts.where("component = 1").collect()}
+    assert got.keys() == first.keys() and all(got[k] == pytest.approx(first[k], abs=1e-4) for k in got)
+    shares = [r.share for r in parts.groupBy("component").agg(F.first("share").alias("share")).orderBy("component").collect()]
+    assert len(shares) == 5 and shares == sorted(shares, reverse=True) and sum(shares) <= 1
+
+
 def test_residual_entries_and_fixed_effects_name_every_key(spark, sf0001):
     train = modeling.train_rows(spark, sf0001)
     entries = diagnostics.residual_entries(spark, sf0001)

@@ -55,7 +55,9 @@ CASES = [
 MODEL_CASES = [
     (modeling.popularity_residual, modeling.POPULARITY_RESIDUAL_SQL),
     (modeling.popularity_correction, modeling.POPULARITY_CORRECTION_SQL),
+    (modeling.popularity_line_error, modeling.POPULARITY_LINE_ERROR_SQL),
     (modeling.predict, modeling.PREDICT_SQL),
+    (modeling.predict_without_batch, modeling.PREDICT_WITHOUT_BATCH_SQL),
     (modeling.rmse, modeling.RMSE_SQL),
     (modeling.score_landed_ratings, modeling.SCORE_LANDED_RATINGS_SQL),
     (modeling.rmse_ablation, modeling.RMSE_ABLATION_SQL),
