@@ -12,7 +12,7 @@ from marquee.plans.preparation import ITEM_PARTS_CTE
 from marquee.session import fresh_dir
 from marquee.sources import lines as L
 from marquee.sources import store
-from marquee.sources.tables import MOVIES_SCHEMA, read_catalog_lines, read_movies, read_rating_lines, read_ratings
+from marquee.sources.tables import read_catalog_lines, read_movies, read_rating_lines, read_ratings
 
 NEW_ROWS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -23,6 +23,10 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()), T.StructField("status", T.StringType()),
 ])
+ITEMS_SCHEMA = T.StructType([
+    T.StructField("item_id", T.LongType()), T.StructField("title", T.StringType()), T.StructField("genres", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()), T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+])
 FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 # Status of each landed rating line in SQL (CTE `classified`).
@@ -102,32 +106,37 @@ WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = f.user_id AND r.item
                   AND r.rating = f.rating AND r.ts = f.ts)"""
 
 
+def _new_files(spark: SparkSession, lines: DataFrame, root: str) -> tuple[int, DataFrame]:
+    """The number of this batch and the lines of files that no finished batch has seen."""
+    batch = store.next_batch(spark, f"{root}/files")
+    return batch, lines.join(store.read_batches(spark, f"{root}/files", FILES_SCHEMA, below=batch), "file_name", "left_anti")
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, history: DataFrame, store_dir: str) -> DataFrame:
     """Append the new distinct valid ratings of ``lines`` to the store and return those of this call.
 
-    The store folder keeps three batch logs: ``appended`` (new history rows),
+    The store folder keeps three tables in batches: ``appended`` (new history rows),
     ``quarantine`` (invalid lines with their reason) and ``files`` (landed files
     already ingested). Lines of files ingested before are skipped, so a rerun
-    appends nothing. A call that was stopped is made up for by the next one: it
-    writes the same batch again, and readers take one attempt of each batch.
+    appends nothing. ``files`` is written last and readers leave out batches that it
+    lacks; so a call that was stopped doesn't count, and the next one writes its batch anew.
     """
     root = store_dir.rstrip("/")
-    batch = len(store.committed_batches(spark, f"{root}/files"))
-    done = store.read_batches(spark, f"{root}/files", FILES_SCHEMA)
-    todo = lines.join(done, "file_name", "left_anti")
+    batch, todo = _new_files(spark, lines, root)
     classified = L.classify_rating_lines(todo)
     store.write_batch(classified.where(F.col("status") != "valid").select(*QUARANTINE_SCHEMA.fieldNames()),
                       f"{root}/quarantine", batch)
     copies = first_copies(classified.where(F.col("status") == "valid"))
     appended = store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA, below=batch)
-    fresh = new_ratings(copies, history, appended).select(*NEW_ROW_COLUMNS)
-    store.write_batch(fresh, f"{root}/appended", batch)
+    store.write_batch(new_ratings(copies, history, appended).select(*NEW_ROW_COLUMNS), f"{root}/appended", batch)
     store.write_batch(todo.select("file_name").distinct(), f"{root}/files", batch)
-    return store.read_batch(spark, f"{root}/appended", batch, NEW_ROWS_SCHEMA)
+    return spark.read.schema(NEW_ROWS_SCHEMA).parquet(f"{root}/appended/batch={batch}")
 
 
 def appended_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    return store.read_batches(spark, f"{store_dir.rstrip('/')}/appended", NEW_ROWS_SCHEMA)
+    """What all finished calls have appended."""
+    root = store_dir.rstrip("/")
+    return store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA, below=store.next_batch(spark, f"{root}/files"))
 
 
 def current_ratings(spark: SparkSession, history: DataFrame, store_dir: str) -> DataFrame:
@@ -154,25 +163,27 @@ UNION ALL SELECT * FROM old WHERE item_id NOT IN (SELECT item_id FROM latest)"""
 
 
 def upsert_catalog_lines(spark: SparkSession, movies: DataFrame, lines: DataFrame, catalog_root: str) -> DataFrame:
-    """Merge landed item lines into the catalog and write it as the next version.
+    """Merge landed item lines into the catalog and return it.
 
-    ``catalog_root`` holds a versioned ``catalog`` table and a ``quarantine`` log
-    of invalid lines; readers take the newest committed catalog version. Each call
-    starts from that version, the first one from ``movies``.
+    ``catalog_root`` keeps the valid lines (``items``), the invalid ones
+    (``quarantine``) and the files seen, in batches like the ratings' store. The
+    catalog is ``movies`` with the latest valid line of each item in its place.
     """
     root = catalog_root.rstrip("/")
-    scanned = L.scan_item_lines(lines)
-    batch = len(store.committed_batches(spark, f"{root}/quarantine"))
+    batch, todo = _new_files(spark, lines, root)
+    scanned = L.scan_item_lines(todo)
     store.write_batch(scanned.where(~F.col("valid")).select("file_name", "line_no", "line", F.lit("bad_id").alias("status")),
                       f"{root}/quarantine", batch)
-    current = latest_catalog(spark, root)
-    merged = C.upsert(movies if current is None else current, scanned)
-    path = store.write_version(merged, f"{root}/catalog")
-    return store.read_parquet(spark, path, MOVIES_SCHEMA)
+    store.write_batch(scanned.where(F.col("valid")).select(*ITEMS_SCHEMA.fieldNames()), f"{root}/items", batch)
+    store.write_batch(todo.select("file_name").distinct(), f"{root}/files", batch)
+    return current_catalog(spark, movies, root)
 
 
-def latest_catalog(spark: SparkSession, catalog_root: str) -> DataFrame | None:
-    return store.read_latest(spark, f"{catalog_root.rstrip('/')}/catalog", MOVIES_SCHEMA)
+def current_catalog(spark: SparkSession, movies: DataFrame, catalog_root: str) -> DataFrame:
+    """The catalog with every landed item line."""
+    root = catalog_root.rstrip("/")
+    landed = store.read_batches(spark, f"{root}/items", ITEMS_SCHEMA, below=store.next_batch(spark, f"{root}/files"))
+    return C.upsert(movies, landed.withColumn("valid", F.lit(True)))
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:

@@ -1,28 +1,19 @@
-"""Parquet sinks and the folder layouts the jobs share.
+"""Parquet sinks and the folder layout that repeated jobs share.
 
-Two layouts avoid deleting anything that was not written in the same run:
+A table that grows batch by batch is one Parquet folder, partitioned by the number
+of the batch. A batch that was stopped and runs again replaces its own rows, so it
+counts once however often it ran.
 
-* a *versioned table* is a folder of ``version=NNNNNNNNNN`` subfolders; writing
-  adds the next version and readers take the newest committed one;
-* a *batch log* is a folder of ``batch=N/attempt=<id>`` subfolders written by a
-  stream; a replayed batch writes a new attempt, and readers take one committed
-  attempt per batch, so a batch counts once however often it ran.
-
-Folder listing goes through the Hadoop file system of the session, so the same
+Folders are looked up through the Hadoop file system of the session, so the same
 code works on local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"version=(\d+)$")
-_BATCH = re.compile(r"batch=(\d+)$")
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,63 +51,26 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-# ---- versioned tables -------------------------------------------------------
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    versions = []
-    for child in list_children(spark, root):
-        m = _VERSION.search(child.rstrip("/"))
-        if m and is_committed(spark, child):
-            versions.append((int(m.group(1)), child))
-    return max(versions)[1] if versions else None
-
-
-def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Add the next version of a versioned table and return its folder."""
-    spark = df.sparkSession
-    numbers = [int(m.group(1)) for c in list_children(spark, root)
-               if (m := _VERSION.search(c.rstrip("/")))]
-    path = f"{root.rstrip('/')}/version={max(numbers, default=0) + 1:010d}"
-    write_parquet(df, path, partition_by)
-    return path
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    path = latest_version(spark, root)
-    return None if path is None else read_parquet(spark, path, schema)
-
-
-# ---- batch logs -------------------------------------------------------------
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one stream batch's rows as a new attempt folder of that batch."""
-    write_parquet(df, f"{root.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
-
-
-def committed_batches(spark: SparkSession, root: str, below: int | None = None) -> list[str]:
-    """One committed attempt folder per batch (optionally only batches < below)."""
-    chosen = []
-    for child in list_children(spark, root):
-        m = _BATCH.search(child.rstrip("/"))
-        if not m or (below is not None and int(m.group(1)) >= below):
-            continue
-        attempts = sorted(a for a in list_children(spark, child) if is_committed(spark, a))
-        if attempts:
-            chosen.append(attempts[0])
-    return sorted(chosen)
-
+# ---- tables written in batches -------------------------------------------------
 
-def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """The committed attempt of one batch (the one all readers will use)."""
-    for path in committed_batches(spark, root, below=batch_id + 1):
-        if f"batch={batch_id}/" in path:
-            return read_parquet(spark, path, schema)
-    return spark.createDataFrame([], schema)
+def write_batch(df: DataFrame, root: str, batch: int) -> None:
+    """Write the rows of one batch; a batch that runs again replaces what it wrote before."""
+    write_parquet(df, f"{root.rstrip('/')}/batch={batch}", mode="overwrite")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 below: int | None = None) -> DataFrame:
-    paths = committed_batches(spark, root, below)
-    if not paths:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None) -> DataFrame:
+    """The rows of all batches, or of those before ``below``."""
+    if not exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    rows = read_parquet(spark, root, schema)
+    if below is not None:
+        rows = rows.where(F.col("batch") < below)
+    return rows.select(*schema.fieldNames())
+
+
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The number after that of the last batch with rows."""
+    if not exists(spark, root):
+        return 0
+    last = spark.read.parquet(root).agg(F.max("batch")).first()[0]
+    return 0 if last is None else last + 1

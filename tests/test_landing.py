@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import upsert
-from marquee.plans.landing import appended_rows, ingest_lines
+from marquee.plans.landing import appended_rows, ingest_lines, upsert_catalog_lines
 from marquee.session import fresh_dir
 from marquee.sources import store
 from marquee.sources.lines import scan_item_lines
@@ -69,10 +69,23 @@ def test_ingest_after_a_stop_equals_a_clean_run(spark, monkeypatch, stop_after):
     with pytest.raises(KeyboardInterrupt):
         ingest_lines(spark, lines, history, store_dir)
     monkeypatch.undo()
+    assert appended_rows(spark, store_dir).isEmpty()
     assert {tuple(r) for r in ingest_lines(spark, lines, history, store_dir).collect()} == _expected()
     assert {tuple(r) for r in appended_rows(spark, store_dir).collect()} == _expected()
 
 
+def test_catalog_lines_are_merged_once_they_land(spark):
+    movies = spark.createDataFrame([(1, "Old (1990)", "A"), (2, "Keep (1991)", "B")], "item_id long, title string, genres string")
+    # Made-up catalog lines.
+    lines = _lines(spark, [("m1", 1, "1::New (1990)::A|B", 0), ("m2", 1, "3::Added (2000)::", 2), ("m2", 2, "x4::Bad::Z", 2)])
+    root = fresh_dir(spark, "test-catalog")
+    first = upsert_catalog_lines(spark, movies, lines.where("file_name = 'm1'"), root)
+    assert {tuple(r) for r in first.collect()} == {(1, "New (1990)", "A|B"), (2, "Keep (1991)", "B")}
+    for _ in range(2):
+        merged = upsert_catalog_lines(spark, movies, lines, root)
+        assert {tuple(r) for r in merged.collect()} == {(1, "New (1990)", "A|B"), (2, "Keep (1991)", "B"), (3, "Added (2000)", "")}
+
+
 def test_upsert_latest_valid_line_wins_and_is_idempotent(spark):
     movies = spark.createDataFrame([(1, "Old (1990)", "A"), (1, "Old (1990)", "A"), (2, "Keep (1991)", "B")],
                                    "item_id long, title string, genres string")
@@ -97,6 +110,27 @@ def _land(spark, landing, lines_df, names):
         os.utime(target, (stamp, stamp))
 
 
+def test_a_feed_batch_that_runs_again_counts_once(spark, monkeypatch):
+    lines, history = _lines(spark, LINES), spark.createDataFrame(HISTORY, RATINGS_SCHEMA)
+    root = fresh_dir(spark, "test-replay").replace("file:", "")
+    os.makedirs(f"{root}/landing")
+    _land(spark, f"{root}/landing", lines, ["a.dat", "b.dat", "c.dat"])
+    write, stopped = store.write_batch, []
+
+    def stop(df, path, batch):
+        write(df, path, batch)
+        if path.endswith("appended") and batch == 1 and not stopped:
+            stopped.append(batch)
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(store, "write_batch", stop)
+    with pytest.raises(Exception, match="stopped by the test"):
+        feed.run_feed(spark, f"{root}/landing", history, f"{root}/out", f"{root}/ckpt")
+    feed.run_feed(spark, f"{root}/landing", history, f"{root}/out", f"{root}/ckpt")
+    assert sorted(map(tuple, feed.appended_ratings(spark, f"{root}/out").collect())) == sorted(_expected())
+    assert {r.item_id: r.n for r in feed.item_stats(spark, f"{root}/out", history).collect()} == {10: 3, 12: 1, 13: 1}
+
+
 def test_feed_restart_matches_batch_ingest(spark):
     lines, history = _lines(spark, LINES), spark.createDataFrame(HISTORY, RATINGS_SCHEMA)
     root = fresh_dir(spark, "test-feed").replace("file:", "")
