@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.operators import factorize as X
 from marquee.operators import model as M
 from marquee.operators import residuals as R
+from marquee.operators import similar
 from marquee.functions.columns import clamp, utc_year
 from marquee.operators.biases import item_effects, mean_rating, user_effects
 from marquee.operators.joins import attach, materialize
@@ -158,6 +159,11 @@ def loess_bands(spark: SparkSession, data_dir: str, span: float = 0.2) -> DataFr
     return reduce(DataFrame.union, bands)
 
 
+def similar_items(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """For every item, the items whose ratings deviate from the model most alike among the same users."""
+    return similar.similar_items(residual_entries_table(spark, data_dir).withColumnRenamed("residual", "value"), top)
+
+
 def factor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE with and without the leading residual factor added to the prediction: n, rmse_base, rmse_factor."""
     train, holdout, model = _fit_fixed(spark, data_dir)
