@@ -40,7 +40,7 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SPELLED = re.compile(r"([A-Za-z0-9._%+-]{1,64}) ?[(\[] ?at ?[)\]] ?([A-Za-z0-9-]{1,64}(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]{1,64})+)")
+_SPELLED_HOST = re.compile(r"[(\[] ?at ?[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]++)+")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _OTHER_CARD = re.compile(r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,14}(?![0-9A-Za-z])")
 _IPV6 = re.compile(r"(?<![0-9A-Za-z:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![0-9A-Za-z:])")
@@ -101,7 +101,14 @@ def well_formed(text: str) -> list[tuple[str, int, int]]:
 def loose(text: str) -> Iterator[tuple[str, int, int]]:
     """Candidates that only may be personal data."""
     if "(at" in text or "[at" in text or "( at" in text or "[ at" in text:
-        yield from (("email", *m.span()) for m in _SPELLED.finditer(text))
+        free = 0
+        for host in _SPELLED_HOST.finditer(text):
+            end = start = host.start() - (text[host.start() - 1:host.start()] == " ")
+            while start > free and text[start - 1] in _LOCAL:
+                start -= 1
+            if start < end:
+                yield "email", start, host.end()
+            free = host.end()
     for region in _NUMBERS.finditer(text):
         a, b = max(region.start() - 1, 0), region.end()
         yield from (("phone", *m.span()) for m in _LOCAL_PHONE.finditer(text, a, b))
@@ -199,10 +206,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strict = well_formed(text)
             found = [{"kind": k, "start": a, "end": b, "strict": True, "votes": " ".join(map(str, votes(text, k, a, b, True)))}
                      for k, a, b in strict]
-            taken = [(a, b) for _, a, b in strict]
+            taken = S.Taken((a, b) for _, a, b in strict)
             for k, a, b in loose(text):
-                if all(b <= c or d <= a for c, d in taken):
-                    taken.append((a, b))
+                if taken.take(a, b):
                     found.append({"kind": k, "start": a, "end": b, "strict": False, "votes": " ".join(map(str, votes(text, k, a, b, False)))})
             out.append(found)
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.list_(pa.struct(

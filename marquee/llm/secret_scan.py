@@ -22,7 +22,8 @@ gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,14 +77,14 @@ def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
     more += [(rank, kind, (m.span(m.re.groups) for m in rule.finditer(text)))
              for rank, (kind, rule) in enumerate(_MORE.items(), start=4) if _MARKS[kind] in text]
     for rank, kind, spans in more:
-        found += [(start, rank, kind, end) for start, end in spans if not any(a <= start and end <= b for a, _, _, b in found)]
+        found += [(start, rank, kind, end) for start, end in S.not_within(spans, [(a, b) for a, _, _, b in found])]
     return sorted(found)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], find: Callable) -> Iterator[pa.RecordBatch]:
     kind = pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int64())])
     for batch in batches:
-        found = [[dict(zip(("start", "rank", "kind", "end"), f)) for f in find_secrets(t.as_py())] for t in batch.column("text")]
+        found = [[dict(zip(("start", "rank", "kind", "end"), f)) for f in find(t.as_py())] for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays([batch.column("blob"), pa.array(found, pa.list_(kind))], ["blob", "findings"])
 
 
@@ -95,11 +96,12 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def scan(files: DataFrame, ledger: str, text: str = "text", path: tuple[str, ...] = ("doc_id",),
-         rules: str = RULES_VERSION) -> DataFrame:
+         rules: str = RULES_VERSION, find: Callable[[str], list[tuple[int, int, str, int]]] = find_secrets) -> DataFrame:
     """Scan what the ledger lacks; return the columns ``path`` and ``findings`` for every row.
 
     ``files`` has a row for each version of each file. ``findings`` is an array
-    of start, rank, kind and end.
+    of start, rank, kind and end, as ``find`` returns them for a text; ``rules``
+    names the version of ``find``.
     """
     spark = files.sparkSession
     ship_package(spark)
@@ -108,7 +110,7 @@ def scan(files: DataFrame, ledger: str, text: str = "text", path: tuple[str, ...
     known = read_ledger(spark, ledger).where(F.col("rules") == rules)
     # Copies are dropped before the join, within each task first, so a text with many copies crowds no task.
     unseen = rows.select("blob", "text").dropDuplicates(["blob"]).join(known.select("blob"), "blob", "left_anti")
-    (unseen.mapInArrow(_scan, f"blob binary, findings {_FINDINGS}").select("blob", F.lit(rules).alias("rules"), "findings")
+    (unseen.mapInArrow(partial(_scan, find=find), f"blob binary, findings {_FINDINGS}").select("blob", F.lit(rules).alias("rules"), "findings")
      .write.parquet(f"{ledger.rstrip('/')}/scan-{fresh_dir(spark, 'x').rsplit('-', 1)[1]}"))
     found = read_ledger(spark, ledger).where((F.col("rules") == rules) & (F.size("findings") > 0)).dropDuplicates(["blob"])
     return (rows.select("row", "blob").join(found.select("blob", "findings"), "blob", "left")

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from marquee.session import ship_package
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_TAG = re.compile(r"""<(/?[a-zA-Z][a-zA-Z0-9]*|[!?])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+_OPEN = re.compile(r"<(/?[a-zA-Z][a-zA-Z0-9]*|[!?])")
+_REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+_HREF = re.compile(r"""(?<![\w-])href\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: The ends of elements whose content isn't markup.
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("title", "script", "style", "template", "noscript")}
 _SPACE = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
 #: Elements that stay within a line of text.
@@ -37,18 +38,51 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s s
 FIELDS = ("record_id", "warc_type", "refers_to", "target_uri", "date", "content_type", "source_digest", "block_digest", "block")
 
 
-def plain_text(page: str) -> str:
-    """The text a reader sees, one line for each block; the title is left to the metadata."""
-    page = _TITLE.sub(" ", _HIDDEN.sub(" ", page.replace("\r", "")))
-    page = _TAG.sub(lambda m: "" if m[1].strip("/").lower() in INLINE else "\n", _SPACE.sub(" ", page.replace("\n", " ")))
-    return _LINES.sub("\n", _SPACE.sub(" ", html.unescape(page))).strip()
+def tags(page: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and lower-case name of each tag and comment, from left to right.
 
-
-def title_and_links(page: str) -> tuple[str, list[str]]:
-    page = _HIDDEN.sub(" ", page)
-    title = _TITLE.search(page)
-    links = dict.fromkeys(html.unescape(a or b or c).strip() for a, b, c in _LINK.findall(page))
-    return _one_line(html.unescape(title[1])) if title else "", [_one_line(x) for x in links if x]
+    Scripts and the like are one tag, up to their closing tag or the end of the page; so is
+    a title that is closed. Once quotes don't pair up, tags end at the next ``>``. Each of
+    these searches fails once at most, so malformed pages take linear time too.
+    """
+    at, quotes, unclosed = 0, True, set()
+    while m := _OPEN.search(page, at):
+        name = m[1].lower()
+        if page.startswith("<!--", m.start()):
+            end = page.find("-->", m.end())
+            end = len(page) if end < 0 else end + 3
+        else:
+            rest = _REST.match(page, m.end()) if quotes else None
+            quotes = rest is not None
+            end = rest.end() if rest else page.find(">", m.end()) + 1
+            if not end:
+                return
+            if name in _CLOSING and name not in unclosed:
+                close = _CLOSING[name].search(page, end)
+                if close or name != "title":
+                    end = close.end() if close else len(page)
+                else:
+                    unclosed.add(name)
+                    name = ""
+            elif name in unclosed:
+                name = ""
+        yield m.start(), end, name
+        at = end
+
+
+def read_page(page: str) -> tuple[str, list[str], str]:
+    """Title, links and text of a page: the text a reader sees, one line for each block, without the title."""
+    page, title, links, text, at = page.replace("\r", ""), "", {}, [], 0
+    for start, end, name in tags(page):
+        text.append(page[at:start].replace("\n", " "))
+        at = end
+        if name == "title":
+            title = title or page[page.index(">", start) + 1:page.rindex("<", start, end)]
+        elif name == "a" and (m := _HREF.search(page, start, end)):
+            links[_one_line(html.unescape(m[1] or m[2] or m[3] or ""))] = None
+        text.append(" " if name in _CLOSING or page.startswith("<!--", start) else "" if name.strip("/") in INLINE else "\n")
+    text = "".join([*text, page[at:].replace("\n", " ")])
+    return _one_line(html.unescape(title)), [x for x in links if x], _LINES.sub("\n", _SPACE.sub(" ", html.unescape(text))).strip()
 
 
 def _one_line(text: str) -> str:
@@ -64,12 +98,12 @@ def derive(record_id: str, uri: str, date: str, headers: str | None, payload: st
     """The metadata and the conversion record of one response, with the values of ``FIELDS``."""
     payload = payload or ""
     source_digest = source_digest or digest(payload.encode("utf-8", "replace"))
-    title, links = title_and_links(payload)
+    title, links, text = read_page(payload)
     lines = [f"source-payload-digest: {source_digest}", *(f"source-header: {h.strip()}" for h in (headers or "").splitlines() if h.strip())]
     lines += [f"title: {title}"] * bool(title) + [f"outlink: {x}" for x in links]
     out = []
     for kind, content_type, block in (("metadata", "application/warc-fields", "".join(f"{x}\r\n" for x in lines)),
-                                      ("conversion", "text/plain; charset=utf-8", plain_text(payload))):
+                                      ("conversion", "text/plain; charset=utf-8", text)):
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>"
         out.append((own, kind, record_id, uri, date, content_type, source_digest, digest(block.encode("utf-8", "replace")), block))
     return out

@@ -8,9 +8,11 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -253,6 +255,34 @@ def test_derived_records_refer_to_their_source(spark, tmp_path):
     assert sorted(read) == sorted(r.block for r in got.values())
 
 
+@pytest.mark.parametrize("page,title,links,text", [
+    ("a<title>T", "", [], "a\nT"), ("<TITLE>x</title ><title>y</title>z", "x", [], "z"), ("a<!-- <p> -->b<!--c", "", [], "a b"),
+    ('<a title="1>0" href=x>l</a><a data-href=y>', "", ["x"], "l"), ("a<script>b", "", [], "a"), ("1 < 2 <b>3</b> <p 'x>4", "", [], "1 < 2 3 \n4".replace(" \n", "\n")),
+])
+def test_malformed_pages(page, title, links, text):
+    assert web_archive.read_page(page) == (title, links, text)
+
+
+@pytest.mark.parametrize("read,piece", [  # made-up addresses, numbers and tokens
+    (web_archive.read_page, "<a "), (web_archive.read_page, "<title>"), (web_archive.read_page, "<a '"), (web_archive.read_page, "<!--"),
+    (web_archive.read_page, "<script"), (secret_scan.find_secrets, "ghp_" + "a1" * 20 + " "), (lambda t: personal_data_spans(t), "call 212-555-1234 "),
+    (lambda t: personal_data_spans(t), "a.b(at)"), (lambda t: personal_data_spans(t), "x" * 50)])
+def test_a_megabyte_of_anything_takes_seconds(read, piece):
+    start = time.process_time()
+    read(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
+def personal_data_spans(text):
+    batch = pa.RecordBatch.from_pydict({"row": [1], "text": [text]})
+    return next(personal_data._find(iter([batch]))).column("found").to_pylist()[0]
+
+
+def test_long_spelled_addresses_are_found_whole():
+    text = "mail " + "x" * 100 + " (at) site (dot) com"  # made up
+    assert [text[f["start"]:f["end"]] for f in personal_data_spans(text)] == [text[5:]]
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK", 50)
     rng = np.random.default_rng(9)
