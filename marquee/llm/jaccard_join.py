@@ -1,10 +1,10 @@
 """Self-join of documents on the Jaccard similarity of their word n-grams.
 
-Candidates come from a MinHash LSH forest: each document has one MinHash
-signature per tree, and documents meet where the sorted signatures of a tree
-share a prefix. The prefix starts at full length and is shortened until pairs at
-the threshold meet in some tree with the target recall. All candidates are then
-verified on their n-gram sets.
+Candidates come from MinHash signatures, several for each document. Documents meet
+where the first hashes of a signature are equal; their number is the largest with
+which each pair at the threshold meets in some signature with the target recall. So
+a prefix is as long for every document, and its hash stands for it. All candidates
+are then verified on their n-gram sets.
 
 Documents with the same words are one class of copies, and only one of them is
 compared. Groups of candidates are compared in blocks of bounded size, each a

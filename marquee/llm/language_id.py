@@ -36,6 +36,8 @@ SAMPLE_CHARS = 6_000_000
 #: Share of texts of the language that the rejection threshold lets pass, before the margin.
 ACCEPTED_SHARE = 0.999
 MARGIN = 3.0
+#: Bytes of text that are scored at once; each takes about a hundred bytes of memory.
+SLICE_BYTES = 1 << 18
 RESULT = "lang string, score double, accepted boolean"
 
 
@@ -230,7 +232,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, at = batch.column("lang").to_pylist(), 0
-            for piece in texts.slices(batch.column("text")):
+            for piece in texts.slices(batch.column("text"), SLICE_BYTES):
                 bits, letters = shared.value.entropies(piece)
                 lang = np.array([shared.value.languages.index(x) if x in shared.value.languages else -1 for x in labels[at:at + len(piece)]])
                 own = np.flatnonzero((letters > 0) & (lang >= 0))
@@ -265,7 +267,7 @@ def identify(spark: SparkSession, model: LanguageModels, text: Column) -> Column
         m = shared.value
         for batch in batches:
             lang, score, accepted = [], [], []
-            for piece in texts.slices(batch):
+            for piece in texts.slices(batch, SLICE_BYTES):
                 if not m.languages:
                     lang += [UNKNOWN] * len(piece)
                     score += [0.0] * len(piece)
