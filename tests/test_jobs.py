@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.smooth import loess
 from marquee.plans import diagnostics, modeling, pipeline, preparation, profiling
 from marquee.session import fresh_dir
 
@@ -58,6 +59,15 @@ def test_tuned_model_is_saved_and_scores_the_hold_out(spark, sf0001):
     assert len(spans) == 10 and sum(r.chosen for r in spans) == 1
 
 
+def test_time_effect_is_the_curve_of_the_chosen_span(spark, sf0001):
+    rows = modeling.time_effect(spark, sf0001, reps=3).checkpoint()
+    assert {r.span for r in rows.select("span").distinct().collect()} == {
+        r.span for r in modeling.span_tuning(spark, sf0001, reps=3).where("chosen").collect()}
+    span = rows.first().span
+    curve = loess(rows, rows.selectExpr("week AS x0"), span, x="week", y="residual")
+    assert {int(r.x0): r.fitted for r in curve.collect()} == pytest.approx({r.week: r.time_effect for r in rows.collect()})
+
+
 def test_refresh_adds_the_landed_rows(spark, sf0001):
     r = pipeline.refresh_after_landing(spark, sf0001).first()
     assert r.rows_after == r.rows_before + r.appended and r.appended > 0 and r.rmse > 0

@@ -10,7 +10,7 @@ from marquee.operators import biases as B
 from marquee.operators import factorize as X
 from marquee.operators import model as M
 from marquee.operators.joins import attach
-from marquee.operators.profile import coverage, genre_groups
+from marquee.operators.profile import coverage, genre_groups, profile_by, profile_counts, star_counts
 from marquee.operators.recommend import top_unseen
 from marquee.operators.smooth import confidence_band, line_fit, loess, t_quantile
 from marquee.operators.splits import repair_holdout, stratified_sample
@@ -291,3 +291,12 @@ def test_genre_profiles_with_a_low_minimum(spark):
     rows = spark.createDataFrame([("A", 4.0), ("A", 2.0), ("B", 5.0), (None, 1.0), (None, 1.0)], "genres string, rating double")
     found = coverage(genre_groups(rows), 2).first()
     assert (found.n_genres, found.rows_covered, found.fraction) == (2, 4, 0.8)
+
+
+def test_profiles_from_star_counts_equal_those_from_ratings(spark):
+    rows = spark.range(200).selectExpr("id % 9 AS item_id", "(id * id % 10 + 1) / 2 AS rating").union(spark.sql("SELECT 50L, 4D"))
+    group = F.when(F.col("item_id") < 50, F.col("item_id") % 2).alias("group")
+    plain = {r.group: tuple(r)[1:] for r in profile_by(rows.withColumn("group", group), "group").collect()}
+    merged = {r.group: tuple(r)[1:] for r in profile_counts(star_counts(rows).withColumn("group", group), "group").collect()}
+    assert merged.keys() == plain.keys() == {0, 1, None} and merged[None] == plain[None] == (1, 4.0, None)
+    assert all(merged[k] == pytest.approx(plain[k]) for k in (0, 1))
