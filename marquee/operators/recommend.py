@@ -25,8 +25,7 @@ def top_unseen(train: DataFrame, items: DataFrame, users: DataFrame, mu: float,
     ranked = materialize(global_rank(items.select("item_id", "n", "bias"),
                                      [F.col("bias").desc(), F.col("item_id").asc()], "g"))
     n_items = ranked.count()
-    rated = materialize(train.select("user_id", "item_id").distinct()
-                        .join(ranked.select("item_id", "n", "g"), "item_id"))
+    rated = materialize(attach(train.select("user_id", "item_id").distinct(), ranked.select("item_id", "n", "g"), "item_id", "inner"))
     blocks = rated.withColumn("_blk", ((F.col("g") - 1) / F.lit(rank_block)).cast("bigint"))
     per_block = blocks.groupBy("user_id", "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
     by_blk = Window.partitionBy("user_id").orderBy("_blk")

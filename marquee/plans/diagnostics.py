@@ -18,13 +18,13 @@ from marquee.operators.recommend import top_unseen
 from marquee.operators.smooth import loess_band
 from marquee.plans import modeling as modeling_sql
 from marquee.plans.common import DEFAULT_LAMBDA, TITLE_YEAR_CTE, parsed_items, saved_train
-from marquee.plans.modeling import _fit_fixed
+from marquee.plans.modeling import fit_fixed
 from marquee.plans.profiling import items_by_year, weekly_rating
 
 
 def residual_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed hold-out errors with descriptive columns, materialized once."""
-    _, holdout, model = _fit_fixed(spark, data_dir)
+    _, holdout, model = fit_fixed(spark, data_dir)
     scored = M.predict(holdout, model)
     return materialize(R.residual_rows(scored, parsed_items(spark, data_dir), holdout))
 
@@ -89,11 +89,11 @@ def diagnose_residuals(spark: SparkSession, data_dir: str, out_dir: str | None =
 def residual_entries_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per train (user, item): n and mean of rating - full-model prediction, popularity
     rates counted on train."""
-    train, _, model = _fit_fixed(spark, data_dir)
-    return materialize(_entries(train, model))
+    train, _, model = fit_fixed(spark, data_dir)
+    return materialize(train_entries(train, model))
 
 
-def _entries(train: DataFrame, model: M.RatingModel) -> DataFrame:
+def train_entries(train: DataFrame, model: M.RatingModel) -> DataFrame:
     return M.predict(train, model, popularity="train").groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("rating") - F.col("prediction")).alias("residual"))
 
@@ -166,8 +166,8 @@ def similar_items(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
 
 def factor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE with and without the leading residual factor added to the prediction: n, rmse_base, rmse_factor."""
-    train, holdout, model = _fit_fixed(spark, data_dir)
-    sigma, users, items = X.leading_singular(_entries(train, model).withColumnRenamed("residual", "value"))
+    train, holdout, model = fit_fixed(spark, data_dir)
+    sigma, users, items = X.leading_singular(train_entries(train, model).withColumnRenamed("residual", "value"))
     counts = holdout.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     items = materialize(items.select("item_id", F.col("value").alias("_v")).join(counts, "item_id"))
     scored = attach(M.predict(holdout, model), items, "item_id").join(

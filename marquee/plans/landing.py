@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators import catalog as C
-from marquee.operators.landing import NEW_ROW_COLUMNS, first_copies, new_ratings
+from marquee.operators.joins import materialize
+from marquee.operators.landing import NEW_ROW_COLUMNS, RATING_KEY, first_copies, new_ratings
 from marquee.plans.preparation import ITEM_PARTS_CTE
 from marquee.session import fresh_dir
 from marquee.sources import lines as L
@@ -27,7 +28,7 @@ ITEMS_SCHEMA = T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("title", T.StringType()), T.StructField("genres", T.StringType()),
     T.StructField("landed_at", T.TimestampType()), T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
 ])
-FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("withdrawn", T.BooleanType())])
 
 # Status of each landed rating line in SQL (CTE `classified`).
 CLASSIFIED_CTE = r"""txt AS (SELECT *, regexp_replace(line, '\r$', '') AS t FROM rating_lines),
@@ -109,7 +110,18 @@ WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = f.user_id AND r.item
 def _new_files(spark: SparkSession, lines: DataFrame, root: str) -> tuple[int, DataFrame]:
     """The number of this batch and the lines of files that no finished batch has seen."""
     batch = store.next_batch(spark, f"{root}/files")
-    return batch, lines.join(store.read_batches(spark, f"{root}/files", FILES_SCHEMA, below=batch), "file_name", "left_anti")
+    seen = store.read_batches(spark, f"{root}/files", FILES_SCHEMA, below=batch).select("file_name")
+    return batch, lines.join(seen, "file_name", "left_anti")
+
+
+def _withdrawn_files(spark: SparkSession, root: str, below: int) -> DataFrame:
+    return store.read_batches(spark, f"{root}/files", FILES_SCHEMA, below=below).where("withdrawn").select("file_name").distinct()
+
+
+def _appended_below(spark: SparkSession, root: str, batch: int) -> DataFrame:
+    """What the batches before ``batch`` have appended, without the rows of withdrawn files."""
+    rows = store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA, below=batch)
+    return rows.join(_withdrawn_files(spark, root, batch), "file_name", "left_anti").select(*NEW_ROW_COLUMNS)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, history: DataFrame, store_dir: str) -> DataFrame:
@@ -127,16 +139,16 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, history: DataFrame, stor
     store.write_batch(classified.where(F.col("status") != "valid").select(*QUARANTINE_SCHEMA.fieldNames()),
                       f"{root}/quarantine", batch)
     copies = first_copies(classified.where(F.col("status") == "valid"))
-    appended = store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA, below=batch)
+    appended = _appended_below(spark, root, batch)
     store.write_batch(new_ratings(copies, history, appended).select(*NEW_ROW_COLUMNS), f"{root}/appended", batch)
     store.write_batch(todo.select("file_name").distinct(), f"{root}/files", batch)
     return spark.read.schema(NEW_ROWS_SCHEMA).parquet(f"{root}/appended/batch={batch}")
 
 
 def appended_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """What all finished calls have appended."""
+    """What all finished calls have appended, without the rows of withdrawn files."""
     root = store_dir.rstrip("/")
-    return store.read_batches(spark, f"{root}/appended", NEW_ROWS_SCHEMA, below=store.next_batch(spark, f"{root}/files"))
+    return _appended_below(spark, root, store.next_batch(spark, f"{root}/files"))
 
 
 def current_ratings(spark: SparkSession, history: DataFrame, store_dir: str) -> DataFrame:
@@ -152,6 +164,55 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str, store_dir: str | Non
     return ingest_lines(spark, read_rating_lines(spark, data_dir), read_ratings(spark, data_dir), target)
 
 
+# ---- taking a file back --------------------------------------------------------------
+
+def withdraw_file(spark: SparkSession, lines: DataFrame, store_dir: str, file_name: str) -> DataFrame:
+    """Take a landed file back out of the store of ``ingest_lines`` and return what becomes of its ratings.
+
+    ``lines`` holds the landed lines. A rating that another ingested file has too is
+    ``kept`` and gets the first such line as its source; all others leave the history.
+    The file counts as seen from then on, so it is never ingested again. The note that
+    it is withdrawn is written last: a call that was stopped doesn't count.
+    """
+    root = store_dir.rstrip("/")
+    batch = store.next_batch(spark, f"{root}/files")
+    own = _appended_below(spark, root, batch).where(F.col("file_name") == file_name).select(*RATING_KEY)
+    files = store.read_batches(spark, f"{root}/files", FILES_SCHEMA, below=batch)
+    present = (files.where(F.col("file_name") != file_name).groupBy("file_name")
+               .agg(F.max(F.coalesce("withdrawn", F.lit(False))).alias("withdrawn")).where("NOT withdrawn"))
+    others = L.classify_rating_lines(lines.join(present, "file_name", "left_semi")).where(F.col("status") == "valid")
+    sources = first_copies(others.join(own, RATING_KEY, "left_semi"))
+    found = materialize(own.join(sources, RATING_KEY, "left").select(
+        *RATING_KEY, F.col("file_name").isNotNull().alias("kept"), "file_name", "line_no"))
+    # Replaces what a stopped ingest may have left under this number.
+    store.write_batch(spark.createDataFrame([], QUARANTINE_SCHEMA), f"{root}/quarantine", batch)
+    store.write_batch(found.where("kept").select(*NEW_ROW_COLUMNS), f"{root}/appended", batch)
+    store.write_batch(spark.createDataFrame([(file_name, True)], FILES_SCHEMA), f"{root}/files", batch)
+    return found
+
+
+def withdraw_rating_file(spark: SparkSession, data_dir: str, file_name: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Ingest the landed files, then take one back: by default the one that brought most new ratings."""
+    root = store_dir or fresh_dir(spark, "rating-store")
+    appended = ingest_rating_lines(spark, data_dir, root)
+    if file_name is None:
+        largest = appended.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()
+        file_name = largest["file_name"] if largest else ""
+    return withdraw_file(spark, read_rating_lines(spark, data_dir), root, file_name)
+
+
+WITHDRAW_RATING_FILE_SQL = f"""WITH {CLASSIFIED_CTE},
+ingested AS ({INGEST_RATING_LINES_SQL}),
+faulty AS (SELECT file_name FROM ingested GROUP BY file_name ORDER BY count(*) DESC, file_name LIMIT 1),
+others AS (SELECT user_id, item_id, rating, ts, arg_min(file_name, (landed_at, file_name, line_no)) AS file_name,
+                  arg_min(line_no, (landed_at, file_name, line_no)) AS line_no
+           FROM classified WHERE status = 'valid' AND file_name <> (SELECT file_name FROM faulty) GROUP BY ALL)
+SELECT i.user_id, i.item_id, i.rating, i.ts, o.file_name IS NOT NULL AS kept, o.file_name, o.line_no
+FROM ingested i LEFT JOIN others o USING (user_id, item_id, rating, ts) WHERE i.file_name = (SELECT file_name FROM faulty)"""
+
+
+# ---- catalog ---------------------------------------------------------------------------
+
 UPSERT_CATALOG_SQL = f"""WITH {ITEM_PARTS_CTE},
 valid AS (SELECT TRY_CAST(id_text AS BIGINT) AS item_id, title, genres, landed_at, file_name, line_no
           FROM fields WHERE regexp_full_match(id_text, '[0-9]+') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL),

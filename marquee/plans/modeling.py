@@ -30,7 +30,7 @@ from marquee.session import fresh_dir
 from marquee.sources.tables import read_rated
 
 
-def _fit_fixed(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA,
+def fit_fixed(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA,
                span: float = DEFAULT_SPAN) -> tuple[DataFrame, DataFrame, M.RatingModel]:
     """The warm split (checkpointed once), its train and hold-out, and the model fitted on train."""
     train, holdout = saved_split(spark, data_dir)
@@ -208,18 +208,18 @@ def time_effect(spark: SparkSession, data_dir: str, reps: int = 25, seed: int =
 
 def popularity_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per popularity rate: items and the mean over items of clamped prediction minus rating."""
-    return _fit_fixed(spark, data_dir)[2].popularity
+    return fit_fixed(spark, data_dir)[2].popularity
 
 
 def popularity_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line through the popularity residual points: n_points, intercept, slope."""
-    return line_fit(_fit_fixed(spark, data_dir)[2].popularity, x="popularity_rate", y="diff").select(
+    return line_fit(fit_fixed(spark, data_dir)[2].popularity, x="popularity_rate", y="diff").select(
         "n_points", "intercept", "slope")
 
 
 def popularity_line_error(spark: SparkSession, data_dir: str, reps: int = 25) -> DataFrame:
     """How far the popularity line is off at points it was not fitted to, over bootstrap resamples."""
-    return bootstrap_line_scores(_fit_fixed(spark, data_dir)[2].popularity, reps, x="popularity_rate", y="diff")
+    return bootstrap_line_scores(fit_fixed(spark, data_dir)[2].popularity, reps, x="popularity_rate", y="diff")
 
 
 # ---- scoring -------------------------------------------------------------------
@@ -229,7 +229,7 @@ _PREDICT_COLUMNS = ["user_id", "item_id", "rating", "ts", "week", "popularity_ra
 
 def scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out rows scored by the model fitted on train (lam 2.5, span 0.3)."""
-    _, holdout, model = _fit_fixed(spark, data_dir)
+    _, holdout, model = fit_fixed(spark, data_dir)
     return M.predict(holdout, model)
 
 
@@ -245,7 +245,7 @@ def predict_without_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     batch-wise popularity are saved under ``out_dir``, by default a new shared folder.
     """
     root = (out_dir or fresh_dir(spark, "predictions")).rstrip("/")
-    _, holdout, model = _fit_fixed(spark, data_dir)
+    _, holdout, model = fit_fixed(spark, data_dir)
     M.predict(holdout, model, popularity="train").select(
         "user_id", "item_id", "rating", "ts", "popularity_rate", "prediction").write.parquet(f"{root}/predictions")
     scored = spark.read.parquet(f"{root}/predictions")
@@ -331,11 +331,11 @@ scored AS (
   FROM ho h LEFT JOIN item_fx i USING (item_id) LEFT JOIN user_fx u USING (user_id)
             LEFT JOIN f_ho f ON f.x0 = h.week LEFT JOIN ho_rates r USING (item_id))"""
 
-_MODEL = MODEL_CTES.replace("{title_year}", TITLE_YEAR_CTE.strip())
+FITTED_MODEL_CTES = MODEL_CTES.replace("{title_year}", TITLE_YEAR_CTE.strip())
 
-POPULARITY_RESIDUAL_SQL = f"WITH {_MODEL} SELECT * FROM pop_points"
-POPULARITY_CORRECTION_SQL = f"WITH {_MODEL} SELECT n_points, intercept, slope FROM pop_line"
-POPULARITY_LINE_ERROR_SQL = f"""WITH {_MODEL},
+POPULARITY_RESIDUAL_SQL = f"WITH {FITTED_MODEL_CTES} SELECT * FROM pop_points"
+POPULARITY_CORRECTION_SQL = f"WITH {FITTED_MODEL_CTES} SELECT n_points, intercept, slope FROM pop_line"
+POPULARITY_LINE_ERROR_SQL = f"""WITH {FITTED_MODEL_CTES},
 pts AS (SELECT row_number() OVER (ORDER BY popularity_rate) - 1 AS place, CAST(popularity_rate AS DOUBLE) AS x, diff AS y FROM pop_points),
 size AS (SELECT count(*) AS n FROM pts),
 draws AS (SELECT b, CAST('0x' || left(md5(b || ':' || j), 15) AS BIGINT) % n AS place
@@ -347,15 +347,15 @@ tested AS (SELECT b, y, intercept + slope * x AS fitted FROM lines, pts
 scores AS (SELECT b, sqrt(avg(power(y - fitted, 2))) AS rmse, avg(abs(y - fitted)) AS mae,
                   CASE WHEN min(y) < max(y) AND min(fitted) < max(fitted) THEN power(corr(y, fitted), 2) END AS r2 FROM tested GROUP BY b)
 SELECT (SELECT n FROM size) AS n_points, count(*) AS n_resamples, avg(rmse) AS rmse, avg(mae) AS mae, avg(r2) AS r2 FROM scores"""
-PREDICT_SQL = f"""WITH {_MODEL}
+PREDICT_SQL = f"""WITH {FITTED_MODEL_CTES}
 SELECT user_id, item_id, rating, ts, week, popularity_rate, prediction FROM scored"""
 # The rates of hold-out items counted on train.
-PREDICT_WITHOUT_BATCH_SQL = "WITH " + _MODEL.replace("FROM ho GROUP BY item_id", "FROM train GROUP BY item_id") + """
+PREDICT_WITHOUT_BATCH_SQL = "WITH " + FITTED_MODEL_CTES.replace("FROM ho GROUP BY item_id", "FROM train GROUP BY item_id") + """
 SELECT user_id, item_id, rating, ts, popularity_rate, prediction FROM scored"""
-RMSE_SQL = f"""WITH {_MODEL}
+RMSE_SQL = f"""WITH {FITTED_MODEL_CTES}
 SELECT sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction, 2) END)) AS rmse,
        count(prediction) AS n_scored, count(*) - count(prediction) AS n_unscored FROM scored"""
-RMSE_ABLATION_SQL = f"""WITH {_MODEL}
+RMSE_ABLATION_SQL = f"""WITH {FITTED_MODEL_CTES}
 SELECT sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction, 2) END)) AS rmse_full,
        sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(rating - prediction_no_popularity, 2) END)) AS rmse_no_popularity,
        count(prediction) AS n FROM scored"""
@@ -406,7 +406,7 @@ def score_landed_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # The fitted model with the history as train and the new ratings as hold-out.
-SCORE_LANDED_RATINGS_SQL = "WITH " + _MODEL.replace(WARM_SPLIT_CTES, f"""
+SCORE_LANDED_RATINGS_SQL = "WITH " + FITTED_MODEL_CTES.replace(WARM_SPLIT_CTES, f"""
 train AS (SELECT user_id, item_id, rating, ts FROM ratings WHERE rating IS NOT NULL),
 holdout AS (SELECT user_id, item_id, rating, ts FROM ({INGEST_RATING_LINES_SQL}))
 """).replace("+ i.bias + u.bias +", "+ coalesce(i.bias, 0) + coalesce(u.bias, 0) +") + """

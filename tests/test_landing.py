@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import upsert
-from marquee.plans.landing import appended_rows, ingest_lines, upsert_catalog_lines
+from marquee.plans.landing import appended_rows, ingest_lines, upsert_catalog_lines, withdraw_file
 from marquee.session import fresh_dir
 from marquee.sources import store
 from marquee.sources.lines import scan_item_lines
@@ -74,6 +74,45 @@ def test_ingest_after_a_stop_equals_a_clean_run(spark, monkeypatch, stop_after):
     assert {tuple(r) for r in appended_rows(spark, store_dir).collect()} == _expected()
 
 
+def test_a_withdrawn_file_leaves_the_history_as_if_never_ingested(spark, monkeypatch):
+    lines, history = _lines(spark, LINES), spark.createDataFrame(HISTORY, RATINGS_SCHEMA)
+    store_dir, clean_dir = fresh_dir(spark, "test-withdrawal"), fresh_dir(spark, "test-clean")
+    ingest_lines(spark, lines.where("file_name <> 'c.dat'"), history, store_dir)
+    write = store.write_batch
+
+    def stop(df, root, batch_id):
+        write(df, root, batch_id)
+        if root.endswith("appended"):
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "write_batch", stop)
+    with pytest.raises(KeyboardInterrupt):
+        withdraw_file(spark, lines, store_dir, "b.dat")
+    monkeypatch.undo()
+    assert {r.file_name for r in appended_rows(spark, store_dir).collect()} == {"a.dat", "b.dat"}
+
+    found = {tuple(r) for r in withdraw_file(spark, lines, store_dir, "b.dat").collect()}
+    # c.dat has one of the ratings too, but has not been ingested yet.
+    assert found == {(4, 12, 2.0, 1195000000, False, None, None), (5, 10, 5.0, 1225000000, False, None, None)}
+    ingest_lines(spark, lines, history, store_dir)
+    ingest_lines(spark, lines.where("file_name <> 'b.dat'"), history, clean_dir)
+    want = {tuple(r) for r in appended_rows(spark, clean_dir).collect()}
+    assert {tuple(r) for r in appended_rows(spark, store_dir).collect()} == want
+    assert withdraw_file(spark, lines, store_dir, "b.dat").isEmpty()
+    assert {tuple(r) for r in appended_rows(spark, store_dir).collect()} == want
+
+    # The rating of a.dat that b.dat had too is lost with it, since b.dat is withdrawn.
+    assert {r.kept for r in withdraw_file(spark, lines, store_dir, "a.dat").collect()} == {False}
+
+
+def test_a_withdrawn_rating_keeps_its_next_source(spark):
+    lines, history = _lines(spark, LINES), spark.createDataFrame(HISTORY, RATINGS_SCHEMA)
+    store_dir = fresh_dir(spark, "test-next-source")
+    ingest_lines(spark, lines, history, store_dir)
+    assert {tuple(r) for r in withdraw_file(spark, lines, store_dir, "a.dat").collect()} == {(1, 10, 4.0, 1225000000, True, "b.dat", 1)}
+    assert (1, 10, 4.0, 1225000000, "b.dat", 1) in {tuple(r) for r in appended_rows(spark, store_dir).collect()}
+
+
 def test_catalog_lines_are_merged_once_they_land(spark):
     movies = spark.createDataFrame([(1, "Old (1990)", "A"), (2, "Keep (1991)", "B")], "item_id long, title string, genres string")
     # Made-up catalog lines.

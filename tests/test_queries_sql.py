@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import diagnostics, landing, modeling, preparation, profiling
+from marquee.plans import diagnostics, evaluation, landing, modeling, preparation, profiling
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
@@ -53,6 +53,10 @@ CASES = [
 ]
 
 MODEL_CASES = [
+    (landing.withdraw_rating_file, landing.WITHDRAW_RATING_FILE_SQL),
+    (evaluation.ranking_quality, evaluation.RANKING_QUALITY_SQL),
+    (evaluation.user_genre_taste, evaluation.USER_GENRE_TASTE_SQL),
+    (evaluation.select_model, evaluation.SELECT_MODEL_SQL),
     (modeling.popularity_residual, modeling.POPULARITY_RESIDUAL_SQL),
     (modeling.popularity_correction, modeling.POPULARITY_CORRECTION_SQL),
     (modeling.popularity_line_error, modeling.POPULARITY_LINE_ERROR_SQL),
