@@ -7,9 +7,11 @@ a prefix is as long for every document, and its hash stands for it. All candidat
 are then verified on their n-gram sets.
 
 Documents with the same words are one class of copies, and only one of them is
-compared. Groups of candidates are compared in blocks of bounded size, each a
-product of two sparse matrices, so a large group is spread over many tasks and
-no pair of documents becomes a row.
+compared. Candidates that hang together are compared with each other, or, where
+that takes fewer comparisons, only with those of an equal prefix; so long chains of
+similar texts cost no more than short ones. Groups are compared in blocks of bounded
+size, each a product of two sparse matrices, so a large group is spread over many
+tasks and no pair of documents becomes a row.
 
 Texts are compared as lower-case words, split at white space and ASCII
 punctuation. A text with fewer words than an n-gram is one n-gram by itself. Null
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
@@ -128,13 +130,19 @@ def _jaccard(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def _compare(threshold: float):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
-        """Links between two blocks of a candidate group (or within one): counts for each document, and spanning links."""
+        """Links between two blocks of a group (or within one): counts for each document, and spanning links.
+
+        In a group of equal prefixes, pairs that an earlier tree has in a group too are left to that one.
+        """
         i, j = tile["i"].iat[0], tile["j"].iat[0]
         left = tile if i == j else tile[tile["block"] == i]
         right = tile if i == j else tile[tile["block"] == j]
         links = _jaccard(*([np.frombuffer(g, np.uint64) for g in side["grams"]] for side in (left, right))) >= threshold
         if i == j:
             np.fill_diagonal(links, False)
+        for tree in range(tile["tree"].iat[0]):
+            one, two = (np.array([p[tree] for p in side["prefixes"]]) for side in (left, right))
+            links &= one[:, None] != two[None, :]
         ids = np.concatenate([left["id"], right["id"]])
         counts = np.concatenate([links @ right["copies"].to_numpy(), (left["copies"].to_numpy() @ links) * (i != j)])
         node, root = spanning_links(links)
@@ -142,6 +150,35 @@ def _compare(threshold: float):
     return run
 
 
+_GROUP = ("component", "tree", "prefix")
+
+
+def _blocks(n: str) -> Column:
+    return F.ceil(F.col(n) / BLOCK).cast("int")
+
+
+def _groups(candidates: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The groups to compare: _GROUP, n (their size), id, copies and, for groups of equal prefixes, all prefixes of the id.
+
+    A component is one group (tree 0), unless it spans several blocks and its groups
+    of equal prefixes together send fewer rows to tasks. Of equal groups, the first stays.
+    """
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
+    large = sizes.where(F.col("n") > BLOCK)
+    members = (candidates.join(large.select("component"), "component").join(prefixes, "id")
+               .select("component", "id", "copies", "prefixes", F.posexplode("prefixes").alias("tree", "prefix")))
+    buckets = (members.groupBy(*_GROUP).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1")
+               .groupBy("component", "n", "ids").agg(F.min(F.struct("tree", "prefix")).alias("at"))
+               .select("component", "at.tree", "at.prefix", "n")).checkpoint()
+    rows = F.col("n") * _blocks("n")
+    split = (buckets.groupBy("component").agg(F.sum(rows).alias("split")).join(large.withColumn("whole", rows), "component")
+             .where("split < whole").select("component")).checkpoint()
+    whole = candidates.join(split, "component", "left_anti").join(sizes, "component").select(
+        "component", F.lit(0).alias("tree"), F.lit(0).cast("long").alias("prefix"), "n", "id", "copies", F.lit(None).cast("array<long>").alias("prefixes"))
+    parts = members.join(split, "component", "left_semi").join(buckets, list(_GROUP)).select(*_GROUP, "n", "id", "copies", "prefixes")
+    return whole.union(parts)
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n: int = NGRAM,
                     threshold: float = THRESHOLD, target_recall: float = TARGET_RECALL) -> DataFrame:
     """One row per document: its id, class_id and n_links.
@@ -169,14 +206,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
      .select(F.col("node").alias("id"), "component", "copies").write.parquet(f"{out}/candidates"))
     candidates = spark.read.parquet(f"{out}/candidates")
 
-    blocks = (candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    placed = candidates.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = (_groups(candidates, classes.select(F.col("first").alias("id"), "prefixes")).withColumn("blocks", _blocks("n"))
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
     sets = (source.join(candidates.select("id"), "id", "left_semi").dropDuplicates(["id"])
             .mapInArrow(_sets(n), "id long, grams binary"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = (placed.join(sets, "id").withColumn("other", other)
-             .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "grams"))
-    (tiles.groupBy("component", "i", "j").applyInPandas(_compare(threshold), "id long, root long, links long")
+             .select(*_GROUP, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies",
+                     "prefixes", "grams"))
+    (tiles.groupBy(*_GROUP, "i", "j").applyInPandas(_compare(threshold), "id long, root long, links long")
      .write.parquet(f"{out}/links"))
     links = spark.read.parquet(f"{out}/links")
 

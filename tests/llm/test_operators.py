@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import (jaccard_join, language_id, mixing, packing, personal_data, ppm, repetition, secret_scan, vector_join,
+from marquee.llm import (components, jaccard_join, language_id, mixing, packing, personal_data, ppm, repetition, secret_scan, vector_join,
                          web_archive)
 from marquee.llm.components import connected_components
 from marquee.session import fresh_dir
@@ -124,6 +124,26 @@ def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
         assert all(got[j].class_id == got[i].class_id for j in own) and got[i].class_id <= i
 
 
+def test_a_long_chain_of_similar_documents_is_compared_by_prefix(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 64)
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(10 ** 6)}" for _ in range(5100)]
+    docs = table(spark, [" ".join(words[5 * k:5 * k + 100]) for k in range(1000)])
+    # Each text shares at least 0.8 of its 96 shingles with the two texts before and after it.
+    want = [sum(0 <= k + d < 1000 for d in (-2, -1, 1, 2)) for k in range(1000)]
+    got = sorted(jaccard_join.near_duplicates(docs).collect())
+    assert {r.class_id for r in got} == {got[0].doc_id}
+    assert all(r.n_links <= n for r, n in zip(got, want)) and sum(r.n_links for r in got) >= 0.99 * sum(want)
+
+
+def test_components_equal_those_of_one_task(spark, monkeypatch):
+    rng = random.Random(6)
+    edges = spark.createDataFrame([(rng.randrange(400), rng.randrange(400)) for _ in range(230)], "a long, b long")
+    whole = set(map(tuple, connected_components(edges).collect()))
+    monkeypatch.setattr(components, "TASK_EDGES", 20)
+    assert set(map(tuple, connected_components(edges).collect())) == whole
+
+
 def test_documents_exactly_at_the_threshold_are_linked(spark):
     words = [f"w{i}" for i in range(104)]
     docs = table(spark, [" ".join(words[:84]), " ".join(words)])  # 80 of 100 n-grams in common
