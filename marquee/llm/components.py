@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.session import shared_dir, ship_package
 
-#: A graph with at most this many edges is finished in one task, which needs some 200 MB for it.
+#: A graph with at most this many edges is finished in one task, which needs some 120 MB for it.
 TASK_EDGES = 1_000_000
 
 
