@@ -140,7 +140,7 @@ def _tile(threshold: float, cells: int):
             return pd.DataFrame({"id": [], "root": [], "links": []}, dtype=np.int64)
         x, y = (np.frombuffer(b"".join(side["vector"]), np.float64).reshape(len(side), -1) for side in (guest, own))
         visits = np.frombuffer(b"".join(own["cells"]), np.int64).reshape(-1, cells)
-        home = np.frombuffer(b"".join(guest["cells"]), np.int64).reshape(-1, cells)[:, 0]
+        home = np.frombuffer(b"".join(guest["cells"]), np.int64)
         left, right = guest["id"].to_numpy(), own["id"].to_numpy()
         links = (x @ y.T >= threshold) & (left[:, None] != right[None, :])
         counts = links @ own["copies"].to_numpy()
@@ -231,8 +231,8 @@ def similar_vectors(vectors: DataFrame, vector: str = "embedding", key: str = "v
     distinct.select("id", "copies", "vector").mapInArrow(_index(spark.sparkContext.broadcast(codebooks), cells), indexed_type).write.parquet(f"{out}/index")
     index = spark.read.parquet(f"{out}/index")
 
-    # Every vector is an own vector of its nearest cell and visits this one and the others.
-    guests = index.select(F.explode("visited").alias("cell"), "id", "copies", "vector", "cells")
+    # Every vector is an own vector of its nearest cell and visits this one and the others, where it only names the nearest.
+    guests = index.select(F.explode("visited").alias("cell"), "id", "copies", "vector", F.substring("cells", 1, 8).alias("cells"))
     own = index.select(F.col("visited")[0].alias("cell"), "id", "copies", "vector", "cells")
     split = _blocks(own, "own_blocks").join(_blocks(guests, "guest_blocks"), "cell")
     columns = ["cell", "i", "j", "own", "id", "copies", "vector", "cells"]
