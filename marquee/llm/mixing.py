@@ -25,6 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.profile import global_rank
 from marquee.session import fresh_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -41,8 +42,8 @@ def word_count(text: Column) -> Column:
 
 def cycled_weights(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """Add ``weight`` to one row per source: the weights in turn, by source name, null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("weight", F.array(*map(F.lit, weights))[(place % len(weights)).cast("int")])
+    weight = F.array(*map(F.lit, weights))[((F.col("place") - 1) % len(weights)).cast("int")]
+    return global_rank(sources, [F.col("source").asc_nulls_last()], "place").withColumn("weight", weight).drop("place")
 
 
 def fill(sources: DataFrame, total: float, max_epochs: float = MAX_EPOCHS) -> DataFrame:
@@ -67,29 +68,37 @@ def _position(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
-def _take(sums: DataFrame, placed: DataFrame, rooms: DataFrame, key_type: str) -> DataFrame:
+def _take(sums: DataFrame, placed: DataFrame, rooms: DataFrame, key_type: str, out: str) -> DataFrame:
     """Fill the room of each source from its bucket ``next`` on, up to the first bucket that doesn't fit as a whole.
 
     Buckets from ``first`` up to ``cut`` (null: all further ones) are taken, and of
     ``cut`` the ids ``chosen``; ``room`` is left. Sources that nothing fits have no row.
+    Sizes add up over stretches of buckets first, then over the buckets of the
+    stretch that holds the cut.
     """
-    by_name = Window.partitionBy("name")
-    left = sums.join(rooms.withColumnRenamed("name", "own"), F.col("name").eqNullSafe(F.col("own")) & (F.col("bucket") >= F.col("next")))
+    same = F.col("name").eqNullSafe(F.col("own"))
+    before = Window.partitionBy("own").rowsBetween(Window.unboundedPreceding, -1)
     fits = (F.col("least") <= F.col("room")) | (F.col("next") == 0)
-    upto = F.sum("size").over(by_name.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
-    cuts = (left.withColumn("first", F.min(F.when(fits, F.col("bucket"))).over(by_name)).where("bucket >= first").withColumn("upto", upto)
-            .groupBy("name", "first").agg(F.min(F.when(F.col("upto") > F.col("room"), F.struct(
-                "bucket", (F.col("room") - F.col("upto") + F.col("size")).alias("room")))).alias("cut"))
-            .select(F.col("name").alias("cut_name"), "first", F.col("cut.bucket").alias("cut"), "cut.room"))
-    within = (placed.select("name", "bucket", "position", "key", "size")
-              .join(cuts, F.col("name").eqNullSafe(F.col("cut_name")) & (F.col("bucket") == F.col("cut")), "right")
-              .groupBy("cut_name", "first", "cut", "room", "position", "key").agg(F.sum("size").alias("size"))
-              .groupBy("cut_name", "first", "cut", "room").agg(F.array_sort(F.collect_list(F.struct("position", "key", "size"))).alias("docs")))
+    starts = (sums.join(rooms.withColumnRenamed("name", "own"), same & (F.col("bucket") >= F.col("next")))
+              .groupBy("own", "room").agg(F.min(F.when(fits, F.col("bucket"))).alias("first")).where("first IS NOT NULL"))
+    stretches = (sums.join(starts, same & (F.col("bucket") >= F.col("first"))).groupBy("own", "room", "first", "stretch").agg(F.sum("size").alias("size"))
+                 .withColumn("before", F.coalesce(F.sum("size").over(before.orderBy("stretch")), F.lit(0)))
+                 .groupBy("own", "room", "first").agg(F.min(F.when(F.col("before") + F.col("size") > F.col("room"), F.struct("stretch", "before"))).alias("at")))
+    within = same & (F.col("stretch") == F.col("at.stretch")) & (F.col("bucket") >= F.col("first"))
+    left = F.col("room") - F.col("at.before") - F.coalesce(F.sum("size").over(before.orderBy("bucket")), F.lit(0))
+    (stretches.join(sums, within, "left").withColumn("left", left).groupBy("own", "first")
+     .agg(F.min(F.when(F.col("size") > F.col("left"), F.struct("bucket", "left"))).alias("cut"))
+     .select("own", "first", F.col("cut.bucket").alias("cut"), F.col("cut.left").alias("room")).write.parquet(out))
+    cuts = sums.sparkSession.read.parquet(out)
+
+    docs = (placed.select("name", "bucket", "position", "key", "size").join(cuts.select("own", "cut"), same & (F.col("bucket") == F.col("cut")))
+            .groupBy("name", "position", "key").agg(F.sum("size").alias("size"))
+            .groupBy("name").agg(F.array_sort(F.collect_list(F.struct("position", "key", "size"))).alias("docs")))
     start = F.struct(F.col("room").alias("room"), F.array().cast(f"array<{key_type}>").alias("keys"))
     taken = F.aggregate("docs", start, lambda s, d: F.when(
         d["size"] <= s["room"], F.struct((s["room"] - d["size"]).alias("room"), F.array_append(s["keys"], d["key"]).alias("keys"))).otherwise(s))
-    return (within.withColumn("taken", taken)
-            .select(F.col("cut_name").alias("name"), "first", "cut", F.col("taken.keys").alias("chosen"), F.col("taken.room").alias("room")))
+    return (cuts.join(docs, same, "left").withColumn("taken", taken)
+            .select(F.col("own").alias("name"), "first", "cut", F.col("taken.keys").alias("chosen"), F.col("taken.room").alias("room")))
 
 
 def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weights: tuple[float, ...] = WEIGHTS,
@@ -114,13 +123,14 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
 
     named = targets.select(F.col("source").alias("name"), "buckets", "wanted")
     placed = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).withColumn("bucket", F.pmod("position", "buckets"))
-    (placed.groupBy("name", "bucket").agg(F.sum("size").alias("size"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least"))
+    stretch = F.floor(F.col("bucket") / F.ceil(F.sqrt("buckets")))
+    (placed.groupBy("name", "bucket", stretch.alias("stretch")).agg(F.sum("size").alias("size"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least"))
      .write.parquet(f"{out}/sums"))
     sums = spark.read.parquet(f"{out}/sums")
     key_type = sizes.schema["key"].dataType.simpleString()
     rooms, parts = named.select("name", F.lit(0).cast("long").alias("next"), F.col("wanted").alias("room")), []
     while True:
-        _take(sums, placed, rooms, key_type).write.parquet(f"{out}/part-{len(parts)}")
+        _take(sums, placed, rooms, key_type, f"{out}/cuts-{len(parts)}").write.parquet(f"{out}/part-{len(parts)}")
         parts.append(spark.read.parquet(f"{out}/part-{len(parts)}"))
         if parts[-1].isEmpty():
             break

@@ -225,6 +225,24 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert mixing.mix(odd).columns == odd.columns and mixing.mix(empty).isEmpty()
 
 
+def test_taken_buckets_equal_a_plain_walk(spark):
+    rng = random.Random(11)
+    docs = table(spark, ["ka " * rng.choice([0, 1, 3, 40, 2000]) for _ in range(7000)]).withColumn("source", F.when(F.col("doc_id") % 4 > 0, "one"))
+    planned, sizes = mixing.plan(docs, total_share=1.3)
+    rows, got = sizes.collect(), {r.source: r for r in planned.collect()}
+    taken = {r.key for r in mixing.repeats(sizes, planned, key="key").collect() if r.mix.times > got[r.source].whole}
+    for source, plan in got.items():
+        own = [r for r in rows if r.source == source]
+        room, want = plan.target - plan.whole * plan.source_size, set()
+        for bucket in range(plan.buckets):
+            inside = sorted((r.position, r.key, r.size) for r in own if r.position % plan.buckets == bucket)
+            for _, key, size in inside:
+                if size <= room:
+                    room -= size
+                    want |= {key} if size else set()
+        assert {r.key for r in own if r.size and r.key in taken} == want
+
+
 def test_mix_fills_the_room_beside_a_long_document(spark):
     texts = ["ka " * 4000] + ["lo " * 10] * 3600  # the first holds a tenth of the words
     docs = table(spark, texts).withColumn("source", F.lit("one"))
@@ -250,8 +268,13 @@ def test_repetition_counts_equal_a_plain_count():
 
 def test_repetition_rules_drop_loops_and_keep_prose(spark, odd):
     rng = random.Random(8)
-    texts = [sentence(rng, 200, "ka lo mi tu re so"), "the same seven words come again here " * 30, "short text"]
-    assert [bool(k) for k in repetition.measure([t.encode() for t in texts])["kept"]] == [True, False, False]
+    prose = " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(300))
+    loop = "the same seven words come again here " * 30
+    header = "A header of eight words that comes twice.\n"
+    texts = [sentence(rng, 200, "ka lo mi tu re so"), loop, "short text", f"{prose} {loop}", f"{header}{prose[:600]}\n{header}"]
+    got = repetition.measure([t.encode() for t in texts])
+    assert got["kept"].tolist() == [True, False, False, False, True]
+    assert got["base_failed"].tolist() == [False, True, True, False, False]  # the loop within prose is found by its n-grams alone
     assert odd.select(repetition.repetition(spark, F.col("text")).alias("r")).where("r.n_words IS NULL").isEmpty()
 
 
