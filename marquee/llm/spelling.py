@@ -12,6 +12,9 @@ A word's form is its most frequent neighbour, if that is frequent enough; its ro
 is where the forms end. Forms at least double the count each time, so chains are
 short and never close.
 
+Tables of words are joined by sorting. A Parquet file of words is small, but not the
+rows that come out of it, so its size must not lead Spark to broadcast them.
+
 Null and empty texts have no words. Repeated rows count as often as they occur.
 An empty table gives an empty result. Further columns of the input don't matter.
 """
@@ -67,7 +70,7 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = F.array(*_pieces(F.col("word"), size, (0,)), *_pieces(F.col("word"), size - 1, (0, 1)))
     grams = words.select(F.col("word").alias("b"), F.explode(grams).alias("at")).select("b", "at.*")
     longer = F.length("b") > F.length("a")
-    pairs = (chunks.join(grams, ["length", "half", "piece", "end", "other"])
+    pairs = (chunks.hint("merge").join(grams, ["length", "half", "piece", "end", "other"])
              .where((longer | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct())
     return pairs.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")),
                                           F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p")).select("p.*")
@@ -84,10 +87,10 @@ def group_variants(words: DataFrame, ratio: float = RATIO) -> DataFrame:
     out = fresh_dir(spark, "spelling")
     words.select("word", "n").write.parquet(out)
     words = spark.read.parquet(out)
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     frequent = -F.col("best.col1") >= ratio * F.col("n")
-    forms = words.join(best, "word", "left").select(
+    forms = words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(frequent, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(frequent, -F.col("best.col1")).alias("form_n")).checkpoint()
 
@@ -95,11 +98,11 @@ def group_variants(words: DataFrame, ratio: float = RATIO) -> DataFrame:
     links = forms.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         ahead = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = links.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        moved = links.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
         links = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             break
-    return forms.join(links, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(links.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def spelling_variants(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT,

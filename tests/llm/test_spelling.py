@@ -60,3 +60,10 @@ def test_near_words_equal_all_pairs(spark, letters):
     words = sorted({*words, *(w[:k] + w[k + 1:] for w in words[::3] for k in (0, len(w) - 1) if len(w) > 4)})
     got = spelling.near_words(spark.createDataFrame([(w,) for w in words], "word string")).collect()
     assert sorted(map(tuple, got)) == sorted((a, b) for a in words for b in words if one_edit(a, b))
+
+
+def test_words_are_never_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("concat('word', id) AS word", "id + 3 AS n").write.parquet(str(tmp_path / "words"))
+    words = spark.read.parquet(str(tmp_path / "words"))
+    for found in (spelling.near_words(words), spelling.group_variants(words)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
