@@ -300,3 +300,18 @@ def test_profiles_from_star_counts_equal_those_from_ratings(spark):
     merged = {r.group: tuple(r)[1:] for r in profile_counts(star_counts(rows).withColumn("group", group), "group").collect()}
     assert merged.keys() == plain.keys() == {0, 1, None} and merged[None] == plain[None] == (1, 4.0, None)
     assert all(merged[k] == pytest.approx(plain[k]) for k in (0, 1))
+
+
+@pytest.mark.parametrize("users,items", [(40, 40), (7, 5)])
+def test_tiles_multiply_like_the_dense_matrix(spark, monkeypatch, users, items):
+    monkeypatch.setattr(X, "TILE", {"user_id": users, "item_id": items})
+    monkeypatch.setattr(X, "AT_ONCE", 11)
+    rng = np.random.default_rng(5)
+    m = np.where(rng.random((30, 12)) < 0.3, rng.normal(size=(30, 12)), 0.0)
+    m[:, 0] = m[0] = 1.0  # every user and item has a cell
+    v = rng.normal(size=(12, 3))
+    cells = spark.createDataFrame([(u, 10 * i, float(m[u, i])) for u, i in np.argwhere(m).tolist()], "user_id long, item_id long, value double")
+    vectors = spark.createDataFrame([(10 * i, row.tolist()) for i, row in enumerate(v)], "item_id long, vec array<double>")
+    tiles = X.Tiles(cells, 30, 12)
+    for found, want in ((tiles.multiply(vectors, "item_id", "user_id"), m @ v), (tiles.square(vectors), m.T @ m @ v)):
+        assert np.allclose([r.vec for r in found.orderBy(found.columns[0]).collect()], want)
