@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import release_year_of, title_without_year, utc_year
-from marquee.operators.joins import attach, hot_keys
+from marquee.operators.joins import attach
 
 
 def distinct_items(movies: DataFrame) -> DataFrame:
@@ -27,12 +27,11 @@ def title_year(movies: DataFrame) -> DataFrame:
 def enrich(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Every rating row with its item's title, genres and release year (null if unknown).
 
-    ``items`` is the output of ``title_year``. Rows per item are counted first so
-    that a hot item is split across tasks in the join.
+    ``items`` is the output of ``title_year``. For a large catalog, rows per item are
+    counted first so that a hot item is split across tasks in the join.
     """
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    hot = hot_keys(counts, ["item_id"], "n")
-    return (attach(ratings, items, "item_id", hot=hot)
+    return (attach(ratings, items, "item_id", counts=counts)
             .select("user_id", "item_id", "rating", "ts", "title", "genres", "release_year"))
 
 

@@ -2,16 +2,17 @@
 
 Rating data is heavily skewed: one item can hold a large share of all rows. A
 plain shuffle join of ratings to a per-item table sends all rows of that item to
-one task. ``attach`` splits such hot keys: a key whose row count exceeds
-``rows_per_task`` is spread over ceil(n / rows_per_task) salt buckets on the big
-side, and its single table row is copied into each bucket. The list of hot keys
+one task. ``attach`` broadcasts a table of up to ``MAX_BROADCAST_BYTES``, so that the
+rows stay where they are. For a larger one it splits hot keys: a key whose row count
+exceeds ``rows_per_task`` is spread over ceil(n / rows_per_task) salt buckets on the
+big side, and its single table row is copied into each bucket. The list of hot keys
 is shorter than the number of shuffle partitions and is broadcast; when no key is
 hot the join is a plain one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,8 @@ from marquee.session import shared_dir
 
 # Keys with fewer rows are never worth splitting.
 MIN_HOT_ROWS = 100_000
+# Larger tables are shuffled; a table of this size takes about three times as much memory on an executor.
+MAX_BROADCAST_BYTES = 100 << 20
 
 
 def hot_keys(table: DataFrame, on: list[str], weight: str, rows_per_task: int | None = None) -> list[Row]:
@@ -38,6 +41,24 @@ def hot_keys(table: DataFrame, on: list[str], weight: str, rows_per_task: int |
             .collect())
 
 
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About as many bytes as a value takes in a row."""
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        each = 8 if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType) else 64
+        return F.coalesce(F.size(value) * each, F.lit(0)) + 24
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    return F.lit(8)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough to be sent whole to every executor."""
+    size = sum((_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(16))
+    return (table.agg(F.sum(size.cast("bigint"))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a per-key table to the shared checkpoint folder and read it back.
 
@@ -49,24 +70,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def attach(big: DataFrame, table: DataFrame, on: str | list[str], how: str = "left",
-           weight: str | None = "n", rows_per_task: int | None = None, hot: list[Row] | None = None) -> DataFrame:
-    """Join ``table`` (at most one row per key) onto ``big``, splitting hot keys.
-
-    ``weight`` names a column of ``table`` that counts (or estimates) big's rows
-    per key; without one (and without ``hot``) this is a plain join. ``hot`` may
-    pass keys found earlier. ``how`` is 'left', 'inner', 'left_semi' or
-    'left_anti'. The result equals ``big.join(table, on, how)`` without the
-    weight column.
+           weight: str | None = "n", rows_per_task: int | None = None, counts: DataFrame | None = None) -> DataFrame:
+    """Join ``table`` (at most one row per key) onto ``big``, splitting hot keys unless the table is small.
+
+    ``weight`` names a column of ``table``, or else of ``counts``, that counts (or
+    estimates) big's rows per key; without one this is a plain join. Hot keys are
+    split whatever the table's size if ``rows_per_task`` is given. ``how`` is 'left',
+    'inner', 'left_semi' or 'left_anti'. The result equals ``big.join(table, on, how)``
+    without the weight column.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if hot is None:
-        if weight is None or weight not in table.columns:
-            return big.join(table, keys, how)
-        hot = hot_keys(table, keys, weight, rows_per_task)
-    rows = hot
-    if weight is not None and weight in table.columns:
-        # The weight only steers the split; leaving it out lets the plan drop its source.
-        table = table.drop(weight)
+    weights = table if counts is None else counts
+    weighted = weight is not None and weight in weights.columns
+    # The weight only steers the split; leaving it out lets the plan drop its source.
+    table = table.drop(weight) if weight is not None else table
+    if rows_per_task is None and fits_broadcast(table):
+        return big.join(F.broadcast(table), keys, how)
+    rows = hot_keys(weights, keys, weight, rows_per_task) if weighted else []
     if not rows:
         return big.join(table, keys, how)
     schema = T.StructType([table.schema[k] for k in keys] + [T.StructField("_buckets", T.IntegerType())])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import clamp
-from marquee.operators.joins import attach, hot_keys, materialize
+from marquee.operators.joins import attach, materialize
 
 NO_GENRES = "(no genres listed)"
 
@@ -25,8 +25,7 @@ def genre_names(genres: str | Column) -> Column:
 def _with_genres(rows: DataFrame, items: DataFrame) -> DataFrame:
     """rows + names, the genre names of their item; null for items that ``items`` lacks."""
     counts = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    return attach(rows, items.select("item_id", genre_names("genres").alias("names")), "item_id",
-                  hot=hot_keys(counts, ["item_id"], "n"))
+    return attach(rows, items.select("item_id", genre_names("genres").alias("names")), "item_id", counts=counts)
 
 
 def genre_tastes(entries: DataFrame, items: DataFrame, lam: float) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators import biases as B
 from marquee.operators import factorize as X
 from marquee.operators import model as M
+from marquee.operators import joins
 from marquee.operators.joins import attach
 from marquee.operators.profile import coverage, genre_groups, profile_by, profile_counts, star_counts
 from marquee.operators.recommend import top_unseen
@@ -315,3 +316,21 @@ def test_tiles_multiply_like_the_dense_matrix(spark, monkeypatch, users, items):
     tiles = X.Tiles(cells, 30, 12)
     for found, want in ((tiles.multiply(vectors, "item_id", "user_id"), m @ v), (tiles.square(vectors), m.T @ m @ v)):
         assert np.allclose([r.vec for r in found.orderBy(found.columns[0]).collect()], want)
+
+
+def test_rows_are_not_shuffled_to_meet_a_small_table(spark, monkeypatch):
+    big = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
+    table = spark.createDataFrame([(k, 10, f"name {k}", [1.0, None]) for k in range(5)], "k long, n long, name string, v array<double>")
+    want = sorted(map(str, big.join(table.drop("n"), "k", "left").collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = attach(big, table, "k")
+        assert "hashpartitioning" not in sent._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, sent.collect())) == want
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+        shuffled = attach(big, table, "k")
+        assert "hashpartitioning" in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, shuffled.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
