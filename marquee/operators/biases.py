@@ -12,14 +12,21 @@ neither the number of scans nor the width of a rating grows with the grid.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import clamp
-from marquee.operators.joins import attach, materialize
+from marquee.operators.joins import attach, fits_broadcast, materialize
 from marquee.operators.splits import kfold_of, repair_holdout, tuning_candidate
+from marquee.session import ship_package
 
 DEFAULT_LAMBDAS = [k * 0.25 for k in range(41)]
+# Users whose sums for all folds and penalties a task holds; 20,000 take about 70 MB.
+USERS_AT_ONCE = 20_000
 
 
 def mean_rating(train: DataFrame) -> tuple[float | None, int]:
@@ -107,15 +114,56 @@ def best_lambda(curve: DataFrame) -> DataFrame:
     return curve.orderBy(F.bround("rmse", 10).asc_nulls_last(), "lam").limit(1)
 
 
+def _fold_errors(folds: int, lams: list[float]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Squared errors of each fold and penalty over the tested rows of whole users.
+
+        A row has its rating less the mean, x, the fold that tests it or -1, and for each
+        fold the sum and number of its item's training ratings. With e the item's effect
+        and b the user's, the squares add up to sum (x - e)^2 - 2 b sum (x - e) + m b^2 for
+        the m tested rows of a user, so no row is needed again once b is known.
+        """
+        penalties, places = np.array(lams), {}
+        trained, tested = np.zeros((2, 0, folds, len(lams)))  # sums of e for each user
+        rest = np.zeros((0, folds, 4))  # number and sum of x in training, the same for tested rows
+        squares = np.zeros((folds, len(lams)))
+        for rows in batches:
+            rows = rows.sort_values("user_id")
+            ids, first = np.unique(rows["user_id"].to_numpy(), return_index=True)
+            at = np.array([places.setdefault(user, len(places)) for user in ids.tolist()], np.int64)
+            if len(places) > len(rest):
+                more = max(len(places), 2 * len(rest)) - len(rest)
+                trained, tested, rest = (np.concatenate([sums, np.zeros((more, *sums.shape[1:]))]) for sums in (trained, tested, rest))
+            if not len(ids):
+                continue
+            x, fold = rows["x"].to_numpy(), rows["fold"].to_numpy()
+            effects = np.stack([rows[f"_s{f}"].to_numpy()[:, None] / (rows[f"_n{f}"].to_numpy()[:, None] + penalties) for f in range(folds)], 1)
+            for f in range(folds):
+                own = fold == f
+                left = np.where(own[:, None], x[:, None] - effects[:, f], 0.0)
+                squares[f] += np.einsum("ij,ij->j", left, left)
+                tested[at, f] += np.add.reduceat(np.where(own[:, None], effects[:, f], 0.0), first)
+                effects[own, f] = 0.0
+                rest[at, f] += np.add.reduceat(np.stack([~own, np.where(own, 0.0, x), own, np.where(own, x, 0.0)], 1), first)
+            trained[at] += np.add.reduceat(effects, first)
+        n, total, m, total_tested = (rest[:, :, j, None] for j in range(4))
+        known = m > 0
+        bias = np.where(known, total - trained, 0.0) / np.where(known, n + penalties, 1.0)
+        squares += (m * bias * bias - 2 * bias * (total_tested - tested)).sum(0)
+        found = np.flatnonzero(m.sum((0, 2)))
+        yield pd.DataFrame({"fold": np.repeat(found, len(lams)), "lam": np.tile(penalties, len(found)),
+                            "n": np.repeat(m.sum((0, 2))[found].astype(np.int64), len(lams)), "squares": squares[found].ravel()})
+    return run
+
+
 def kfold_lambda_sweep(train: DataFrame, folds: int = 5, lams: list[float] | None = None) -> DataFrame:
     """Mean over folds of the fold RMSE per penalty, in one plan.
 
     A fold's row is tested when its user and item occur in train outside the
-    fold; other rows of the fold train it along with all other folds. Fold
-    statistics are totals minus the tested rows of the fold.
+    fold; other rows of the fold train it along with all other folds. All rows of
+    a user are in one partition, which adds them up and returns only errors.
     """
     lams = lams or DEFAULT_LAMBDAS
-    k = len(lams)
     mu, _ = mean_rating(train)
     t = train.select("user_id", "item_id", "rating", kfold_of(folds).alias("fold"))
 
@@ -124,7 +172,8 @@ def kfold_lambda_sweep(train: DataFrame, folds: int = 5, lams: list[float] | Non
                                    F.array(*[F.sum(F.when(F.col("fold") == f, 1).otherwise(0))
                                              for f in range(folds)]).alias(f"_{key}_fc")))
 
-    t = attach(t, per_fold_counts("user_id"), "user_id").drop("n")
+    by_user = per_fold_counts("user_id")
+    t = attach(t, by_user, "user_id").drop("n")
     t = attach(t, per_fold_counts("item_id"), "item_id").drop("n")
 
     def others(key: str) -> Column:
@@ -137,42 +186,23 @@ def kfold_lambda_sweep(train: DataFrame, folds: int = 5, lams: list[float] | Non
     def tested_in(f: int) -> Column:
         return F.col("tested") & (F.col("fold") == f)
 
-    def in_train(f: int) -> Column:
-        return ~tested_in(f)
-
     t = materialize(t)
-    items = materialize(t.groupBy("item_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(resid).alias("_s"),
-                  *[F.sum(F.when(tested_in(f), 1).otherwise(0)).alias(f"_m{f}") for f in range(folds)],
-                  *[F.sum(F.when(tested_in(f), resid).otherwise(0.0)).alias(f"_t{f}") for f in range(folds)])
-             .select("item_id", "n", F.array(*[F.col("_s") - F.col(f"_t{f}") for f in range(folds)]).alias("_si"),
-                     F.array(*[F.col("n") - F.col(f"_m{f}") for f in range(folds)]).alias("_ni")))
-
-    def item_effect(f: int | Column, j: int) -> Column:
-        return F.col("_si")[f] / (F.col("_ni")[f] + F.lit(float(lams[j])))
-
-    rows = attach(t, items, "item_id")
-    users = materialize(rows.groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  *[F.sum(F.when(in_train(f), 1).otherwise(0)).alias(f"_n{f}") for f in range(folds)],
-                  *[F.sum(F.when(in_train(f), resid).otherwise(0.0)).alias(f"_s{f}") for f in range(folds)],
-                  *[F.sum(F.when(in_train(f), item_effect(f, j)).otherwise(0.0)).alias(f"_b{f}_{j}")
-                    for f in range(folds) for j in range(k)])
-             .select("user_id", "n", F.array(*[
-                 F.array(*[(F.col(f"_s{f}") - F.col(f"_b{f}_{j}")) / (F.col(f"_n{f}") + F.lit(float(lams[j])))
-                           for j in range(k)]) for f in range(folds)]).alias("_bu")))
-    tested = attach(rows.where(F.col("tested")), users, "user_id").drop("n")
-
-    def pred(j: int) -> Column:
-        return F.lit(mu) + item_effect(F.col("fold"), j) + F.col("_bu")[F.col("fold")][j]
-
-    per_fold = tested.groupBy("fold").agg(*[
-        F.sqrt(F.avg(F.pow(F.col("rating") - pred(j), 2))).alias(f"_e{j}") for j in range(k)])
-    lam_arr = _lam_array(lams)
-    long = per_fold.select("fold", F.explode(F.arrays_zip(
-        lam_arr.alias("lam"), F.array(*[F.col(f"_e{j}") for j in range(k)]).alias("rmse"))).alias("_z"))
-    return (long.groupBy(F.col("_z.lam").alias("lam"))
-            .agg(F.avg("_z.rmse").alias("mean_rmse")))
+    sums = {f"_s{f}": F.sum(F.when(tested_in(f), 0.0).otherwise(resid)) for f in range(folds)}
+    counts = {f"_n{f}": F.sum(F.when(tested_in(f), 0).otherwise(1)) for f in range(folds)}
+    items = materialize(t.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), *[total.alias(name) for name, total in (sums | counts).items()]))
+    rows = t.where("tested IS NOT NULL").select("user_id", "item_id", resid.alias("x"), F.when(F.col("tested"), F.col("fold")).otherwise(-1).alias("fold"))
+    # Rows meet a small table of items after the shuffle, which then carries no sums.
+    partitions = max(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-by_user.count() // USERS_AT_ONCE))
+    if fits_broadcast(items):
+        rows = rows.repartition(partitions, "user_id").join(F.broadcast(items), "item_id")
+    else:
+        rows = attach(rows, items, "item_id", "inner").repartition(partitions, "user_id")
+    ship_package(train.sparkSession)
+    columns = ["user_id", "x", "fold", *sums, *counts]
+    per_fold = (rows.select(columns).mapInPandas(_fold_errors(folds, lams), "fold int, lam double, n long, squares double")
+                .groupBy("fold", "lam").agg(F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse")))
+    return per_fold.groupBy("lam").agg(F.avg("rmse").alias("mean_rmse"))
 
 
 def backtest(rated: DataFrame, lam: float) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -334,3 +336,25 @@ def test_rows_are_not_shuffled_to_meet_a_small_table(spark, monkeypatch):
         assert sorted(map(str, shuffled.collect())) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_cross_validation_joins_no_sums_of_users_to_ratings(spark):
+    rows = [(u, 10 + (u * k) % 7, float(1 + (u + 3 * k) % 5), u + k * k) for u in range(40) for k in range(9)]
+    train = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    lams = [0.0, 1.5]
+    found = B.kfold_lambda_sweep(train, 3, lams)
+    mu, want = np.mean([r[2] for r in rows]), {}
+    fold = [(3 * u + i + t) % 3 for u, i, _, t in rows]
+    tested = [all(any(f != fold[n] and o[key] == r[key] for f, o in zip(fold, rows)) for key in (0, 1)) for n, r in enumerate(rows)]
+    for lam in lams:
+        errors = []
+        for k in range(3):
+            fit = [r for r, f, t in zip(rows, fold, tested) if not (t and f == k)]
+            test = [r for r, f, t in zip(rows, fold, tested) if t and f == k]
+            own = lambda key, value: [r for r in fit if r[key] == value]
+            item = {i: sum(r[2] - mu for r in own(1, i)) / (len(own(1, i)) + lam) for i in {r[1] for r in fit}}
+            user = {u: sum(r[2] - mu - item[r[1]] for r in own(0, u)) / (len(own(0, u)) + lam) for u in {r[0] for r in fit}}
+            errors.append(np.sqrt(np.mean([(r[2] - mu - item[r[1]] - user[r[0]]) ** 2 for r in test])))
+        want[lam] = np.mean(errors)
+    assert {r.lam: r.mean_rmse for r in found.collect()} == pytest.approx(want, abs=1e-12)
+    assert not re.search(r"\(user_id#\d+L? = user_id#", found._jdf.queryExecution().optimizedPlan().toString())
