@@ -358,3 +358,17 @@ def test_cross_validation_joins_no_sums_of_users_to_ratings(spark):
         want[lam] = np.mean(errors)
     assert {r.lam: r.mean_rmse for r in found.collect()} == pytest.approx(want, abs=1e-12)
     assert not re.search(r"\(user_id#\d+L? = user_id#", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_cells_of_a_matrix_are_packed_once_in_pieces_of_whole_users(spark, monkeypatch):
+    monkeypatch.setattr(X, "PIECE", 50)
+    draw = np.random.default_rng(5)
+    matrix = draw.normal(size=(30, 12)) * (draw.random((30, 12)) < 0.7)
+    cells = spark.createDataFrame([(int(u), int(i), float(matrix[u, i])) for u, i in np.argwhere(matrix)], "user_id long, item_id long, value double")
+    tiles = X.Tiles(cells, 30, 12)
+    assert 1 < tiles.pieces.count() < 10
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(12)], "item_id long, vec array<double>")
+    found = dict(map(tuple, tiles.square(vectors).collect()))
+    want = matrix.T @ matrix @ np.stack([np.arange(12.0), np.ones(12)], 1)
+    assert np.allclose([found[i] for i in range(12)], want)
+    tiles.close()
