@@ -372,3 +372,21 @@ def test_cells_of_a_matrix_are_packed_once_in_pieces_of_whole_users(spark, monke
     want = matrix.T @ matrix @ np.stack([np.arange(12.0), np.ones(12)], 1)
     assert np.allclose([found[i] for i in range(12)], want)
     tiles.close()
+
+
+def test_vectors_are_not_copied_for_every_few_users(spark, monkeypatch):
+    monkeypatch.setattr(X, "PACK_USERS", 10)
+    monkeypatch.setattr(X, "SUMMED", 5)
+    cells = spark.range(600).selectExpr("id % 40 AS user_id", "id % 15 AS item_id", "CAST(id % 7 + 1 AS DOUBLE) AS value").groupBy("user_id", "item_id").agg(F.sum("value").alias("value"))
+    tiles = X.Tiles(cells, 1_000_000, 12)  # as many tiles as for a million users
+    assert tiles.blocks["user_id"] <= max(spark.sparkContext.defaultParallelism, 4)
+    tiles.close()
+    tiles = X.Tiles(cells, 40, 15)
+    assert tiles.pieces.count() > 1
+    matrix = np.zeros((40, 15))
+    for user, item, value in cells.collect():
+        matrix[user, item] = value
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(15)], "item_id long, vec array<double>")
+    found = dict(map(tuple, tiles.square(vectors).collect()))
+    assert np.allclose([found[i] for i in range(15)], matrix.T @ matrix @ np.stack([np.arange(15.0), np.ones(15)], 1))
+    tiles.close()
