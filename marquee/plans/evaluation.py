@@ -9,7 +9,7 @@ from marquee.functions.columns import clamp
 from marquee.operators import biases as B
 from marquee.operators import model as M
 from marquee.operators import ranking, taste
-from marquee.operators.joins import materialize
+from marquee.operators.joins import materialize, save_rows
 from marquee.operators.recommend import top_unseen
 from marquee.plans.common import BIASES_CTES, DEFAULT_LAMBDA, DEFAULT_SPAN, WARM_SPLIT_CTES, parsed_items, saved_split
 from marquee.plans.diagnostics import train_entries
@@ -45,7 +45,7 @@ def select_model(spark: SparkSession, data_dir: str, span: float = DEFAULT_SPAN,
     root = (out_dir or fresh_dir(spark, "selected-model")).rstrip("/")
     train, holdout = saved_split(spark, data_dir)
     items = materialize(parsed_items(spark, data_dir))
-    tuned = materialize(B.tuning_split(train))
+    tuned = save_rows(B.tuning_split(train))
     fit_rows, test_rows = (tuned.where(F.col("tune") == side).drop("tune") for side in ("train", "test"))
     lam = B.best_lambda(B.lambda_curve(fit_rows, test_rows, B.mean_rating(train)[0])).first()["lam"]
 
@@ -125,7 +125,7 @@ def ranking_quality(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM
     items = B.item_effects(train, mu, lam)
     liked = materialize(ranking.liked_items(train, holdout))
     users = materialize(B.user_effects(train, items, mu, lam).join(liked.select("user_id"), "user_id", "left_semi"))
-    rated = materialize(train.join(users.select("user_id"), "user_id", "left_semi").select("user_id", "item_id").distinct())
+    rated = save_rows(train.join(users.select("user_id"), "user_id", "left_semi").select("user_id", "item_id").distinct())
     by_count = items.withColumn("bias", F.col("n").cast("double"))
     lists = {"model": top_unseen(rated, items, users, mu, top_n), "most_rated": top_unseen(rated, by_count, users, mu, top_n)}
     return ranking.ranking_quality(lists, liked, top_n)

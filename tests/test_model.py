@@ -390,3 +390,11 @@ def test_vectors_are_not_copied_for_every_few_users(spark, monkeypatch):
     found = dict(map(tuple, tiles.square(vectors).collect()))
     assert np.allclose([found[i] for i in range(15)], matrix.T @ matrix @ np.stack([np.arange(15.0), np.ones(15)], 1))
     tiles.close()
+
+
+def test_saved_ratings_are_read_by_column(spark):
+    rows = spark.range(50).selectExpr("id AS user_id", "id % 7 AS item_id", "IF(id % 5 = 0, NULL, id / 2) AS rating")
+    saved = joins.save_rows(rows)
+    assert saved.dtypes == rows.dtypes and sorted(map(str, saved.collect())) == sorted(map(str, rows.collect()))
+    plan = saved.select("item_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<item_id:bigint>" in plan
