@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import clamp, popularity_rate, utc_year, week_of
 from marquee.operators.biases import item_effects
-from marquee.operators.joins import attach, materialize, save_rows
+from marquee.operators.joins import attach, fits_broadcast, materialize, save_rows
 from marquee.operators.smooth import best_span, bootstrap_span_scores, default_spans, line_fit, loess
 
 
@@ -82,17 +82,20 @@ class RatingModel:
 def fit_effects(train: DataFrame, mu: float, lam: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Item effects, user effects, and train with both: user_id, item_id, rating, ts, b_item, b_user.
 
-    The rows meet each effect table once and are written with what they found, for
-    the later terms to be fitted on.
+    The later terms are fitted on these rows, in one pass each. Effect tables that are
+    small enough to be broadcast meet the rows again in each pass, which is cheaper than
+    writing the rows with their effects; otherwise they meet once and are written.
     """
     items = item_effects(train, mu, lam)
-    rows = save_rows(attach(train.select("user_id", "item_id", "rating", "ts"),
-                              items.select("item_id", "n", F.col("bias").alias("b_item")), "item_id"))
+    rows = attach(train.select("user_id", "item_id", "rating", "ts"),
+                  items.select("item_id", "n", F.col("bias").alias("b_item")), "item_id")
+    if not fits_broadcast(items):
+        rows = save_rows(rows)
     left = F.sum(F.col("rating") - F.lit(mu) - F.col("b_item"))
     users = materialize(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), left.alias("_s"))
                         .select("user_id", "n", (F.col("_s") / (F.col("n") + F.lit(lam))).alias("bias")))
     rows = attach(rows, users.select("user_id", "n", F.col("bias").alias("b_user")), "user_id")
-    return items, users, save_rows(rows)
+    return items, users, rows if fits_broadcast(users) else save_rows(rows)
 
 
 def weekly_residual(rows: DataFrame, mu: float) -> DataFrame:

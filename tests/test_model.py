@@ -213,6 +213,23 @@ def test_top_unseen_matches_brute_force(spark):
         assert mine == want
 
 
+def _saved_tables(spark):
+    from pathlib import Path
+
+    from marquee.session import shared_dir
+    return len(list(Path(shared_dir(spark).removeprefix("file:")).glob("rows-*")))
+
+
+def test_small_effects_meet_the_ratings_without_writing_them_again(spark):
+    from marquee.operators import model
+    train = _train(spark).withColumn("ts", F.lit(0).cast("bigint"))
+    before = _saved_tables(spark)
+    rows = model.fit_effects(train, 3.0, 1.0)[2]
+    assert _saved_tables(spark) == before
+    found = {(r.user_id, r.item_id): (r.b_item, r.b_user) for r in rows.collect()}
+    assert found[1, 10] == pytest.approx((3 / 4, 23 / 36)) and len(found) == 6
+
+
 def test_loess_without_weight_inside_the_bandwidth_takes_the_mean(spark):
     points = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0), (9.0, 9.0)], "x double, y double")
     fitted = loess(points, spark.createDataFrame([(1.0,)], "x0 double"), 0.7).first()
