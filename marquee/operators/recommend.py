@@ -3,10 +3,11 @@
 Scores are mu + b_item + b_user, so every user orders candidates by b_item: one
 global ranking of items serves all users. For a user whose rated items sit at
 global ranks r_1 < r_2 < ..., the k-th unseen item has rank
-g_k = k + #{j : r_j - j < k}. Only rated items with r_j - j < N matter, so each
-user needs the count of rated items ahead of each of them, computed in blocks of
-ranks (a per-block count and a per-block row number), never a window over all
-of a user's items. No user is paired with items they did not rate except the N
+g_k = k + #{j : r_j - j < k}. Only rated items with r_j - j < N matter. As j is at
+most the number of a user's ratings, items ranked N or more beyond that number are
+dropped before anything is shuffled. For the others each user needs the count of
+rated items ahead of each of them, computed in blocks of ranks (a per-block count
+and a per-block row number), never a window over all of a user's items. No user is paired with items they did not rate except the N
 answers themselves.
 """
 
@@ -25,7 +26,10 @@ def top_unseen(train: DataFrame, items: DataFrame, users: DataFrame, mu: float,
     ranked = materialize(global_rank(items.select("item_id", "n", "bias"),
                                      [F.col("bias").desc(), F.col("item_id").asc()], "g"))
     n_items = ranked.count()
-    rated = materialize(attach(train.select("user_id", "item_id").distinct(), ranked.select("item_id", "n", "g"), "item_id", "inner"))
+    most = materialize(train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("_most", F.col("n")))
+    rated = attach(train.select("user_id", "item_id"), ranked.select("item_id", "n", "g"), "item_id", "inner")
+    rated = materialize(attach(rated, most, "user_id", "inner").where(F.col("g") < F.col("_most") + F.lit(top_n))
+                        .select("user_id", "g").distinct())
     blocks = rated.withColumn("_blk", ((F.col("g") - 1) / F.lit(rank_block)).cast("bigint"))
     per_block = blocks.groupBy("user_id", "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
     by_blk = Window.partitionBy("user_id").orderBy("_blk")
@@ -42,7 +46,8 @@ def top_unseen(train: DataFrame, items: DataFrame, users: DataFrame, mu: float,
     gap_counts = within.groupBy("user_id").agg(
         F.array(*[F.count(F.when(F.col("_gap") < F.lit(k), 1)) for k in range(1, top_n + 1)]).alias("_ahead"))
     all_users = users.select("user_id", F.col("bias").alias("b_user"))
-    answers = (all_users.join(gap_counts, "user_id", "left")
+    # Read twice below: to count the answers of each rank, and to look up their items.
+    answers = (materialize(all_users.join(gap_counts, "user_id", "left"))
                .select("user_id", "b_user", F.posexplode(F.coalesce(
                    F.col("_ahead"), F.array(*[F.lit(0).cast("bigint")] * top_n))).alias("_k0", "_ahead_k"))
                .select("user_id", "b_user", (F.col("_k0") + 1).cast("int").alias("rank"),

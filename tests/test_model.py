@@ -213,6 +213,18 @@ def test_top_unseen_matches_brute_force(spark):
         assert mine == want
 
 
+def test_top_lists_drop_items_ranked_beyond_reach_before_the_shuffle(spark, monkeypatch):
+    from marquee.operators import recommend
+    tables = []
+    monkeypatch.setattr(recommend, "materialize", lambda df, keep=recommend.materialize: tables.append(keep(df)) or tables[-1])
+    train = spark.range(400).selectExpr("id % 40 AS user_id", "id AS item_id", "CAST(id % 5 AS DOUBLE) AS rating")
+    items = B.item_effects(train, 2.0, 2.5)
+    got = top_unseen(train, items, B.user_effects(train, items, 2.0, 2.5), 2.0, top_n=3)
+    assert got.count() == 120
+    rated = next(t for t in tables if "g" in t.columns and "user_id" in t.columns)
+    assert rated.count() <= 13  # a user has 10 ratings, so only the first 12 ranks matter
+
+
 def _saved_tables(spark):
     from pathlib import Path
 
