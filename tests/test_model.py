@@ -242,6 +242,14 @@ def test_small_effects_meet_the_ratings_without_writing_them_again(spark):
     assert found[1, 10] == pytest.approx((3 / 4, 23 / 36)) and len(found) == 6
 
 
+def test_full_fit_writes_only_the_tuning_split(spark, sf0001):
+    from marquee.plans import common, pipeline
+    train, _ = common.saved_split(spark, sf0001)
+    before = _saved_tables(spark)
+    pipeline.fit_full_model(train, common.parsed_items(spark, sf0001), reps=2)
+    assert _saved_tables(spark) == before + 1
+
+
 def test_loess_without_weight_inside_the_bandwidth_takes_the_mean(spark):
     points = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0), (9.0, 9.0)], "x double, y double")
     fitted = loess(points, spark.createDataFrame([(1.0,)], "x0 double"), 0.7).first()
