@@ -250,6 +250,13 @@ def test_full_fit_writes_only_the_tuning_split(spark, sf0001):
     assert _saved_tables(spark) == before + 1
 
 
+def test_pivot_shuffles_the_residuals_once(spark, sf0001, capsys):
+    from marquee.plans import diagnostics
+    diagnostics.residual_pivot(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(user_id") == 1
+
+
 def test_loess_without_weight_inside_the_bandwidth_takes_the_mean(spark):
     points = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0), (9.0, 9.0)], "x double, y double")
     fitted = loess(points, spark.createDataFrame([(1.0,)], "x0 double"), 0.7).first()
