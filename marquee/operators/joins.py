@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import fresh_dir, shared_dir
+from marquee.sources.store import PACKED_NUMBERS
 
 # Keys with fewer rows are never worth splitting.
 MIN_HOT_ROWS = 100_000
@@ -76,7 +77,7 @@ def save_rows(df: DataFrame) -> DataFrame:
     only the columns that they need. Small tables are written faster by ``materialize``.
     """
     path = fresh_dir(df.sparkSession, "rows")
-    df.write.parquet(path)
+    df.write.options(**PACKED_NUMBERS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

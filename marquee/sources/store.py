@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Parquet's first version writes ids in full, 8 bytes each, once a file has more distinct ones than
+# its dictionary holds (about 130,000); the second packs them into as few bits as they need.
+PACKED_NUMBERS = {"parquet.writer.version": "v2"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -41,7 +45,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "errorifexists") -> None:
     """Write a Parquet table. Replacing (mode='overwrite') is the caller's choice."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**PACKED_NUMBERS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

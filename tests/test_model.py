@@ -257,6 +257,15 @@ def test_pivot_shuffles_the_residuals_once(spark, sf0001, capsys):
     assert plan.count("hashpartitioning(user_id") == 1
 
 
+def test_saved_ids_take_few_bytes_however_many_there_are(spark):
+    from marquee.operators.joins import save_rows
+    ids = spark.range(0, 300_000, 1, 1).selectExpr("pmod(xxhash64(id), 1000000) AS user_id")
+    saved = save_rows(ids)
+    from pathlib import Path
+    size = sum(Path(f.removeprefix("file:")).stat().st_size for f in saved.inputFiles())
+    assert size < 3 * 300_000 and saved.distinct().count() == ids.distinct().count()
+
+
 def test_loess_without_weight_inside_the_bandwidth_takes_the_mean(spark):
     points = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0), (9.0, 9.0)], "x double, y double")
     fitted = loess(points, spark.createDataFrame([(1.0,)], "x0 double"), 0.7).first()
