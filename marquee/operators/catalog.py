@@ -24,15 +24,16 @@ def title_year(movies: DataFrame) -> DataFrame:
     )
 
 
-def enrich(ratings: DataFrame, items: DataFrame) -> DataFrame:
+def enrich(ratings: DataFrame, items: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every rating row with its item's title, genres and release year (null if unknown).
 
     ``items`` is the output of ``title_year``. For a large catalog, rows per item are
-    counted first so that a hot item is split across tasks in the join.
+    counted first so that a hot item is split across tasks in the join. ``keep`` names
+    further columns of the ratings that stay.
     """
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     return (attach(ratings, items, "item_id", counts=counts)
-            .select("user_id", "item_id", "rating", "ts", "title", "genres", "release_year"))
+            .select("user_id", "item_id", "rating", "ts", "title", "genres", "release_year", *(keep or [])))
 
 
 def last_rating_year(ratings: DataFrame) -> int | None:

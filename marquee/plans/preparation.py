@@ -152,9 +152,9 @@ def ingest_and_split(spark: SparkSession, data_dir: str, p: float = 0.1, seed: i
     """Read history and catalog, attach item attributes, carve a stratified hold-out
     whose users and items all occur in train, save it, and return the saved table."""
     path = out_path or fresh_dir(spark, "ingest-split")
-    items = parsed_items(spark, data_dir)
-    rows = C.enrich(read_ratings(spark, data_dir), items).where(F.col("rating").isNotNull())
-    save_split_table(split_rows(rows, p, seed), path)
+    # Items have one row each in the catalog, so the split is the same without their attributes, which would only be carried along.
+    split = split_rows(read_rated(spark, data_dir), p, seed)
+    save_split_table(C.enrich(split, parsed_items(spark, data_dir), ["split"]), path)
     return load_split_table(spark, path)
 
 

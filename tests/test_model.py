@@ -266,6 +266,14 @@ def test_saved_ids_take_few_bytes_however_many_there_are(spark):
     assert size < 3 * 300_000 and saved.distinct().count() == ids.distinct().count()
 
 
+def test_ratings_are_split_before_they_get_item_attributes(spark, sf0001, monkeypatch):
+    from marquee.plans import preparation
+    seen = []
+    monkeypatch.setattr(preparation, "split_rows", lambda rows, *args, keep=preparation.split_rows: seen.append(rows.columns) or keep(rows, *args))
+    found = preparation.ingest_and_split(spark, sf0001)
+    assert seen == [["user_id", "item_id", "rating", "ts"]] and {"title", "split"} <= set(found.columns)
+
+
 def test_loess_without_weight_inside_the_bandwidth_takes_the_mean(spark):
     points = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0), (9.0, 9.0)], "x double, y double")
     fitted = loess(points, spark.createDataFrame([(1.0,)], "x0 double"), 0.7).first()
